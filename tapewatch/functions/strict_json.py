@@ -1,0 +1,49 @@
+"""``from_json`` made strict enough to validate messages.
+
+On its own the built-in ignores whatever follows the first value, takes single quotes and turns any token
+into a string. Here a text must be exactly one JSON value. The only extensions are the bare ``NaN``,
+``Infinity`` and ``-Infinity`` that Python senders write.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_FOREIGN_INFINITY = r"INF|\+Infinity"
+_COULD_BE_ANOTHER_TYPE = r"^([-0-9\[{]|true|false|NaN|Infinity)"
+
+
+def parse_document(text: Column, data_type: str, null_on_mismatch: bool = False) -> Column:
+    """Parse ``text`` as ``data_type``; null unless it is one complete JSON value of that type.
+
+    With ``null_on_mismatch`` a field of the wrong type becomes null and the rest of its object is kept.
+    """
+    # The text goes into an envelope that ends with its hash. The parser gets as far as that seal, with a
+    # single value in the list, only if the text is neither cut off nor followed by anything.
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"values ARRAY<{data_type}>, seal BIGINT, mismatch STRING", _OPTIONS)
+    foreign = (text.contains("INF") | text.contains("+Inf")) & F.regexp_replace(
+        text, _STRING_TOKEN, ""
+    ).rlike(_FOREIGN_INFINITY)
+
+    def unwrap(result: Column) -> Column:
+        sound = (result["seal"] == seal) & (F.size(result["values"]) == 1) & ~foreign
+        if not null_on_mismatch:
+            sound &= result["mismatch"].isNull()
+        return F.when(sound, F.get(result["values"], 0))
+
+    # Binding the result to a lambda variable keeps the optimizer from parsing once per use.
+    return F.get(F.transform(F.array(parsed), unwrap), 0)
+
+
+def string_value(variant: Column) -> Column:
+    """The text of a JSON string; null for any other JSON value."""
+    text = variant.cast("string")
+    # Asking for the type is slow, and only needed for text that another type could have produced.
+    return F.when(~text.rlike(_COULD_BE_ANOTHER_TYPE) | (F.schema_of_variant(variant) == "STRING"), text)
+
+
+def is_number(variant: Column) -> Column:
+    return F.schema_of_variant(variant).rlike("^(BIGINT|DOUBLE|DECIMAL)")
