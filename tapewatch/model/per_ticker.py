@@ -83,7 +83,10 @@ def _score(counted: DataFrame, forests: DataFrame) -> DataFrame:
             mean, scale, nodes, sample_size = _unpack(forest)
             x = (matrix(rows.select(FEATURES).columns) - mean) / scale
             scores = pa.array(Forest(nodes, sample_size).scores(x))
-        return rows.select(["ticker", "ts", "close", "training_rows"]).append_column("anomaly_score", scores)
+        # Times arrive labelled with the session's zone but have to go back labelled UTC.
+        ts = rows["ts"].cast(pa.timestamp("us", "UTC"))
+        kept = rows.select(["ticker", "close", "training_rows"])
+        return kept.add_column(1, "ts", ts).append_column("anomaly_score", scores)
 
     chunks = F.ceil(F.col("training_rows") / max_group_rows(counted.sparkSession))
     dealt = counted.withColumn("chunk", F.pmod(F.xxhash64("ts"), chunks))
