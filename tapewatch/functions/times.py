@@ -75,22 +75,15 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_text(ts: Column | str, pattern: str) -> Column:
-    """Format an instant as a UTC wall clock shows it."""
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(ts) * F.expr("INTERVAL 1 MICROSECOND")
-    formatted = F.to_json(F.array(wall_clock), {"timestampNTZFormat": pattern})
-    # date_format would pass through the session zone and move times that fall into its spring gap.
-    return F.btrim(formatted, F.lit('["]'))
-
-
 def iso_text(ts: Column | str) -> Column:
     """``2025-03-14T13:30:00.000000``, the form in which quotes and reports are stamped."""
-    return utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    fraction = F.lpad(F.pmod(F.unix_micros(ts), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.replace(_wall_clock(ts), F.lit(" "), F.lit("T")), F.lit("."), fraction)
 
 
 def offset_text(ts: Column | str) -> Column:
     """``2025-03-14 13:30:00+00:00``, the form in which records name a bar."""
-    return utc_text(ts, "yyyy-MM-dd HH:mm:ss'+00:00'")
+    return F.concat(_wall_clock(ts), F.lit("+00:00"))
 
 
 def parse_time(text: Column) -> Column:
@@ -108,3 +101,9 @@ def parse_time(text: Column) -> Column:
 
 def _as_utc(wall_clock: Column) -> Column:
     return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+
+def _wall_clock(ts: Column | str) -> Column:
+    """Date and time in UTC to the second. ``date_format`` would show them in the session's zone."""
+    elapsed = F.unix_micros(ts) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.substring_index((F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed).cast("string"), ".", 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import finite, sample_deviation
 from tapewatch.functions.strict_json import parse_document, string_value
 from tapewatch.functions.text import plain_decimal
-from tapewatch.functions.times import MINUTE, iso_text, micros, parse_time
+from tapewatch.functions.times import MINUTE, floor_time, iso_text, micros, parse_time
 from tapewatch.schemas import PRICES, QUOTE
 
 PRICE_PLACES = 4
@@ -88,23 +88,22 @@ def window_stats(
     Windows tumble unless ``slide`` is given. On a stream a window takes quotes until the newest event time
     of any ticker is ``watermark`` past its end.
     """
-    window = F.window("event_time", _duration(size), _duration(slide or size))
+    slide = slide or size
+    # A new stream's watermark starts at 1970 and would drop earlier quotes, as from a reset clock, even from its
+    # first backlog. They are windowed a whole number of slides later, and their windows moved back afterwards.
+    moved_by = F.greatest(-F.unix_micros(floor_time("event_time", slide)), F.lit(0))
+    moved = {"_moved_by": moved_by, "event_time": F.timestamp_micros(F.unix_micros("event_time") + moved_by)}
+    start, end = (F.timestamp_micros(F.unix_micros(f"window.{edge}") - F.col("_moved_by")) for edge in ("start", "end"))
     return (
-        quotes.withWatermark("event_time", _duration(watermark))
-        .groupBy("ticker", window)
+        quotes.withColumns(moved)
+        .withWatermark("event_time", _duration(watermark))
+        .groupBy("ticker", F.window("event_time", _duration(size), _duration(slide)), "_moved_by")
         .agg(
             F.avg("close").alias("rolling_avg_close"),
             sample_deviation("close").alias("volatility"),
             F.count("*").alias("quotes"),
         )
-        .select(
-            "ticker",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "rolling_avg_close",
-            "volatility",
-            "quotes",
-        )
+        .select("ticker", start.alias("window_start"), end.alias("window_end"), "rolling_avg_close", "volatility", "quotes")
     )
 
 

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ from tapewatch.operators.features import WARMUP_ROWS, bar_features, current_clos
 from tapewatch.operators.quantiles import summarize_with_quantile
 from tapewatch.operators.series import Series
 from tapewatch.schemas import ROLLING_FEATURES, VERDICT
-from tapewatch.sources.tables import read_table
-from tapewatch.sources.workspace import materialize
+from tapewatch.sources.tables import read_table, replace_table
 
 SELECTABLE_PERIODS = ("1mo", "3mo", "6mo", "1y", "2y")
 DEFAULT_PERIOD = "6mo"
@@ -42,9 +40,16 @@ class Analysis:
     def updated_text(self) -> str:
         return self.updated_at.strftime("%Y-%m-%d %H:%M:%S")
 
-    def materialized(self) -> Self:
-        """Score once, for when several views are wanted."""
-        return replace(self, bars=materialize(self.bars))
+    def save(self, folder: str) -> dict[str, DataFrame]:
+        """Score once, write the bars and every view as tables for a front end, and return the views by name."""
+        stored = replace(self, bars=replace_table(self.bars, f"{folder}/bars"))
+        views = {
+            "snapshot": stored.snapshot().withColumn("last_updated", F.lit(self.updated_text)),
+            "chart_points": stored.chart_points(),
+            "threshold_lines": stored.threshold_lines(),
+            "flagged": stored.flagged_table(),
+        }
+        return {name: replace_table(view, f"{folder}/{name}") for name, view in views.items()}
 
     def snapshot(self) -> DataFrame:
         """Each symbol's headline figures, as numbers and as display text."""

@@ -1,13 +1,17 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapewatch import schemas, settings
 
@@ -71,3 +75,32 @@ def assert_same_rows(actual: DataFrame | pd.DataFrame, expected: DataFrame | pd.
         pd.testing.assert_series_equal(
             actual[name], expected[name], check_dtype=False, check_exact=not tolerance, obj=name, **tolerance
         )
+
+
+def at(text: str) -> datetime:
+    """An instant from ISO text in UTC."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame from a few tuples, built without Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def bar(ticker: str, ts: datetime, close: float | None, volume: int | None, fetch: int = 0) -> tuple:
+    """A row of a bar table whose prices are all the same. A greater ``fetch`` is a later version."""
+    return (ticker, ts, close, close, close, close, volume, at("2030-01-01") + timedelta(minutes=fetch))
+
+
+def evaluate(spark: SparkSession, values: Sequence, data_type: str, expression: Callable[[Column], Column]) -> list:
+    """Apply a column expression to each of the values, on the executors as for a stored table."""
+    rows = frame(spark, list(enumerate(values)), f"position INT, value {data_type}").repartition(1)
+    results = rows.select("position", expression(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("position")["result"].to_pylist()
+
+
+def records(rows: DataFrame, *order: str) -> list[dict]:
+    """Rows as dictionaries, with times that know their zone."""
+    return rows.toArrow().sort_by([(name, "ascending") for name in order or rows.columns[:1]]).to_pylist()
