@@ -24,9 +24,9 @@ PERIODS = {
     "2y": (24, 0),
 }
 
-_READABLE_TIME = (
-    r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
-)
+_READABLE_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def micros(span: timedelta) -> int:
@@ -91,19 +91,17 @@ def parse_time(text: Column) -> Column:
     sign = F.substring(text, -6, 1)
     offset_minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
     offset = F.when(sign == "-", -offset_minutes).otherwise(offset_minutes) * micros(MINUTE)
-    return F.when(
-        text.rlike(_READABLE_TIME),
-        F.when(text.endswith("Z"), text.try_cast("timestamp"))
-        .when(~sign.isin("+", "-"), _as_utc(text))
-        .otherwise(F.timestamp_micros(F.unix_micros(_as_utc(F.left(text, F.length(text) - 6))) - offset)),
-    )
+    with_offset = _micros_as_utc(F.left(text, F.length(text) - 6)) - offset
+    count = F.when(sign.isin("+", "-"), with_offset).otherwise(_micros_as_utc(text))
+    return F.when(text.rlike(_READABLE_TIME), F.timestamp_micros(count))
 
 
-def _as_utc(wall_clock: Column) -> Column:
-    return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+def _micros_as_utc(wall_clock: Column) -> Column:
+    elapsed = wall_clock.try_cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)
+    return F.call_function("div", elapsed, F.expr(_MICROSECOND))
 
 
 def _wall_clock(ts: Column | str) -> Column:
     """Date and time in UTC to the second. ``date_format`` would show them in the session's zone."""
-    elapsed = F.unix_micros(ts) * F.expr("INTERVAL 1 MICROSECOND")
-    return F.substring_index((F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed).cast("string"), ".", 1)
+    elapsed = F.unix_micros(ts) * F.expr(_MICROSECOND)
+    return F.substring_index((F.expr(_ZONELESS_EPOCH) + elapsed).cast("string"), ".", 1)

@@ -1,6 +1,6 @@
 """Selecting, cleaning and combining price bars."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -68,9 +68,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def union_intervals(bars: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack bar tables, each tagged with its ``bar_interval``."""
-    return union_all(rows.select(F.lit(name).alias("bar_interval"), "*") for name, rows in bars.items())
+def union_intervals(
+    bars: Mapping[str, DataFrame], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Stack bar tables, each passed through ``prepare`` and tagged with its ``bar_interval``."""
+    return union_all(prepare(rows).select(F.lit(name).alias("bar_interval"), "*") for name, rows in bars.items())
 
 
 def roll_up(bars: DataFrame, step: timedelta, *extras: Column, offset: timedelta = timedelta(0)) -> DataFrame:

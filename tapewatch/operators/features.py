@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import relative_change
-from tapewatch.operators.bars import current_bars
+from tapewatch.operators.bars import clean_prices
 from tapewatch.operators.series import Series
 from tapewatch.operators.trades import resample, usable_trades
 from tapewatch.schemas import FEATURES
@@ -67,29 +67,31 @@ def last_known(value: Column | str, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_features(rows: DataFrame, rule: Rule = lenient, series: Series | None = None) -> DataFrame:
-    """Add the features to rows with ``close`` and ``volume``; by default a series is a ticker by ``ts``."""
+def with_features(
+    rows: DataFrame, rule: Rule = lenient, series: Series | None = None, version: str | None = None
+) -> DataFrame:
+    """Add the features to rows with ``close`` and ``volume``; by default a series is a ticker by ``ts``.
+
+    If a row can come more than once, name the ``version`` column whose greatest value counts.
+    """
     series = series or Series.measure(rows)
-    return series.with_columns(rows, rule, WARMUP_ROWS, anchors=[F.col("close").isNotNull()])
+    return series.with_columns(rows, rule, WARMUP_ROWS, [F.col("close").isNotNull()], version)
 
 
-def current_closes(versions: DataFrame, series: Series) -> DataFrame:
-    """Ticker, time, close and volume of the current bars, partitioned for the windows that follow."""
-    narrow = versions.select("ticker", "ts", "close", "volume", "fetched_at")
-    return current_bars(series.colocate(narrow)).drop("fetched_at")
+def close_versions(versions: DataFrame) -> DataFrame:
+    """The columns of a fetched bar table that the features need, with clean closes."""
+    return clean_prices(versions.select("ticker", "ts", "close", "volume", "fetched_at"))
 
 
 def bar_features(versions: DataFrame, rule: Rule = lenient, series: Series | None = None) -> DataFrame:
-    """The features of a fetched bar table's current bars, in one shuffle unless a ticker is hot."""
-    series = series or Series.measure(versions)
-    return with_features(current_closes(versions, series), rule, series)
+    """The features of a fetched bar table's current bars."""
+    return with_features(close_versions(versions), rule, series, version="fetched_at").drop("fetched_at")
 
 
 def trade_bar_features(reports: DataFrame, step: timedelta, rule: Rule = lenient) -> DataFrame:
     """The features of the ``step``-long bars that trade reports add up to."""
-    bars = materialize(resample(usable_trades(reports), step).select("ticker", "ts", "close", "volume"))
-    series = Series.measure(bars)
-    return with_features(series.colocate(bars), rule, series)
+    bars = resample(usable_trades(reports), step).select("ticker", "ts", "close", "volume")
+    return with_features(materialize(bars), rule)
 
 
 def is_spike(zscore: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import finite, sample_deviation
-from tapewatch.functions.strict_json import parse_document, string_value
 from tapewatch.functions.text import plain_decimal
 from tapewatch.functions.times import MINUTE, floor_time, iso_text, micros, parse_time
+from tapewatch.operators.strict_json import computed_once, string_value, with_document
 from tapewatch.schemas import PRICES, QUOTE
 
 PRICE_PLACES = 4
@@ -39,15 +39,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A valid quote is one UTF-8 JSON object with a non-empty ticker and a readable timestamp. The reasons are
     ``unreadable``, ``no_ticker`` and ``bad_time``. An unusable number is null and rejects nothing.
     """
-    quote = parse_document(F.try_validate_utf8(F.col("value").cast("string")), _WIRE_TYPE, null_on_mismatch=True)
-    # Generating the fields keeps later filters from being pushed below the parse, which would repeat it.
-    decoded = messages.select("*", F.inline(F.transform(F.array(quote), _typed_fields)))
+    parsed = with_document(messages, "_quote", F.col("value").cast("string"), _WIRE_TYPE, null_on_mismatch=True)
+    quote = F.col("_quote")
+    named = computed_once(parsed, "ticker", string_value(quote["ticker"])).withColumn("timestamp", quote["timestamp"])
+    timed = computed_once(named, "event_time", parse_time(F.col("timestamp")))
     reason = (
-        F.when(F.col("_unreadable"), "unreadable")
+        F.when(quote.isNull(), "unreadable")
         .when(F.coalesce("ticker", F.lit("")) == "", "no_ticker")
         .when(F.col("event_time").isNull(), "bad_time")
     )
-    return decoded.withColumn("reason", reason).drop("_unreadable")
+    numbers = {name: finite(quote[name]) for name in PRICES} | {"volume": quote["volume"]}
+    return timed.withColumns(numbers | {"reason": reason}).drop("_quote")
 
 
 def valid_quotes(messages: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def quote_line() -> Column:
     close, volume = (
         F.coalesce(text, F.lit("None")) for text in (plain_decimal(F.col("close")), F.col("volume").cast("string"))
     )
-    return F.format_string("[%s] %s | Close: %s | Volume: %s", "timestamp", "ticker", close, volume)
+    return F.concat(F.lit("["), "timestamp", F.lit("] "), "ticker", F.lit(" | Close: "), close, F.lit(" | Volume: "), volume)
 
 
 def window_stats(
@@ -107,16 +109,5 @@ def window_stats(
     )
 
 
-def _typed_fields(quote: Column) -> Column:
-    return F.struct(
-        quote.isNull().alias("_unreadable"),
-        string_value(quote["ticker"]).alias("ticker"),
-        quote["timestamp"].alias("timestamp"),
-        parse_time(quote["timestamp"]).alias("event_time"),
-        *(finite(quote[name]).alias(name) for name in PRICES),
-        quote["volume"].alias("volume"),
-    )
-
-
 def _duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"

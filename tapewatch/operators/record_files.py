@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import finite
-from tapewatch.functions.strict_json import is_number, parse_document, string_value
 from tapewatch.functions.times import parse_time
+from tapewatch.operators.strict_json import computed_once, is_number, string_value, with_document
 
 REJECTED_STATUSES = ("unreadable", "bad_record")
 
@@ -20,13 +20,10 @@ def check_files(files: DataFrame) -> DataFrame:
     A record is good if it names a ticker and a readable time, and its numbers are numbers, decimal text or
     missing. The ``body`` is kept for rejected files only.
     """
-    document = parse_document(F.col("body"), _FILE_TYPE)
-    typed = F.transform(
-        F.array(document), lambda records: F.when(~F.exists(records, F.isnull), F.transform(records, _typed))
-    )
-    good = F.col("parsed.good")
-    # Generating the column keeps later filters from being pushed below the parse, which would repeat it.
-    counted = files.withColumn("parsed", F.explode(typed)).withColumns(
+    records, good = F.col("parsed"), F.col("parsed.good")
+    untyped = with_document(files, "parsed", F.col("body"), _FILE_TYPE)
+    typed = F.when(~F.exists(records, F.isnull), F.transform(records, _typed))
+    counted = computed_once(untyped, "parsed", typed).withColumns(
         {
             "records": F.array_size("parsed").cast("long"),
             "bad_records": F.array_size(F.array_remove(good, True)).cast("long"),

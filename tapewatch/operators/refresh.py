@@ -68,8 +68,7 @@ class FeatureTable:
             further = {name: column(window) for name, column in extras.items()}
             return lenient(window) | {"frame_version": frame_version} | further
 
-        series = Series.measure(rows, order=(self._time,))
-        return with_features(latest_per_key(series.colocate(rows), self.table.key, self.version), rule, series)
+        return with_features(rows, rule, Series.measure(rows, order=(self._time,)), self.version)
 
     def _affected(self, delivered: DataFrame, history: DataFrame) -> DataFrame:
         """New features for the delivered rows and the stored rows that look back at one of them."""

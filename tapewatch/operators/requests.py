@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import finite
-from tapewatch.functions.strict_json import is_number, parse_document
 from tapewatch.model.detector import ANOMALY, Detector
+from tapewatch.operators.strict_json import computed_once, is_number, with_document
 from tapewatch.schemas import FEATURES
 
 OK, BAD_REQUEST, FAILED = 200, 400, 500
@@ -26,16 +26,15 @@ ERRORS = {
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``verdict``, HTTP ``status`` and, for sound requests only, the parsed ``instances``."""
-    body = F.col("body")
-    typed = parse_document(body, "STRUCT<instances ARRAY<ARRAY<DOUBLE>>>")["instances"]
-    sound = F.transform(F.array(typed), lambda instances: F.when(_scorable(instances), instances))
-    # Generating the columns keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = requests.withColumn("instances", F.explode(sound))
-    verdict = F.when(F.col("instances").isNotNull(), F.array(F.lit("ok"))).otherwise(
-        F.transform(F.array(parse_document(body, "STRUCT<instances VARIANT>")), _fault)
-    )
+    body, given = F.col("body"), F.col("_request.instances")
+    typed = with_document(requests, "_request", body, "STRUCT<instances ARRAY<ARRAY<DOUBLE>>>")
+    parsed = computed_once(typed, "instances", F.when(_scorable(given), given))
+    failed = F.col("instances").isNull()
+    # Only failed requests pay for a second, untyped look that tells why.
+    untyped = with_document(parsed, "_request", F.when(failed, body), "STRUCT<instances VARIANT>")
+    judged = computed_once(untyped, "verdict", F.when(failed, _fault(F.col("_request"))).otherwise("ok"))
     status = F.when(F.col("verdict") == "ok", OK).when(F.col("verdict") == "no_instances", BAD_REQUEST)
-    return parsed.withColumn("verdict", F.explode(verdict)).withColumn("status", status.otherwise(FAILED))
+    return judged.withColumn("status", status.otherwise(FAILED)).drop("_request")
 
 
 def with_scores(checked: DataFrame, detector: Detector) -> DataFrame:
@@ -96,7 +95,6 @@ def _scorable(instances: Column) -> Column:
 
 
 def _fault(request: Column) -> Column:
-    """Why a request cannot be scored. Only failed requests pay for this second, untyped look."""
     instances = request["instances"]
     empty = (
         instances.isNull()

@@ -3,29 +3,46 @@
 A plain window gives each key to one task, so a symbol with a third of all trades would hold up the job.
 ``Series`` measures the keys first. If none is hot it uses the plain window. Otherwise it cuts the hot series
 into segments at sampled rows and lends each segment the few earlier rows that its frames reach back to.
-The result is the same either way.
+The result is the same either way, and either way the rows are shuffled once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch import settings
+from tapewatch.operators.bars import latest_per_key
 from tapewatch.sources.workspace import materialize
 
-_SEGMENTS_PER_PARTITION = 4
-_SAMPLES_PER_SEGMENT = 16
+MAX_SEGMENTS = 1 << 17
+
+_SEGMENTS_PER_PARTITION = 8
+_SAMPLES_PER_SEGMENT = 32
+_ROWS_NEAR_END = 1000
+
+
+class Cuts(NamedTuple):
+    """Where the hot series are cut: about ``MAX_SEGMENTS`` places at most, which is what gets broadcast.
+
+    ``table`` has the ``key`` columns and a sorted array ``_cuts``. Each cut is the ``start`` of a segment and a
+    position shortly before it, from which on rows are ``near`` the end of the previous segment.
+    """
+
+    table: DataFrame
+    key: tuple[str, ...]
+    total: int
+    most_per_key: int
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows form one series per ``key``, in ``order``. Neither holds nulls, and together they are unique.
+    """Rows form one series per ``key``, in ``order``. Neither holds nulls.
 
-    The counts describe the rows that were measured. ``cuts`` holds one sorted array of segment starts per hot
-    key: about four starts per shuffle partition in all, so its size follows the cluster and not the data.
+    The counts describe the rows that were measured. ``many_versions`` says that a single row has so many copies
+    or versions that they have to be reduced before any shuffle.
     """
 
     key: tuple[str, ...] = ("ticker",)
@@ -33,24 +50,20 @@ class Series:
     rows: int = 0
     keys: int = 0
     longest: int = 0
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    many_versions: bool = False
+    cuts: Cuts | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str] = ("ticker",), order: Sequence[str] = ("ts",)) -> Self:
-        """Count the rows per key and choose the cuts.
+        """Count the rows per key and, if a key is hot, choose the cuts from a sample.
 
         Cuts affect balance only, never results. So measure whatever is cheapest to scan and at least as
         large as the rows to be windowed, usually the raw table with its copies and old versions.
         """
-        counts = rows.groupBy(*key).count()
-        total, keys, longest = (n or 0 for n in counts.agg(F.sum("count"), F.count("*"), F.max("count")).first())
-        series = cls(tuple(key), tuple(order), total, keys, longest)
-        limit = settings.hot_key_rows(rows.sparkSession, total)
-        if longest <= limit:
-            return series
-        cuts = series._choose_cuts(rows, counts.where(F.col("count") > limit), limit)
-        return replace(series, cuts=cuts, most_cuts=cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+        counts = rows.groupBy(*key).count().agg(F.sum("count"), F.count("*"), F.max("count")).first()
+        series = cls(tuple(key), tuple(order), *(count or 0 for count in counts))
+        limit = settings.hot_key_rows(rows.sparkSession, series.rows)
+        return series if series.longest <= limit else series._with_cuts(rows, limit)
 
     @property
     def is_split(self) -> bool:
@@ -60,75 +73,139 @@ class Series:
         """The same series taken separately for each value of ``columns``."""
         return replace(self, key=(*self.key, *columns))
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Partition by key if no key is hot, so that de-duplication and all windows share one shuffle."""
-        if self.is_split:
-            return rows
-        spark = rows.sparkSession
-        wanted = max(spark.sparkContext.defaultParallelism, self.rows // settings.max_group_rows(spark))
-        return rows.repartition(min(wanted, settings.shuffle_partitions(spark), self.keys or 1), *self.key)
-
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Materialize costly ``rows`` if ``with_columns`` is going to read them twice."""
+        """Materialize costly ``rows`` if windowing them is going to read them twice."""
         return materialize(rows) if self.is_split else rows
 
+    def current(self, rows: DataFrame, version: str) -> DataFrame:
+        """Of the rows that share key and order, the one with the greatest ``version``, ready for windowing."""
+        if self.is_split or self.many_versions:
+            return self.reusable(latest_per_key(rows, (*self.key, *self.order), version))
+        spark = rows.sparkSession
+        # A window is much work per byte, so the partitions are not left to adaptive coalescing.
+        wanted = max(spark.sparkContext.defaultParallelism, self.rows // settings.max_group_rows(spark))
+        by_key = rows.repartition(min(wanted, settings.shuffle_partitions(spark), self.keys or 1), *self.key)
+        return self._last_versions(by_key, self.key, version)
+
     def with_columns(
         self,
         rows: DataFrame,
         columns: Callable[[WindowSpec], dict[str, Column]],
         lookback: int,
         anchors: Sequence[Column] = (),
+        version: str | None = None,
     ) -> DataFrame:
         """Add the ``columns`` built from the series' window.
 
         They may use the row itself, the ``lookback`` rows before it and, however far back it lies, the last
-        earlier row that meets each condition in ``anchors``.
+        earlier row that meets each condition in ``anchors``. Key and order must be unique unless a ``version``
+        is named; then the ``current`` rows are picked first, within the same shuffle.
         """
+        if version and (self.many_versions or not self.is_split):
+            rows, version = self.current(rows, version), None
         if not self.is_split:
-            return rows.withColumns(columns(Window.partitionBy(*self.key).orderBy(*self.order)))
+            return rows.withColumns(columns(self._window()))
+        lookback = max(lookback, 1)
+        lent = self._lend(self._segment_ends(rows, lookback, anchors, version), lookback, anchors)
+        both = _with_lent(self._place(rows), lent, rows.columns)
+        if version:
+            both = self._last_versions(both, (*self.key, "_segment"), version)
+        return _own_rows(both.withColumns(columns(self._window("_segment"))))
+
+    def running(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+        """Replace each named column by its total from the series' start; the total is a sum, min or max."""
+
+        def up_to(window: WindowSpec, last_row: int) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+            return {name: total(name).over(frame) for name, total in totals.items()}
+
+        if not self.is_split:
+            return rows.withColumns(up_to(self._window(), 0))
         placed = self._place(rows)
-        own = placed.drop("_last_segment").withColumn("_lent", F.lit(False))
-        lent = self._lend(placed, max(lookback, 1), anchors).withColumn("_lent", F.lit(True))
-        window = Window.partitionBy(*self.key, "_segment").orderBy(*self.order)
-        return own.unionByName(lent).withColumns(columns(window)).where(~F.col("_lent")).drop("_segment", "_lent")
-
-    def _choose_cuts(self, rows: DataFrame, hot_keys: DataFrame, limit: int) -> DataFrame:
-        stride = max(1, limit // (_SEGMENTS_PER_PARTITION * _SAMPLES_PER_SEGMENT))
-        sample = (
-            rows.select(*self.key, *self.order)
-            .where(F.pmod(F.xxhash64(*self.key, *self.order), F.lit(stride)) == 0)
-            .join(F.broadcast(hot_keys), list(self.key), "left_semi")
-            .distinct()
+        aggregates = (total(name).alias(name) for name, total in totals.items())
+        segments = placed.groupBy(*self.key, "_segment").agg(*aggregates)
+        # One row stands for all earlier segments. It has no order value, so it sorts first.
+        earlier = segments.withColumns(up_to(Window.partitionBy(*self.key).orderBy("_segment"), -1))
+        return _own_rows(_with_lent(placed, earlier, rows.columns).withColumns(up_to(self._window("_segment"), 0)))
+
+    def _window(self, *within: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *within).orderBy(*self.order)
+
+    def _last_versions(self, rows: DataFrame, group: Sequence[str], version: str) -> DataFrame:
+        """The sort that finds them is the one that the following windows need anyway."""
+        window = Window.partitionBy(*group).orderBy(*self.order, version)
+        following = F.struct(*(F.lead(name).over(window).alias(name) for name in self.order))
+        return rows.withColumn("_last", following != F.struct(*self.order)).where("_last").drop("_last")
+
+    def _with_cuts(self, rows: DataFrame, limit: int) -> Self:
+        segment_rows = max(limit // _SEGMENTS_PER_PARTITION, self.rows // MAX_SEGMENTS)
+        stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
+        samples_near_end = min(max(2, _ROWS_NEAR_END // stride), _SAMPLES_PER_SEGMENT - 1)
+        sample = rows.select(*self.key, *self.order).sample(1 / stride, seed=0)
+        position = F.struct(*self.order)
+        places = sample.select(
+            *self.key,
+            position.alias("start"),
+            F.lag(position, samples_near_end).over(self._window()).alias("near"),
+            (F.row_number().over(self._window()) % _SAMPLES_PER_SEGMENT == 0).alias("is_cut"),
+            (F.count("*").over(Window.partitionBy(*self.key)) * stride > limit / 2).alias("is_long"),
         )
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.order))
-        starts = sample.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_SEGMENT == 0)
-        return materialize(
-            starts.groupBy(*self.key).agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts"))
+        table = materialize(
+            places.where("is_cut AND is_long")
+            .groupBy(*self.key, "start")
+            .agg(F.min("near").alias("near"), (F.count("*") > 1).alias("_fills_a_segment"))
+            .groupBy(*self.key)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("start", "near"))).alias("_cuts"),
+                F.max("_fills_a_segment").alias("_many_versions"),
+            )
         )
+        total, most, many = table.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts")), F.max("_many_versions")).first()
+        cuts = Cuts(table.drop("_many_versions"), self.key, total, most) if total else None
+        return replace(self, many_versions=bool(many), cuts=cuts)
 
-    def _place(self, rows: DataFrame) -> DataFrame:
+    def _place(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
         """Number each row's segment by a binary search in its key's cuts, unrolled to stay in codegen."""
-        cut_key = self.cuts.columns[:-1]
-        placed = rows.join(F.broadcast(self.cuts), cut_key, "left").withColumn("_segment", F.lit(0))
+        joined = rows.join(F.broadcast(self.cuts.table), list(self.cuts.key), "inner" if hot_only else "left")
+        placed = joined.withColumn("_segment", F.lit(0))
         segment, position = F.col("_segment"), F.struct(*self.order)
-        for bit in reversed(range(self.most_cuts.bit_length())):
+        for bit in reversed(range(self.cuts.most_per_key.bit_length())):
             further = segment + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= position
+            reached = F.get("_cuts", further - 1)["start"] <= position
             placed = placed.withColumn("_segment", F.when(reached, further).otherwise(segment))
-        return placed.select(*rows.columns, "_segment", F.array_size("_cuts").alias("_last_segment"))
+        near_end = F.get("_cuts", segment)["near"] <= position
+        found = F.struct(segment, F.array_size("_cuts").alias("_last_segment"), near_end.alias("_near_end"))
+        # Generating the columns keeps filters from being pushed into the search, where they would triple per step.
+        return placed.select(*rows.columns, F.inline(F.array(found)))
 
-    def _lend(self, placed: DataFrame, lookback: int, anchors: Sequence[Column]) -> DataFrame:
-        """Copy the rows at the end of each segment into the later segments that still look back at them."""
-        segment = F.col("_segment")
-        ends = trailing_rows(
-            placed.where(segment < F.col("_last_segment")), (*self.key, "_segment"), self.order, lookback, anchors
-        )
-        superseded_in = F.lead(segment, lookback).over(Window.partitionBy(*self.key, *anchors).orderBy(*self.order))
+    def _segment_ends(
+        self, rows: DataFrame, lookback: int, anchors: Sequence[Column], version: str | None
+    ) -> DataFrame:
+        """The rows of each segment that later ones may need.
+
+        They are first sought near the cuts, which needs no sort of the table. Only if that finds too few, as
+        within a long run of missing closes, are the whole segments searched.
+        """
+        placed, segment = self._place(rows, hot_only=True), (*self.key, "_segment")
+
+        def ends(candidates: DataFrame) -> DataFrame:
+            current = latest_per_key(candidates, (*segment, *self.order), version) if version else candidates
+            return trailing_rows(current, segment, self.order, lookback, anchors)
+
+        if self.key == self.cuts.key:
+            near = materialize(ends(placed.where("_near_end")))
+            needs = F.array(F.count("*") >= lookback, *(F.count_if(anchor) > 0 for anchor in anchors))
+            if near.groupBy(*segment).agg(F.array_min(needs).alias("met")).where("met").count() == self.cuts.total:
+                return near
+        return ends(placed.where(F.col("_segment") < F.col("_last_segment")))
+
+    def _lend(self, ends: DataFrame, lookback: int, anchors: Sequence[Column]) -> DataFrame:
+        """Copy each row into the following segments until ``lookback`` newer ones of its kind have come."""
+        superseded_in = F.lead("_segment", lookback).over(self._window(*anchors))
         return (
             ends.withColumn("_last_segment", F.coalesce(superseded_in, "_last_segment"))
-            .where(segment < F.col("_last_segment"))
-            .withColumn("_segment", F.explode(F.sequence(segment + 1, "_last_segment")))
-            .drop("_last_segment")
+            .where(F.col("_segment") < F.col("_last_segment"))
+            .withColumn("_segment", F.explode(F.sequence(F.col("_segment") + 1, "_last_segment")))
         )
 
 
@@ -142,3 +219,12 @@ def trailing_rows(
     """
     newest_first = Window.partitionBy(*key, *anchors).orderBy(*map(F.desc, order))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count).drop("_age")
+
+
+def _with_lent(placed: DataFrame, lent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    both = placed.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
+    return both.select(*columns, "_segment", "_lent")
+
+
+def _own_rows(windowed: DataFrame) -> DataFrame:
+    return windowed.where(F.col("_lent").isNull()).drop("_segment", "_lent")

@@ -5,7 +5,7 @@ into a string. Here a text must be exactly one JSON value. The only extensions a
 ``Infinity`` and ``-Infinity`` that Python senders write.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
@@ -14,28 +14,29 @@ _FOREIGN_INFINITY = r"INF|\+Infinity"
 _COULD_BE_ANOTHER_TYPE = r"^([-0-9\[{]|true|false|NaN|Infinity)"
 
 
-def parse_document(text: Column, data_type: str, null_on_mismatch: bool = False) -> Column:
-    """Parse ``text`` as ``data_type``; null unless it is one complete JSON value of that type.
+def with_document(rows: DataFrame, name: str, text: Column, data_type: str, null_on_mismatch: bool = False) -> DataFrame:
+    """Add ``text`` parsed as ``data_type``; null unless it is one complete JSON value of that type in UTF-8.
 
     With ``null_on_mismatch`` a field of the wrong type becomes null and the rest of its object is kept.
     """
     # The text goes into an envelope that ends with its hash. The parser gets as far as that seal, with a
     # single value in the list, only if the text is neither cut off nor followed by anything.
-    seal = F.xxhash64(text)
+    seal = F.hash(text)
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"values ARRAY<{data_type}>, seal BIGINT, mismatch STRING", _OPTIONS)
-    foreign = (text.contains("INF") | text.contains("+Inf")) & F.regexp_replace(
-        text, _STRING_TOKEN, ""
-    ).rlike(_FOREIGN_INFINITY)
-
-    def unwrap(result: Column) -> Column:
-        sound = (result["seal"] == seal) & (F.size(result["values"]) == 1) & ~foreign
-        if not null_on_mismatch:
-            sound &= result["mismatch"].isNull()
-        return F.when(sound, F.get(result["values"], 0))
-
-    # Binding the result to a lambda variable keeps the optimizer from parsing once per use.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    parsed = F.from_json(envelope, f"values ARRAY<{data_type}>, seal INT, mismatch STRING", _OPTIONS)
+    outside_strings = F.regexp_replace(text, _STRING_TOKEN, "")
+    foreign = (text.contains("INF") | text.contains("+Inf")) & outside_strings.rlike(_FOREIGN_INFINITY)
+
+    result = F.col(name)
+    sound = (result["seal"] == seal) & (F.size(result["values"]) == 1) & F.is_valid_utf8(text) & ~foreign
+    if not null_on_mismatch:
+        sound &= result["mismatch"].isNull()
+    return computed_once(computed_once(rows, name, parsed), name, F.when(sound, F.get(result["values"], 0)))
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the optimizer cannot copy the costly expression into every filter that uses it."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def string_value(variant: Column) -> Column:

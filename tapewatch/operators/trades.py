@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import is_finite
-from tapewatch.functions.times import floor_time
+from tapewatch.functions.times import floor_time, micros, shift
+from tapewatch.operators.joins import lookup_join
+from tapewatch.operators.series import Series
+from tapewatch.sources.workspace import materialize
 
 # Fills of one order share their time, so the trade number settles their order.
 TRADE_ORDER = ("ts", "trade_id")
 
+_TOTALS = {"trades": F.sum, "trade_volume": F.sum, "low_price": F.min, "high_price": F.max, "largest": F.min}
+_FORWARDS, _BACKWARDS = 1, -1
+
+
+def priced(reports: DataFrame) -> DataFrame:
+    return reports.where(is_finite(F.col("price")))
+
 
 def usable_trades(reports: DataFrame) -> DataFrame:
     """Each trade with a finite price, once. Repeated reports of a trade are exact copies."""
-    return reports.where(is_finite(F.col("price"))).distinct()
+    return priced(reports).distinct()
 
 
 def resample(trades: DataFrame, step: timedelta) -> DataFrame:
@@ -28,3 +38,46 @@ def resample(trades: DataFrame, step: timedelta) -> DataFrame:
         F.sum(F.zeroifnull("volume")).alias("volume"),
         F.count("*").alias("trades"),
     )
+
+
+def trading_within(bars: DataFrame, reports: DataFrame, length: timedelta) -> DataFrame:
+    """Add to each ``length``-long bar a summary of its ticker's trades during it.
+
+    On a grid of that length a bar is the end of one slot and the beginning of the next. Running totals through
+    the slots, backwards and forwards, give both parts. So trades are never paired with bars, and the work stays
+    linear even if many bars overlap.
+    """
+    bars = materialize(bars)
+    sweep, start = ("ticker", "slot", "direction"), F.unix_micros("ts")
+    parts = F.array(
+        F.struct(floor_time("ts", length), F.lit(_BACKWARDS), -start),
+        F.struct(floor_time(shift("ts", length), length), F.lit(_FORWARDS), start + micros(length) - 1),
+    )
+    edges = bars.select("ticker", "ts", F.inline(parts).alias("slot", "direction", "position"))
+    steps = materialize(_sweep_steps(reports, edges, sweep, length))
+    swept = steps.unionByName(edges, allowMissingColumns=True).withColumn("is_edge", F.col("ts").isNotNull())
+    at_edges = Series.measure(swept, sweep, ("position", "is_edge")).running(swept, _TOTALS).where("is_edge")
+    summary = _totals_by(at_edges, "ticker", "ts").withColumn("largest_trade_id", F.col("largest.trade_id"))
+    return bars.join(summary.drop("largest").fillna(0, ["trades", "trade_volume"]), ["ticker", "ts"])
+
+
+def _sweep_steps(reports: DataFrame, edges: DataFrame, sweep: tuple[str, ...], length: timedelta) -> DataFrame:
+    """Totals of the trades that a sweep passes before its last edge; all up to its first edge are one step."""
+    reach = edges.groupBy(*sweep).agg(F.min("position").alias("first_edge"), F.max("position").alias("last_edge"))
+    position = F.unix_micros("ts") * F.col("direction")
+    nearby = lookup_join(priced(reports).withColumn("slot", floor_time("ts", length)), reach, ["ticker", "slot"])
+    trades = nearby.where(position <= F.col("last_edge")).drop("last_edge").distinct()
+    largest_first = F.struct(F.bitwise_not("volume").alias("smallness"), "trade_id")
+    values = {
+        "position": F.greatest(position, "first_edge"),
+        "trades": F.lit(1),
+        "trade_volume": F.col("volume"),
+        "low_price": F.col("price"),
+        "high_price": F.col("price"),
+        "largest": F.when(F.col("volume").isNotNull(), largest_first),
+    }
+    return _totals_by(trades.withColumns(values), *sweep, "position")
+
+
+def _totals_by(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*(total(name).alias(name) for name, total in _TOTALS.items()))

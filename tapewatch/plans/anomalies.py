@@ -1,18 +1,18 @@
 """Investigating what the saved model flags."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import is_finite, percentage, relative_change, sample_deviation
-from tapewatch.functions.times import HOUR, MINUTE, floor_time, shift, utc_date
+from tapewatch.functions.numbers import percentage, relative_change, sample_deviation
+from tapewatch.functions.times import HOUR, MINUTE, utc_date
 from tapewatch.model.store import load_model
 from tapewatch.operators.features import bar_features, is_spike, last_known, lenient, trade_bar_features
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import summarize_with_quantile
 from tapewatch.operators.series import Series
+from tapewatch.operators.trades import trading_within
 from tapewatch.plans.dashboard import anomaly_counts
 from tapewatch.plans.hourly import recent_features
 from tapewatch.sources.tables import read_table
@@ -76,32 +76,6 @@ def forward_returns(scored: DataFrame, series: Series, horizons: Sequence[int] =
     )
 
 
-def trading_within(bars: DataFrame, reports: DataFrame, length: timedelta) -> DataFrame:
-    """Add to each ``length``-long bar a summary of its ticker's trades during it.
-
-    A bar touches at most two slots of a grid of that length, which turns the range join into an equi-join.
-    Only the trades that match are shuffled.
-    """
-    bars = materialize(bars)
-    slots = F.array(floor_time("ts", length), floor_time(shift("ts", length - timedelta.resolution), length))
-    spans = bars.select("ticker", "ts", F.explode(F.array_distinct(slots)).alias("slot"))
-    priced = reports.where(is_finite(F.col("price"))).withColumnRenamed("ts", "traded_at")
-    trades = (
-        lookup_join(priced.withColumn("slot", floor_time("traded_at", length)), spans, ["ticker", "slot"])
-        .where((F.col("traded_at") >= F.col("ts")) & (F.col("traded_at") < shift("ts", length)))
-        .distinct()
-    )
-    largest_first = F.when(F.col("volume").isNotNull(), F.struct(F.bitwise_not("volume"), "trade_id"))
-    summary = trades.groupBy("ticker", "ts").agg(
-        F.count("*").alias("trades"),
-        F.sum("volume").alias("trade_volume"),
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
-        F.min_by("trade_id", largest_first).alias("largest_trade_id"),
-    )
-    return bars.join(summary, ["ticker", "ts"], "left").fillna(0, ["trades", "trade_volume"])
-
-
 def match_events(scored: DataFrame, events: DataFrame) -> DataFrame:
     """Check flags against known events: unique ``event`` names with ``ticker``, ``start_date`` and ``end_date``.
 

@@ -20,7 +20,7 @@ from tapewatch.operators.quotes import valid_quotes
 from tapewatch.operators.trades import resample, usable_trades
 from tapewatch.schemas import BAR_TABLES, MEASURES
 from tapewatch.sources.keyed_table import KeyedTable, by_month
-from tapewatch.sources.tables import read_payloads, read_table, replace_table
+from tapewatch.sources.tables import read_bar_tables, read_payloads, read_table, replace_table
 from tapewatch.sources.workspace import new_folder
 
 LAST_DELIVERY = 5 * DAY
@@ -36,13 +36,6 @@ def bar_history(
     return current_bars(versions).select("ticker", "ts", utc_date("ts").alias("date"), "close", "volume")
 
 
-def all_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current minute, hourly and daily bars, tagged with their ``bar_interval``."""
-    return union_intervals(
-        {interval: current_bars(read_table(spark, data_dir, name)) for interval, name in BAR_TABLES.items()}
-    )
-
-
 def bar_store(spark: SparkSession, path: str) -> KeyedTable:
     """A stored bar history. ``outcome`` says how a row got its values: ``kept``, ``inserted`` or ``updated``."""
     return KeyedTable(spark, path, f"{schemas.BAR}, outcome STRING", ("ticker", "ts"), by_month("ts"))
@@ -104,7 +97,7 @@ def watchlist_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_bar_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current bars of all intervals as one table, partitioned by interval and month."""
-    bars = all_current_bars(spark, data_dir).withColumn("date", utc_date("ts"))
+    bars = union_intervals(read_bar_tables(spark, data_dir), current_bars).withColumn("date", utc_date("ts"))
     bars = bars.select("bar_interval", "ticker", "ts", "date", *MEASURES, F.trunc("date", "month").alias("month"))
     return replace_table(bars, output or new_folder(spark, "bars"), ("bar_interval", "month")).drop("month")
 

@@ -15,7 +15,7 @@ from tapewatch.model.detector import Detector
 from tapewatch.model.inspection import feature_contributions
 from tapewatch.model.store import load_model
 from tapewatch.operators.bars import Tickers, for_tickers, lookback, newest_time
-from tapewatch.operators.features import WARMUP_ROWS, bar_features, current_closes, lenient, with_features
+from tapewatch.operators.features import WARMUP_ROWS, bar_features, close_versions, lenient, with_features
 from tapewatch.operators.quantiles import summarize_with_quantile
 from tapewatch.operators.series import Series
 from tapewatch.schemas import ROLLING_FEATURES, VERDICT
@@ -167,7 +167,8 @@ def analysis_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     in_view = lookback(versions, SELECTABLE_PERIODS[-1], newest)
     series = Series.measure(in_view)
     periods = F.array(*(F.when(F.col("ts") > period_start(newest, name), name) for name in SELECTABLE_PERIODS))
-    bars = current_closes(in_view, series).withColumn("period", F.explode(periods)).dropna(subset="period")
+    current = series.current(close_versions(in_view), "fetched_at").drop("fetched_at")
+    bars = current.withColumn("period", F.explode(periods)).dropna(subset="period")
     scored = load_model(spark, data_dir).detect(with_features(bars, lenient, series.within("period")))
     counts = [F.count("*").alias("bars"), *anomaly_counts()]
     return _with_threshold_line(scored, ["ticker", "period"], counts, series.longest)

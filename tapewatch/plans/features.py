@@ -8,7 +8,7 @@ from tapewatch.operators.bars import clean_prices
 from tapewatch.operators.features import bar_features, is_spike, lenient, strict, trade_bar_features, with_features
 from tapewatch.operators.refresh import FeatureTable
 from tapewatch.operators.series import Series
-from tapewatch.operators.trades import TRADE_ORDER, usable_trades
+from tapewatch.operators.trades import TRADE_ORDER, priced
 from tapewatch.plans.bars import last_delivery_cut
 from tapewatch.schemas import ROLLING_FEATURES, ROLLING_FIELDS
 from tapewatch.sources.keyed_table import KeyedTable, by_month
@@ -41,9 +41,9 @@ def daily_features_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient features trade by trade, with the price as the close."""
     reports = read_table(spark, data_dir, "trade_ticks")
-    series = Series.measure(reports, order=TRADE_ORDER)
-    trades = usable_trades(series.colocate(reports)).withColumnRenamed("price", "close")
-    return with_features(trades, lenient, series)
+    trades = priced(reports).withColumnRenamed("price", "close")
+    # Repeated reports are exact copies, so any of their columns can stand in as the version.
+    return with_features(trades, lenient, Series.measure(reports, order=TRADE_ORDER), version="close")
 
 
 def unusual_volume_hours(spark: SparkSession, data_dir: str) -> DataFrame:

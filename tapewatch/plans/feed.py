@@ -103,8 +103,7 @@ def unchanged_runs(quotes: DataFrame) -> DataFrame:
         start = F.when(F.col("starts_run"), F.col("event_time"))
         return {"start_time": F.coalesce(start, last_known(start, window))}
 
-    distinct = latest_per_key(series.colocate(quotes), ("ticker", "event_time"), "message_id").drop("message_id")
-    marked = series.with_columns(distinct, mark_starts, 1).drop("open", "high", "low")
+    marked = series.with_columns(quotes, mark_starts, 1, version="message_id").drop("message_id", "open", "high", "low")
     runs = series.with_columns(series.reusable(marked), run_start, 0, anchors=[F.col("starts_run")])
     return (
         runs.groupBy("ticker", "start_time")

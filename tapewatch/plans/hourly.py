@@ -13,7 +13,7 @@ from tapewatch.functions.times import DAY, HOUR, floor_time, iso_text, micros, o
 from tapewatch.model.detector import Detector
 from tapewatch.model.store import load_model
 from tapewatch.operators.bars import Tickers, current_bars, for_tickers, lookback, newest_time
-from tapewatch.operators.features import bar_features, current_closes, lenient, with_features
+from tapewatch.operators.features import bar_features, lenient, with_features
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.series import Series
 from tapewatch.schemas import ROLLING_FIELDS, VERDICT_FIELDS
@@ -145,15 +145,14 @@ def recent_features(versions: DataFrame, as_of: datetime | None = None) -> DataF
 def replay_runs(versions: DataFrame, detector: Detector) -> DataFrame:
     """The totals of a run at the end of every clock hour in which a bar starts, each on its own five days.
 
-    A bar is copied to the at most 120 runs that see it. Unless a ticker is hot that happens after the shuffle.
+    A bar is copied to the at most 120 runs that see it, so all runs are worked out side by side in one job.
     """
     hour = micros(HOUR)
     first_run = F.unix_micros(floor_time("ts", HOUR)) + hour
     seen_by = F.sequence(first_run, F.unix_micros("ts") + micros(RUN_DAYS * DAY) - 1, F.lit(hour))
-    series = Series.measure(versions)
-    offered = current_closes(versions, series).withColumn("run", F.explode(seen_by))
+    offered = current_bars(versions).select("ticker", "ts", "close", "volume", F.explode(seen_by).alias("run"))
     seen = lookup_join(offered, versions.select(first_run.alias("run")).distinct(), ["run"], "left_semi")
-    scored = detector.detect(with_features(seen, lenient, series.within("run")))
+    scored = detector.detect(with_features(seen, lenient, Series.measure(versions).within("run")))
     per_ticker = scored.groupBy("run", "ticker").agg(
         F.count("*").alias("bars"), F.count_if("is_anomaly").alias("flagged")
     )

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import DAY, floor_time, utc_date
 from tapewatch.operators.bars import bar_fault, current_bars, latest_per_key, roll_up, union_intervals
 from tapewatch.operators.joins import lookup_join
-from tapewatch.plans.bars import all_current_bars
-from tapewatch.schemas import BAR_TABLES
-from tapewatch.sources.tables import read_table, replace_table
+from tapewatch.sources.tables import read_bar_tables, read_table, replace_table
 from tapewatch.sources.workspace import new_folder
 
 
@@ -25,18 +23,14 @@ def sort_out_bars(bars: DataFrame, folder: str) -> DataFrame:
 
 def validate_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the current bars that would break or mislead the features, and list them."""
-    faulty = sort_out_bars(all_current_bars(spark, data_dir), output or new_folder(spark, "checked-bars"))
+    bars = union_intervals(read_bar_tables(spark, data_dir), current_bars)
+    faulty = sort_out_bars(bars, output or new_folder(spark, "checked-bars"))
     return faulty.select("bar_interval", "ticker", "ts", "close", "volume", "reason")
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known symbol with the number of bars held per interval; shows watched symbols that have none."""
-    bars = union_intervals(
-        {
-            interval: read_table(spark, data_dir, name).select("ticker", "ts").distinct()
-            for interval, name in BAR_TABLES.items()
-        }
-    )
+    bars = union_intervals(read_bar_tables(spark, data_dir), lambda rows: rows.select("ticker", "ts").distinct())
     entries = read_table(spark, data_dir, "watchlist").select("ticker").dropna()
     interval = F.col("bar_interval")
     return (

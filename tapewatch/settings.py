@@ -10,7 +10,7 @@ _FEWEST_SHARES = 8
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may always take."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

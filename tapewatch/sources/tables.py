@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_bar_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The fetched minute, hourly and daily bars by interval."""
+    return {interval: read_table(spark, data_dir, name) for interval, name in schemas.BAR_TABLES.items()}
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that a job fills; it has no rows until the job first writes."""
     if not SharedPath(spark, path).exists():

@@ -4,12 +4,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.times import DAY
 from tapewatch.operators.features import bar_features, is_complete, lenient, strict, with_features
-from tapewatch.operators.series import Series
+from tapewatch.operators.series import MAX_SEGMENTS, Cuts, Series
+from tapewatch.sources.workspace import materialize
 from tests.support import TINY_LIMITS, assert_same_rows, at, bar, configured, frame, records
 
 START = at("2024-01-01")
@@ -99,14 +101,26 @@ def test_features_match_their_definition(spark, either_plan, rule):
     assert_same_rows(with_features(rows, rule, series), by_definition(odd_series(), rule))
 
 
-def test_results_do_not_depend_on_where_a_series_is_cut(spark):
-    """Empty segments, segments shorter than a frame, and segments without any close."""
-    rows = frame(spark, odd_series(), ROWS)
-    starts = {"LONG": [-5, 0, 1, 2, 3, 10, 25, 310, 311, 350, 420, 499, 500, 899, 2000], "ONE": [0], "ABSENT": [4]}
-    cuts = [(ticker, [{"ts": ts} for ts in times]) for ticker, times in starts.items()]
+@pytest.mark.parametrize(
+    "starts",
+    [
+        {"LONG": [50, 120, 305, 600]},
+        {"LONG": [50, 120, 420, 600]},
+        {"LONG": [-5, 0, 1, 2, 3, 10, 25, 310, 311, 350, 420, 499, 500, 899, 2000], "ONE": [0], "ABSENT": [4]},
+    ],
+    ids=["enough near every cut", "no close near one cut", "empty and short segments"],
+)
+def test_results_do_not_depend_on_where_a_series_is_cut(spark, starts):
+    """Every row also has an older version with a close, which must not be lent or looked back at."""
+    versions = [version for row in odd_series() for version in ((*row, 2), (*row[:2], 77.0, 7, 1), (*row, 2))]
+    rows = frame(spark, versions, f"{ROWS}, version INT")
+    cuts = [(ticker, [{"start": {"ts": ts}, "near": {"ts": ts - 30}} for ts in times]) for ticker, times in starts.items()]
+    table = frame(spark, cuts, "ticker STRING, _cuts ARRAY<STRUCT<start STRUCT<ts BIGINT>, near STRUCT<ts BIGINT>>>")
     whole = Series.measure(rows)
-    split = replace(whole, cuts=frame(spark, cuts, "ticker STRING, _cuts ARRAY<STRUCT<ts BIGINT>>"), most_cuts=15)
-    assert_same_rows(with_features(rows, lenient, split), with_features(rows, lenient, whole), exact=True)
+    split = replace(whole, cuts=Cuts(table, ("ticker",), sum(map(len, starts.values())), len(starts["LONG"])))
+    found = with_features(rows, lenient, split, "version")
+    assert_same_rows(found, with_features(rows, lenient, whole, "version"), exact=True)
+    assert_same_rows(found.drop("version"), by_definition(odd_series(), lenient))
 
 
 def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark):
@@ -118,4 +132,26 @@ def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark):
     count, largest_window = placed.agg(F.count("*"), F.max("place")).first()
     assert (series.longest, count) == (10_000, 30_000)
     assert largest_window < 2_000
-    assert [row.ticker for row in series.cuts.collect()] == ["HOT"]
+    assert [row.ticker for row in series.cuts.table.collect()] == ["HOT"]
+    assert not series.many_versions
+
+
+def test_the_deepest_search_for_a_segment_is_still_planned_and_run(spark):
+    starts = F.transform(F.sequence(F.lit(1), F.lit(MAX_SEGMENTS)), lambda n: F.struct((n * 100).cast("long").alias("ts")))
+    cuts = F.transform(starts, lambda start: F.struct(start.alias("start"), start.alias("near")))
+    table = materialize(spark.range(1).select(F.lit("LONG").alias("ticker"), cuts.alias("_cuts")))
+    series = Series(cuts=Cuts(table, ("ticker",), MAX_SEGMENTS, MAX_SEGMENTS))
+    assert_same_rows(with_features(frame(spark, odd_series(), ROWS), lenient, series), by_definition(odd_series(), lenient))
+
+
+def test_a_row_with_very_many_copies_is_noticed(spark):
+    rows = spark.range(3000).select(F.lit("A").alias("ticker"), F.greatest("id", F.lit(1000)).alias("ts"))
+    with configured(spark, TINY_LIMITS):
+        assert Series.measure(rows).many_versions
+
+
+def test_running_totals_carry_across_segments(spark, either_plan):
+    rows = frame(spark, odd_series(), ROWS)
+    so_far = Window.partitionBy("ticker").orderBy("ts")
+    expected = rows.withColumns({"close": F.max("close").over(so_far), "volume": F.sum("volume").over(so_far)})
+    assert_same_rows(Series.measure(rows).running(rows, {"close": F.max, "volume": F.sum}), expected, exact=True)

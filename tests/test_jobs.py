@@ -10,6 +10,7 @@ from tapewatch import schemas
 from tapewatch.functions.times import DAY, HOUR
 from tapewatch.operators.bars import newest_time
 from tapewatch.operators.quotes import QUOTE_FIELDS, valid_quotes
+from tapewatch.operators.trades import trading_within
 from tapewatch.plans import (
     anomalies,
     bars,
@@ -155,7 +156,7 @@ def test_a_trade_belongs_to_every_bar_whose_hour_holds_it(spark, either_plan):
     flagged = frame(spark, [("A", start), ("A", start + HOUR / 2), ("B", start)], "ticker STRING, ts TIMESTAMP")
     times = [start - tick, start, start + HOUR - tick, start + HOUR - tick, start + HOUR, start + 1.5 * HOUR]
     trades = [(number, "A", ts, float(number), None if number == 1 else 5) for number, ts in enumerate(times)]
-    found = anomalies.trading_within(flagged, frame(spark, trades * 2, schemas.TRADE), HOUR).orderBy("ticker", "ts")
+    found = trading_within(flagged, frame(spark, trades * 2, schemas.TRADE), HOUR).orderBy("ticker", "ts")
     assert [tuple(row)[2:] for row in found.collect()] == [(3, 10, 1.0, 3.0, 2), (3, 15, 2.0, 4.0, 2), (0, 0, None, None, None)]
 
 

@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
-from tapewatch.functions.times import DAY, MINUTE
+from tapewatch.functions.times import DAY, HOUR, MINUTE
 from tapewatch.operators.bars import bar_fault, for_tickers, lookback
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import group_quantiles, quantile
-from tapewatch.operators.trades import resample, usable_trades
+from tapewatch.operators.trades import resample, trading_within, usable_trades
 from tapewatch.sources.vendor import normalize_bars, read_vendor_csv
 from tests.support import assert_same_rows, at, bar, frame, records
 
@@ -118,3 +118,16 @@ def test_unusable_exports_are_refused(spark):
         normalize_bars(export)
     with pytest.raises(PySparkException, match="Unreadable close: n/a"):
         normalize_bars(export, "A").collect()
+
+
+def test_trading_within_many_overlapping_bars_equals_a_range_join(spark, either_plan):
+    rng, start = np.random.default_rng(12), at("2025-03-10T13:00")
+    bars = frame(spark, [("A", start + minute * MINUTE) for minute in range(0, 200, 3)], "ticker STRING, ts TIMESTAMP")
+    trades = [(n, "A", start + int(rng.integers(240)) * MINUTE, rng.random(), int(rng.integers(9))) for n in range(900)]
+    expected = []
+    for row in records(bars, "ts"):
+        during = [trade for trade in trades if row["ts"] <= trade[2] < row["ts"] + HOUR]
+        prices, largest = [trade[3] for trade in during], min(during, key=lambda trade: (-trade[4], trade[0]))
+        expected.append((*row.values(), len(during), sum(trade[4] for trade in during), min(prices), max(prices), largest[0]))
+    found = trading_within(bars, frame(spark, trades + trades[:50], schemas.TRADE), HOUR)
+    assert [tuple(row.values()) for row in records(found, "ts")] == expected
