@@ -17,7 +17,7 @@ from tapewatch.model.training import ForestSettings
 from tapewatch.operators.bars import for_tickers, newest_time
 from tapewatch.plans import bars, dashboard, features, hourly, publishing, serving, training
 from tapewatch.session import build_session
-from tapewatch.sources.tables import replace_table, stream_files
+from tapewatch.sources.tables import stream_files
 from tapewatch.sources.topic import open_topic
 from tapewatch.sources.vendor import read_vendor_csv
 from tapewatch.streaming import bars as live_bars
@@ -37,7 +37,7 @@ _OPTIONS = {
     "topic": {"required": True, "help": "kafka://host:port/topic, or a message folder"},
     "model": {"required": True, "help": "model folder"},
     "output": {"required": True, "help": "folder to write to"},
-    "save": {"help": "write the result to this Parquet table instead of showing its first rows"},
+    "save": {"help": "write the result to this new Parquet table instead of showing its first rows"},
     "tickers": {"nargs": "+", "help": "symbols (default: all)"},
     "sink": {"required": True, "help": "folder to write to"},
     "checkpoint": {"required": True, "help": "folder in which the job keeps its position and state"},
@@ -251,6 +251,6 @@ def _stream_run(args: Args) -> Run:
 
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.save:
-        replace_table(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show(truncate=False)

@@ -31,7 +31,7 @@ def grow_trees(pool: np.ndarray, tree_ids: np.ndarray, sample_size: int, rng: np
     """Grow the trees together, a level at a time, each on its own draw from the rows of ``pool``."""
     drawn = min(sample_size, len(pool))
     max_depth = math.ceil(math.log2(drawn))
-    x = pool[np.concatenate([rng.choice(len(pool), drawn, replace=False) for _ in tree_ids])]
+    x = pool.take(np.concatenate([rng.choice(len(pool), drawn, replace=False) for _ in tree_ids]), axis=0)
     address = np.repeat(tree_ids << _NODE_BITS | 1, drawn)
     levels = []
     while len(address):
@@ -46,11 +46,11 @@ def grow_trees(pool: np.ndarray, tree_ids: np.ndarray, sample_size: int, rng: np
         place = (nodes >> _NODE_BITS, nodes & _NODE_MASK, np.full(len(each), len(levels)), sizes)
         levels.append((*place, feature, np.where(splits, threshold, np.nan)))
 
-        node = np.repeat(each, sizes)
-        address += (address & _NODE_MASK) + (x[np.arange(len(x)), feature[node]] > threshold[node])
-        moving = np.flatnonzero(splits[node])
-        moving = moving[np.argsort(address[moving])]
-        x, address = x[moving], address[moving]
+        tested = x.take(np.arange(0, x.size, x.shape[1]) + feature.repeat(sizes))
+        address += (address & _NODE_MASK) + (tested > threshold.repeat(sizes))
+        moving = np.flatnonzero(splits.repeat(sizes))
+        moving = moving[np.argsort(address[moving], kind="stable")]
+        x, address = x.take(moving, axis=0), address[moving]
     return dict(zip(NODE_COLUMNS, map(np.concatenate, zip(*levels))))
 
 

@@ -20,13 +20,15 @@ from tapewatch.settings import max_group_rows, shuffle_partitions
 from tapewatch.sources.tables import replace_table
 from tapewatch.sources.workspace import materialize
 
-_FORESTS = (
-    "ticker STRING, mean ARRAY<DOUBLE>, scale ARRAY<DOUBLE>, sample_size BIGINT, tree_id ARRAY<BIGINT>, "
-    "node_no ARRAY<BIGINT>, depth ARRAY<BIGINT>, size ARRAY<BIGINT>, feature_idx ARRAY<BIGINT>, "
-    "threshold ARRAY<DOUBLE>"
-)
-_THRESHOLDS = "ticker STRING, score_offset DOUBLE, contamination DOUBLE, bar_interval STRING"
-_SCORED = "ticker STRING, ts TIMESTAMP, close DOUBLE, training_rows BIGINT, anomaly_score DOUBLE"
+_TABLES = {
+    "forests": (
+        "ticker STRING, mean ARRAY<DOUBLE>, scale ARRAY<DOUBLE>, sample_size BIGINT, tree_id ARRAY<BIGINT>, "
+        "node_no ARRAY<BIGINT>, depth ARRAY<BIGINT>, size ARRAY<BIGINT>, feature_idx ARRAY<BIGINT>, "
+        "threshold ARRAY<DOUBLE>"
+    ),
+    "thresholds": "ticker STRING, score_offset DOUBLE, contamination DOUBLE, bar_interval STRING",
+}
+_SCORED = "ticker STRING, ts TIMESTAMP, close DOUBLE, ticker_rows BIGINT, anomaly_score DOUBLE"
 
 
 def train_per_ticker(
@@ -34,23 +36,31 @@ def train_per_ticker(
 ) -> DataFrame:
     """Fit and save a model for every ticker with enough complete feature rows, and label those rows."""
     rows = materialize(rows.select("ticker", "ts", *FEATURES))
-    scalers = materialize(fit_scalers(rows, ["ticker"]))
-    counted = lookup_join(rows, scalers.select("ticker", "training_rows"), ["ticker"])
+    scalers = materialize(fit_scalers(rows, ["ticker"]).withColumnRenamed("training_rows", "ticker_rows"))
+    sizes = scalers.select("ticker", "ticker_rows")
+    counted = lookup_join(rows, sizes, ["ticker"])
     forests = replace_table(_grow_forests(counted, scalers, settings), f"{folder}/forests")
-    scored = materialize(_score(counted, forests.join(scalers.select("ticker", "training_rows"), "ticker")))
+    scored = materialize(_score(counted, forests.join(sizes, "ticker")))
 
     offsets = group_quantiles(scored, ["ticker"], "anomaly_score", settings.contamination, "score_offset")
     facts = {"contamination": F.lit(settings.contamination), "bar_interval": F.lit(bar_interval)}
-    offsets = replace_table(offsets.withColumns(facts), f"{folder}/thresholds").select("ticker", "score_offset")
-    anomaly = prediction(F.col("anomaly_score"), F.col("score_offset"))
-    return lookup_join(scored, offsets, ["ticker"], "left").withColumn("anomaly", anomaly).drop("score_offset")
+    thresholds = replace_table(offsets.withColumns(facts), f"{folder}/thresholds")
+    return _label(scored, thresholds).withColumnRenamed("ticker_rows", "training_rows")
+
+
+def detect_per_ticker(rows: DataFrame, folder: str) -> DataFrame:
+    """Score feature rows with their tickers' saved models. Without a model or a close the verdict is null."""
+    rows = materialize(rows.select("ticker", "ts", *FEATURES))
+    sizes = materialize(rows.groupBy("ticker").agg(F.count("*").alias("ticker_rows")))
+    forests, thresholds = (_read(rows.sparkSession, folder, name) for name in _TABLES)
+    scored = _score(lookup_join(rows, sizes, ["ticker"]), forests.join(sizes, "ticker"))
+    return _label(scored, thresholds).drop("ticker_rows")
 
 
 def load_ticker_model(spark: SparkSession, folder: str, ticker: str) -> Detector:
     """One ticker's model, ready for any of the scoring jobs."""
     forest, threshold = (
-        spark.read.schema(schema).parquet(f"{folder}/{name}").where(F.col("ticker") == ticker).limit(1).toArrow()
-        for name, schema in (("forests", _FORESTS), ("thresholds", _THRESHOLDS))
+        _read(spark, folder, name).where(F.col("ticker") == ticker).limit(1).toArrow() for name in _TABLES
     )
     if not forest.num_rows or not threshold.num_rows:
         raise ModelError(f"There is no model for {ticker!r} in {folder}")
@@ -58,6 +68,15 @@ def load_ticker_model(spark: SparkSession, folder: str, ticker: str) -> Detector
     return Detector(Scorer(Scaler(mean, scale), nodes, sample_size), **threshold.drop("ticker").to_pylist()[0])
 
 
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(_TABLES[name]).parquet(f"{folder}/{name}")
+
+
+def _label(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    judged = lookup_join(scored, thresholds.select("ticker", "score_offset"), ["ticker"], "left")
+    return judged.withColumn("anomaly", prediction(F.col("anomaly_score"), F.col("score_offset"))).drop("score_offset")
+
+
 def _grow_forests(counted: DataFrame, scalers: DataFrame, settings: ForestSettings) -> DataFrame:
     """Each task sees a ticker's bounded pool of rows, however long its history is."""
     n_trees, sample_size, seed = settings.n_trees, settings.sample_size, settings.seed
@@ -69,9 +88,9 @@ def _grow_forests(counted: DataFrame, scalers: DataFrame, settings: ForestSettin
         described = {name: scaler[name] for name in ("ticker", "mean", "scale")}
         return pa.table({**described, "sample_size": [min(sample_size, len(pool))], **arrays})
 
-    enough = F.col("training_rows") >= FEWEST_TRAINING_ROWS
-    pools = draw_pool(counted.where(enough), F.col("training_rows"), n_trees, sample_size, F.lit(seed))
-    return _cogroup(pools, scalers.where(enough), "ticker").applyInArrow(grow, _FORESTS)
+    enough = F.col("ticker_rows") >= FEWEST_TRAINING_ROWS
+    pools = draw_pool(counted.where(enough), F.col("ticker_rows"), n_trees, sample_size, F.lit(seed))
+    return _cogroup(pools, scalers.where(enough), "ticker").applyInArrow(grow, _TABLES["forests"])
 
 
 def _score(counted: DataFrame, forests: DataFrame) -> DataFrame:
@@ -82,13 +101,13 @@ def _score(counted: DataFrame, forests: DataFrame) -> DataFrame:
         if len(rows) and len(forest):
             mean, scale, nodes, sample_size = _unpack(forest)
             x = (matrix(rows.select(FEATURES).columns) - mean) / scale
-            scores = pa.array(Forest(nodes, sample_size).scores(x))
+            scores = pa.array(Forest(nodes, sample_size).scores(x), mask=np.isnan(x).any(axis=1))
         # Times arrive labelled with the session's zone but have to go back labelled UTC.
         ts = rows["ts"].cast(pa.timestamp("us", "UTC"))
-        kept = rows.select(["ticker", "close", "training_rows"])
+        kept = rows.select(["ticker", "close", "ticker_rows"])
         return kept.add_column(1, "ts", ts).append_column("anomaly_score", scores)
 
-    chunks = F.ceil(F.col("training_rows") / max_group_rows(counted.sparkSession))
+    chunks = F.ceil(F.col("ticker_rows") / max_group_rows(counted.sparkSession))
     dealt = counted.withColumn("chunk", F.pmod(F.xxhash64("ts"), chunks))
     copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     return _cogroup(dealt, copies, "ticker", "chunk").applyInArrow(score, _SCORED)

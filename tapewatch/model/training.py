@@ -20,7 +20,7 @@ from tapewatch.model.detector import MAX_NODES, Detector, Scorer, matrix
 from tapewatch.model.forest import NODE_COLUMNS, Nodes, grow_trees
 from tapewatch.model.scaler import Scaler, fit_scalers
 from tapewatch.operators.bars import union_all
-from tapewatch.operators.quantiles import SKETCH_ACCURACY, quantile
+from tapewatch.operators.quantiles import quantile
 from tapewatch.schemas import FEATURES
 from tapewatch.sources.workspace import materialize
 
@@ -56,20 +56,12 @@ class Trained(NamedTuple):
     labelled: DataFrame
 
 
-def train(
-    rows: DataFrame, bar_interval: str, settings: ForestSettings = ForestSettings(), exact_threshold: bool = True
-) -> Trained:
-    """Fit one model on complete feature rows, all tickers pooled, and label those rows with it.
-
-    Without ``exact_threshold`` the threshold comes from a sketch, in a single pass over the scores.
-    """
+def train(rows: DataFrame, bar_interval: str, settings: ForestSettings = ForestSettings()) -> Trained:
+    """Fit one model on complete feature rows, all tickers pooled, and label those rows with it."""
     rows = materialize(rows)
     scorer = fit_seeded_scorers(rows, [settings.seed], settings)[settings.seed]
     scored = materialize(rows.withColumn("anomaly_score", scorer.score()))
-    if exact_threshold:
-        offset = quantile(scored, "anomaly_score", settings.contamination)
-    else:
-        offset = scored.agg(F.percentile_approx("anomaly_score", settings.contamination, SKETCH_ACCURACY)).first()[0]
+    offset = quantile(scored, "anomaly_score", settings.contamination)
     detector = Detector(scorer, offset, settings.contamination, bar_interval)
     return Trained(detector, detector.label(scored))
 

@@ -76,7 +76,9 @@ def quote_line() -> Column:
     close, volume = (
         F.coalesce(text, F.lit("None")) for text in (plain_decimal(F.col("close")), F.col("volume").cast("string"))
     )
-    return F.concat(F.lit("["), "timestamp", F.lit("] "), "ticker", F.lit(" | Close: "), close, F.lit(" | Volume: "), volume)
+    return F.concat(
+        F.lit("["), "timestamp", F.lit("] "), "ticker", F.lit(" | Close: "), close, F.lit(" | Volume: "), volume
+    )
 
 
 def window_stats(
@@ -95,7 +97,10 @@ def window_stats(
     # first backlog. They are windowed a whole number of slides later, and their windows moved back afterwards.
     moved_by = F.greatest(-F.unix_micros(floor_time("event_time", slide)), F.lit(0))
     moved = {"_moved_by": moved_by, "event_time": F.timestamp_micros(F.unix_micros("event_time") + moved_by)}
-    start, end = (F.timestamp_micros(F.unix_micros(f"window.{edge}") - F.col("_moved_by")) for edge in ("start", "end"))
+    edges = (
+        F.timestamp_micros(F.unix_micros(f"window.{edge}") - F.col("_moved_by")).alias(f"window_{edge}")
+        for edge in ("start", "end")
+    )
     return (
         quotes.withColumns(moved)
         .withWatermark("event_time", _duration(watermark))
@@ -105,7 +110,7 @@ def window_stats(
             sample_deviation("close").alias("volatility"),
             F.count("*").alias("quotes"),
         )
-        .select("ticker", start.alias("window_start"), end.alias("window_end"), "rolling_avg_close", "volatility", "quotes")
+        .select("ticker", *edges, "rolling_avg_close", "volatility", "quotes")
     )
 
 

@@ -14,7 +14,9 @@ _FOREIGN_INFINITY = r"INF|\+Infinity"
 _COULD_BE_ANOTHER_TYPE = r"^([-0-9\[{]|true|false|NaN|Infinity)"
 
 
-def with_document(rows: DataFrame, name: str, text: Column, data_type: str, null_on_mismatch: bool = False) -> DataFrame:
+def with_document(
+    rows: DataFrame, name: str, text: Column, data_type: str, null_on_mismatch: bool = False
+) -> DataFrame:
     """Add ``text`` parsed as ``data_type``; null unless it is one complete JSON value of that type in UTF-8.
 
     With ``null_on_mismatch`` a field of the wrong type becomes null and the rest of its object is kept.

@@ -1,5 +1,6 @@
 """Batch jobs, one module per area.
 
 A module first offers its job for any DataFrames and folders. The functions of ``(spark, data_dir)`` below
-them run that job on the standard tables in ``data_dir`` and write into a new output folder.
+them run that job on the standard tables in ``data_dir`` and return its result. What they write goes into
+named subfolders of ``output``, which defaults to a new folder under ``spark.checkpoint.dir``.
 """

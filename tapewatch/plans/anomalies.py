@@ -9,7 +9,6 @@ from tapewatch.functions.numbers import percentage, relative_change, sample_devi
 from tapewatch.functions.times import HOUR, MINUTE, utc_date
 from tapewatch.model.store import load_model
 from tapewatch.operators.features import bar_features, is_spike, last_known, lenient, trade_bar_features
-from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import summarize_with_quantile
 from tapewatch.operators.series import Series
 from tapewatch.operators.trades import trading_within

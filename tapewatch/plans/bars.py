@@ -99,7 +99,8 @@ def union_bar_history(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the current bars of all intervals as one table, partitioned by interval and month."""
     bars = union_intervals(read_bar_tables(spark, data_dir), current_bars).withColumn("date", utc_date("ts"))
     bars = bars.select("bar_interval", "ticker", "ts", "date", *MEASURES, F.trunc("date", "month").alias("month"))
-    return replace_table(bars, output or new_folder(spark, "bars"), ("bar_interval", "month")).drop("month")
+    folder = output or new_folder(spark, "bar-history")
+    return replace_table(bars, f"{folder}/bars", ("bar_interval", "month")).drop("month")
 
 
 def daily_bars_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ class Analysis:
 
     def threshold_lines(self) -> DataFrame:
         """The line on each score chart: the 5% quantile of the scores in view, not the model's threshold."""
-        return _with_threshold_line(self.bars, ["ticker"], [F.count("anomaly_score").alias("scored_bars")], self.longest)
+        scored_bars = F.count("anomaly_score").alias("scored_bars")
+        return _with_threshold_line(self.bars, ["ticker"], [scored_bars], self.longest)
 
     def flagged_table(self) -> DataFrame:
         """The flagged days, formatted for display."""

@@ -140,8 +140,9 @@ def with_previous_close(quotes: DataFrame, bars: DataFrame) -> DataFrame:
 
 def decode_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The topic's messages as typed quotes with an event time. The rest goes to a quarantine with a reason."""
+    folder = output or new_folder(spark, "decoded-quotes")
     decoded = materialize(without_accepted_payloads(decode_messages(_messages(spark, data_dir))))
-    replace_table(rejected(decoded), output or new_folder(spark, "rejected-messages"))
+    replace_table(rejected(decoded), f"{folder}/quarantine")
     return accepted(decoded).drop("arrived_at")
 
 

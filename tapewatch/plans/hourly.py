@@ -4,8 +4,9 @@ import logging
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import percentage
@@ -40,39 +41,46 @@ _RESULT = f"{_ALERT}, is_anomaly BOOLEAN, alerted_as_of TIMESTAMP"
 log = logging.getLogger(__name__)
 
 
+class StageOutput(NamedTuple):
+    """Where a stage left its records, how many bars they cover and, once scored, how many are flagged."""
+
+    folder: str
+    rows: int
+    anomalies: int | None = None
+
+
 @dataclass(frozen=True)
 class HourlyRun:
     """The job's four stages, which hand JSON records on through subfolders of ``folder``.
 
     Each stage replaces its own output and reads only its predecessor's, so a scheduler can retry it alone.
-    Each returns its counts.
     """
 
     spark: SparkSession
     folder: str
 
-    def run(self, versions: DataFrame, detector: Detector, tickers: Tickers = None) -> dict[str, int]:
+    def run(self, versions: DataFrame, detector: Detector, tickers: Tickers = None) -> StageOutput:
         self.fetch(versions, tickers)
         self.compute_features()
         self.detect(detector)
         return self.report()
 
-    def fetch(self, versions: DataFrame, tickers: Tickers = None, as_of: datetime | None = None) -> dict[str, int]:
+    def fetch(self, versions: DataFrame, tickers: Tickers = None, as_of: datetime | None = None) -> StageOutput:
         """Export the current bars of the five days up to ``as_of`` to ``raw``."""
         bars = current_bars(for_tickers(lookback(versions, RUN_PERIOD, as_of), tickers))
         return self._write("raw", bars.select(offset_text("ts").alias("datetime"), "close", "volume", "ticker"))
 
-    def compute_features(self) -> dict[str, int]:
+    def compute_features(self) -> StageOutput:
         """Write the raw records with their lenient features to ``features``."""
         bars = self.raw_records().select("ticker", parse_time(F.col("datetime")).alias("ts"), "close", "volume")
         return self._write("features", with_features(bars, lenient))
 
-    def detect(self, detector: Detector, features: DataFrame | None = None) -> dict[str, int]:
+    def detect(self, detector: Detector, features: DataFrame | None = None) -> StageOutput:
         """Score the feature records, or the given ``features``, into ``scored``."""
         scored = detector.detect(self._read("features", FEATURE_RECORD) if features is None else features)
         return self._write("scored", scored, anomalies=F.count_if("is_anomaly"))
 
-    def report(self, run_time: datetime | None = None) -> dict[str, int]:
+    def report(self, run_time: datetime | None = None) -> StageOutput:
         """Write the totals and every anomaly to ``report``.
 
         That is one JSON document, or for a large run one per 10,000 anomalies or so, each with the totals.
@@ -90,8 +98,8 @@ class HourlyRun:
             F.bround(percentage(F.lit(flagged), F.lit(total)), 2).alias("anomaly_rate"),
             F.sort_array("anomalies").alias("anomalies"),
         )
-        self._write("report", report)
-        return {"rows": total, "anomalies": flagged}
+        write_records(report, f"{self.folder}/report")
+        return _logged(StageOutput(f"{self.folder}/report", total, flagged))
 
     def raw_records(self) -> DataFrame:
         return self._read("raw", RAW_RECORD)
@@ -106,10 +114,9 @@ class HourlyRun:
     def _read(self, stage: str, schema: str) -> DataFrame:
         return read_records(self.spark, f"{self.folder}/{stage}", schema)
 
-    def _write(self, stage: str, rows: DataFrame, **totals) -> dict[str, int]:
-        counts = write_records(rows, f"{self.folder}/{stage}", **totals)
-        log.info("Wrote %s to %s/%s", ", ".join(f"{n} {name}" for name, n in counts.items()), self.folder, stage)
-        return counts
+    def _write(self, stage: str, rows: DataFrame, **totals: Column) -> StageOutput:
+        path = f"{self.folder}/{stage}"
+        return _logged(StageOutput(path, **write_records(rows, path, **totals)))
 
 
 @dataclass(frozen=True)
@@ -200,6 +207,12 @@ def hourly_results_upsert(spark: SparkSession, data_dir: str, output: str | None
     return ledger.results.read().drop("date")
 
 
+def _logged(output: StageOutput) -> StageOutput:
+    anomalies = "" if output.anomalies is None else f" with {output.anomalies} anomalies"
+    log.info("%d rows%s: %s", output.rows, anomalies, output.folder)
+    return output
+
+
 def _latest_verdict_first_alert(stored: DataFrame, new: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("as_of", "close", "anomaly_score", "is_anomaly"), F.struct("as_of", "is_new"))
     return (

@@ -11,13 +11,13 @@ from tapewatch.sources.workspace import new_folder
 
 
 def sort_out_bars(bars: DataFrame, folder: str) -> DataFrame:
-    """Write sound bars to ``check=passed`` and faulty ones to ``check=quarantined``, in one pass.
+    """Write sound bars to ``bars/check=passed`` and faulty ones to ``bars/check=quarantined``, in one pass.
 
     Returns the quarantined bars with their ``reason``.
     """
     check = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
     checked = bars.withColumn("reason", bar_fault()).withColumn("check", check)
-    stored = replace_table(checked, folder, ("check",), cluster=False)
+    stored = replace_table(checked, f"{folder}/bars", ("check",), cluster=False)
     return stored.where(F.col("check") == "quarantined").drop("check")
 
 

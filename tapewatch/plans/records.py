@@ -15,8 +15,9 @@ _SERIES_IN_FILE = Series(key=("file_id", "ticker"), order=("ts", "record_no"))
 
 def validate_record_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each hand-off file's status and record counts, and quarantine the unusable ones."""
+    folder = output or new_folder(spark, "record-files")
     checked = materialize(check_files(read_payloads(spark, data_dir, "record_files")).drop("parsed"))
-    replace_table(rejected_files(checked), f"{output or new_folder(spark, 'record-files')}/quarantine")
+    replace_table(rejected_files(checked), f"{folder}/quarantine")
     return checked.select("file_id", "status", "records", "bad_records", "first_bad")
 
 

@@ -13,11 +13,11 @@ from tapewatch.sources.tables import read_payloads
 from tapewatch.sources.workspace import new_folder
 
 
-def answer_requests(requests: DataFrame, detector: Detector, destination: str) -> DataFrame:
-    """Write one JSON response or error per request to ``destination`` and return them."""
+def answer_requests(requests: DataFrame, detector: Detector, folder: str) -> DataFrame:
+    """Write one JSON response or error per request to ``responses`` under ``folder`` and return them."""
     answers = responses(with_scores(check_requests(requests), detector), detector)
-    write_records(answers, destination)
-    return read_records(requests.sparkSession, destination, answers.schema)
+    write_records(answers, f"{folder}/responses")
+    return read_records(requests.sparkSession, f"{folder}/responses", answers.schema)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MINUTE, add_months, period_start
-from tapewatch.model.per_ticker import train_per_ticker
+from tapewatch.model.per_ticker import detect_per_ticker, train_per_ticker
 from tapewatch.model.scaler import fit_scaler
 from tapewatch.model.store import load_model, save_model, save_scaler
 from tapewatch.model.training import ForestSettings, fit_scorers, fit_seeded_scorers, train
@@ -170,10 +170,18 @@ def train_per_ticker_models(spark: SparkSession, data_dir: str, output: str | No
     return train_per_ticker(rows, output or new_folder(spark, "ticker-models"), "1d")
 
 
+def per_ticker_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Judge the last month of daily bars by each symbol's own model, trained on the two years before that month."""
+    versions, folder = read_table(spark, data_dir, "daily_bars"), output or new_folder(spark, "ticker-models")
+    held_out = F.col("ts") > period_start(newest_time(versions), "1mo")
+    train_per_ticker(training_rows(versions.where(~held_out)), folder, "1d")
+    return detect_per_ticker(bar_features(versions).where(held_out), folder)
+
+
 def train_intraday_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model on minute bars built from trades, to judge intraday data against its own kind."""
     rows = trade_bar_features(read_table(spark, data_dir, "trade_ticks"), MINUTE, strict).where(is_complete())
-    detector, labelled = train(rows.select("ticker", "ts", *FEATURES), "1m", exact_threshold=False)
+    detector, labelled = train(rows.select("ticker", "ts", *FEATURES), "1m")
     save_model(spark, detector, output or new_folder(spark, "intraday-model"))
     return labelled.drop("is_anomaly")
 

@@ -45,11 +45,12 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that a subscriber can start before the first message."""
+        SharedPath(spark, self.path).make_folder()
+
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "earliest") -> DataFrame:
         """The messages as a stream. ``latest`` passes over the files that are there on a first start."""
-        folder = SharedPath(spark, self.path)
-        if not folder.exists():
-            folder.make_folder()
         stream = stream_files(spark, self.path, schemas.MESSAGE, self.files_per_batch)
         if (joined_after := self._joined_after(spark, checkpoint, start)) is not None:
             stream = stream.where(F.unix_micros("_metadata.file_modification_time") > joined_after)

@@ -35,7 +35,9 @@ def minute_bar_table(spark: SparkSession, folder: str) -> KeyedTable:
 def last_published_table(spark: SparkSession, run: Run) -> KeyedTable:
     """The last quote that a publisher sent for each ticker, kept with its checkpoint."""
     schema = f"ticker STRING, bar_ts TIMESTAMP, timestamp STRING, {MEASURE_FIELDS}"
-    return KeyedTable(spark, f"{run.checkpoint}/last_published", schema, ("ticker",), by_hash("ticker", _TICKER_BUCKETS))
+    return KeyedTable(
+        spark, f"{run.checkpoint}/last_published", schema, ("ticker",), by_hash("ticker", _TICKER_BUCKETS)
+    )
 
 
 def start_trade_bars(reports: DataFrame, sink: str, run: Run) -> StreamingQuery:
@@ -63,7 +65,9 @@ def start_trade_bars(reports: DataFrame, sink: str, run: Run) -> StreamingQuery:
     return run.each_batch(reports, rebuild)
 
 
-def start_publisher(versions: DataFrame, topic: Topic, checkpoint: str, every: str | None = PUBLISHING_INTERVAL) -> StreamingQuery:
+def start_publisher(
+    versions: DataFrame, topic: Topic, checkpoint: str, every: str | None = PUBLISHING_INTERVAL
+) -> StreamingQuery:
     """At each interval, send the newest bar so far of every ticker that has new rows.
 
     The newest bar is stream state, so a restart never goes back to an older one. A batch that failed after

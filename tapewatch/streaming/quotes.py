@@ -40,14 +40,18 @@ def latest_quote_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ("ticker",), by_hash("ticker", _TICKER_BUCKETS))
 
 
-def start_quote_log(spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest") -> StreamingQuery:
+def start_quote_log(
+    spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest"
+) -> StreamingQuery:
     """Deliver one readable line per quote to the table at ``sink``, or print it."""
     quotes = valid_quotes(topic.subscribe(spark, run.checkpoint, start))
     lines = quotes.select("message_id", quote_line().alias("line"))
     return run.to_console(lines) if sink == CONSOLE else run.to_files(lines, sink)
 
 
-def start_quote_archive(spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest") -> StreamingQuery:
+def start_quote_archive(
+    spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest"
+) -> StreamingQuery:
     """Append new quotes to ``quotes`` and rejected messages to ``quarantine`` under the folder ``sink``.
 
     Copies are recognized against the archive itself. Stream state would need a watermark to stay bounded, and
@@ -64,7 +68,9 @@ def start_quote_archive(spark: SparkSession, topic: Topic, sink: str, run: Run,
     return run.each_batch(decoded.drop("timestamp"), land)
 
 
-def start_latest_quotes(spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest") -> StreamingQuery:
+def start_latest_quotes(
+    spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest"
+) -> StreamingQuery:
     """Keep each ticker's newest quote and its number of quotes in the table at ``sink``."""
     newest = F.max_by(F.struct("message_id", "event_time", *MEASURES), F.struct("event_time", "message_id"))
     latest = (

@@ -11,6 +11,8 @@ from tapewatch.sources.workspace import scratch_scope
 # Given in place of a sink's path, this prints the rows.
 CONSOLE = "console"
 
+_ALL_ROWS = 2**31 - 2
+
 
 @dataclass(frozen=True)
 class Run:
@@ -23,7 +25,9 @@ class Run:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle(rows, batch_id)`` per batch. After a failure the last batch is handed over again."""
 
         def scoped(rows: DataFrame, batch_id: int) -> None:
@@ -34,7 +38,8 @@ class Run:
 
     def to_console(self, stream: DataFrame, mode: str = "append") -> StreamingQuery:
         """Print every row in full. This is for watching a small feed; give a large one a table."""
-        return self.start(stream.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=2**31 - 2))
+        writer = stream.writeStream.outputMode(mode).format("console")
+        return self.start(writer.options(truncate=False, numRows=_ALL_ROWS))
 
     def to_files(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet table through Spark's file sink, which takes each batch exactly once."""

@@ -90,6 +90,8 @@ def stream_score_quotes(spark: SparkSession, data_dir: str, output: str | None =
 def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The prediction log of the request stream, one row per instance."""
     folder = output or new_folder(spark, "predictions")
-    requests = spread_stream(stream_table(spark, data_dir, "scoring_requests"), table_path(data_dir, "scoring_requests"))
+    requests = spread_stream(
+        stream_table(spark, data_dir, "scoring_requests"), table_path(data_dir, "scoring_requests")
+    )
     start_request_scoring(requests, load_model(spark, data_dir), folder, Run(f"{folder}/checkpoint")).awaitTermination()
     return prediction_table(spark, folder).read().drop("received_at", "date")

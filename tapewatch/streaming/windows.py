@@ -34,7 +34,9 @@ def start_window_stats(
     return run.each_batch(stats, lambda changed, _: window_table(spark, sink).upsert(changed), "update")
 
 
-def start_window_updates(spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "latest") -> StreamingQuery:
+def start_window_updates(
+    spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "latest"
+) -> StreamingQuery:
     """Log every intermediate update, in one folder per batch. A replayed batch replaces its own folder."""
 
     def log_updates(changed: DataFrame, batch_id: int) -> None:
@@ -47,7 +49,9 @@ def read_window_updates(spark: SparkSession, sink: str) -> DataFrame:
     return read_if_present(spark, sink, f"{WINDOW_STATS}, batch_id BIGINT")
 
 
-def start_closed_windows(spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest") -> StreamingQuery:
+def start_closed_windows(
+    spark: SparkSession, topic: Topic, sink: str, run: Run, start: Position = "earliest"
+) -> StreamingQuery:
     """Append each window once, by date, when the watermark has made it final."""
     closed = _live_stats(spark, topic, run, start).withColumn("date", utc_date("window_start"))
     return run.to_files(closed, sink, "date")
@@ -66,11 +70,14 @@ def stream_sliding_stats(spark: SparkSession, data_dir: str, output: str | None
 def stream_closed_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five-minute statistics that the watermark has made final."""
     folder = output or new_folder(spark, "closed-windows")
-    start_closed_windows(spark, stored_topic(data_dir), f"{folder}/windows", Run(f"{folder}/checkpoint")).awaitTermination()
-    return read_if_present(spark, f"{folder}/windows", WINDOW_STATS).drop("quotes", "date")
+    sink = f"{folder}/windows"
+    start_closed_windows(spark, stored_topic(data_dir), sink, Run(f"{folder}/checkpoint")).awaitTermination()
+    return read_if_present(spark, sink, WINDOW_STATS).drop("quotes", "date")
 
 
-def _live_stats(spark: SparkSession, topic: Topic, run: Run, start: Position, slide: timedelta | None = None) -> DataFrame:
+def _live_stats(
+    spark: SparkSession, topic: Topic, run: Run, start: Position, slide: timedelta | None = None
+) -> DataFrame:
     return window_stats(valid_quotes(topic.subscribe(spark, run.checkpoint, start)), slide=slide)
 
 

@@ -11,4 +11,5 @@ GROUP BY ticker, window_start"""
 STREAM_WINDOW_STATS = f"SELECT * EXCLUDE (quotes) FROM ({STREAM_SLIDING_STATS}) WHERE minute(window_start) % 5 = 0"
 
 STREAM_CLOSED_WINDOWS = f"""
-SELECT * FROM ({STREAM_WINDOW_STATS}) WHERE window_end <= (SELECT max(event_time) - INTERVAL 2 MINUTE FROM ({QUOTES}))"""
+SELECT * FROM ({STREAM_WINDOW_STATS})
+WHERE window_end <= (SELECT max(event_time) - INTERVAL 2 MINUTE FROM ({QUOTES}))"""

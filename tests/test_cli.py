@@ -17,7 +17,9 @@ def test_every_job_says_what_it_does():
 def test_train_then_detect_analyze_and_answer(spark, small_dir, tmp_path, caplog):
     daily, hourly, model = f"{small_dir}/daily_bars.parquet", f"{small_dir}/hourly_bars.parquet", tmp_path / "model"
     run(f"train --bars {daily} --model {model} --trees 20")
-    assert re.search(r"Read \d+ rows of 3 tickers and kept \d+ for training; flagged \d+ anomalies \(5.0%\)", caplog.text)
+    assert re.search(
+        r"Read \d+ rows of 3 tickers and kept \d+ for training; flagged \d+ anomalies \(5.0%\)", caplog.text
+    )
     run(f"hourly --bars {hourly} --model {model} --output {tmp_path}/hourly")
     run(f"alert --bars {hourly} --model {model} --output {tmp_path}/ledger")
     alerts = spark.read.parquet(f"{tmp_path}/ledger/alerts").count()
@@ -28,7 +30,7 @@ def test_train_then_detect_analyze_and_answer(spark, small_dir, tmp_path, caplog
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", snapshot.last_updated)
     run(f"answer --requests {small_dir}/scoring_requests.parquet --model {model} --output {tmp_path}/answers")
     requests = spark.read.parquet(f"{small_dir}/scoring_requests.parquet").count()
-    assert spark.read.json(f"{tmp_path}/answers").count() == requests
+    assert spark.read.json(f"{tmp_path}/answers/responses").count() == requests
 
 
 def test_import_then_publish_and_follow_the_topic(spark, tmp_path):
@@ -37,7 +39,8 @@ def test_import_then_publish_and_follow_the_topic(spark, tmp_path):
     run(f"import-bars --csv {tmp_path}/a.csv --ticker A --output {tmp_path}/bars")
     run(f"publish --bars {tmp_path}/bars --topic {tmp_path}/topic --backfill")
     for job in ("replay", "window-stats"):
-        run(f"{job} --topic {tmp_path}/topic --sink {tmp_path}/{job} --checkpoint {tmp_path}/at-{job} --start earliest --once")
+        folders = f"--topic {tmp_path}/topic --sink {tmp_path}/{job} --checkpoint {tmp_path}/at-{job}"
+        run(f"{job} {folders} --start earliest --once")
     lines = sorted(row.line for row in spark.read.parquet(f"{tmp_path}/replay").collect())
     assert lines[0] == "[2025-01-10T14:30:00.000000] A | Close: 1.5 | Volume: 10"
     assert [row.rolling_avg_close for row in spark.read.parquet(f"{tmp_path}/window-stats").collect()] == [2.0]

@@ -114,7 +114,9 @@ def test_results_do_not_depend_on_where_a_series_is_cut(spark, starts):
     """Every row also has an older version with a close, which must not be lent or looked back at."""
     versions = [version for row in odd_series() for version in ((*row, 2), (*row[:2], 77.0, 7, 1), (*row, 2))]
     rows = frame(spark, versions, f"{ROWS}, version INT")
-    cuts = [(ticker, [{"start": {"ts": ts}, "near": {"ts": ts - 30}} for ts in times]) for ticker, times in starts.items()]
+    cuts = [
+        (ticker, [{"start": {"ts": ts}, "near": {"ts": ts - 30}} for ts in times]) for ticker, times in starts.items()
+    ]
     table = frame(spark, cuts, "ticker STRING, _cuts ARRAY<STRUCT<start STRUCT<ts BIGINT>, near STRUCT<ts BIGINT>>>")
     whole = Series.measure(rows)
     split = replace(whole, cuts=Cuts(table, ("ticker",), sum(map(len, starts.values())), len(starts["LONG"])))
@@ -137,11 +139,15 @@ def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark):
 
 
 def test_the_deepest_search_for_a_segment_is_still_planned_and_run(spark):
-    starts = F.transform(F.sequence(F.lit(1), F.lit(MAX_SEGMENTS)), lambda n: F.struct((n * 100).cast("long").alias("ts")))
+    starts = F.transform(
+        F.sequence(F.lit(1), F.lit(MAX_SEGMENTS)), lambda n: F.struct((n * 100).cast("long").alias("ts"))
+    )
     cuts = F.transform(starts, lambda start: F.struct(start.alias("start"), start.alias("near")))
     table = materialize(spark.range(1).select(F.lit("LONG").alias("ticker"), cuts.alias("_cuts")))
     series = Series(cuts=Cuts(table, ("ticker",), MAX_SEGMENTS, MAX_SEGMENTS))
-    assert_same_rows(with_features(frame(spark, odd_series(), ROWS), lenient, series), by_definition(odd_series(), lenient))
+    assert_same_rows(
+        with_features(frame(spark, odd_series(), ROWS), lenient, series), by_definition(odd_series(), lenient)
+    )
 
 
 def test_a_row_with_very_many_copies_is_noticed(spark):

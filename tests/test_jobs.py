@@ -41,21 +41,27 @@ def test_the_hourly_run_reports_in_one_document_and_replaces_the_last_run(spark,
     (document,) = documents(tmp_path / "report")
     assert started < at(document["run_timestamp"]) < datetime.now(UTC)
     assert len(document["anomalies"]) == document["anomalies_detected"] > 0
-    assert {len(documents(tmp_path / stage)) for stage in ("raw", "features", "scored")} == {document["total_data_points"]}
+    for stage in ("raw", "features", "scored"):
+        assert len(documents(tmp_path / stage)) == document["total_data_points"]
 
 
-def test_a_stage_can_be_retried_alone_and_a_long_report_is_split(spark, rough_dir, rough_detector, tmp_path, monkeypatch):
+def test_a_stage_can_be_retried_alone_and_a_long_report_is_split(
+    spark, rough_dir, rough_detector, tmp_path, monkeypatch
+):
     hourly.hourly_fetch_records(spark, rough_dir, str(tmp_path))
     job = hourly.HourlyRun(spark, str(tmp_path))
     job.compute_features()
-    counts = job.detect(rough_detector)
+    scored = job.detect(rough_detector)
     monkeypatch.setattr(hourly, "ANOMALIES_PER_DOCUMENT", 5)
-    assert job.detect(rough_detector) == counts == job.report()
+    assert job.detect(rough_detector) == scored
+    assert job.report() == (f"{tmp_path}/report", scored.rows, scored.anomalies)
     assert len(documents(tmp_path / "report")) > 1
-    assert_same_rows(job.reported_anomalies().drop("run_timestamp"), run_sql(hourly_sql.REPORT_WITHOUT_RUN_TIME, rough_dir))
+    assert_same_rows(
+        job.reported_anomalies().drop("run_timestamp"), run_sql(hourly_sql.REPORT_WITHOUT_RUN_TIME, rough_dir)
+    )
 
 
-def test_a_run_without_bars_reports_zero_counts_and_no_rate(spark, empty_dir):
+def test_a_run_without_daysreports_zero_counts_and_no_rate(spark, empty_dir):
     (row,) = hourly.hourly_detection_run(spark, empty_dir).collect()
     assert tuple(row)[1:] == (0, 0, None, None, None, None, None)
 
@@ -90,7 +96,7 @@ def test_published_quotes_read_back_from_the_topic(spark, rough_dir, tmp_path, j
 def test_every_message_is_decoded_or_quarantined(spark, rough_dir, tmp_path):
     decoded = feed.decode_quotes(spark, rough_dir, str(tmp_path))
     expected = run_sql(f"SELECT message_id, value, reason FROM ({shared_sql.MESSAGES})", rough_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("arrived_at"), expected.dropna(subset="reason"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("arrived_at"), expected.dropna(subset="reason"))
     assert decoded.count() == expected.reason.isna().sum()
 
 
@@ -137,12 +143,18 @@ def test_sketched_ticker_counts_are_close(spark, data_dir):
 
 def test_events_are_matched_to_flags_of_their_symbol_or_the_market(spark):
     flagged = {("A", 3), ("A", 7), ("B", 7)}
-    bars_ = [(ticker, at(f"2025-01-{day:02}T05:00"), -day / 16, (ticker, day) in flagged) for ticker in "AB" for day in range(1, 11)]
-    scored = frame(spark, bars_, "ticker STRING, ts TIMESTAMP, anomaly_score DOUBLE, is_anomaly BOOLEAN")
+    days = [
+        (ticker, at(f"2025-01-{day:02}T05:00"), -day / 16, (ticker, day) in flagged)
+        for ticker in "AB"
+        for day in range(1, 11)
+    ]
+    scored = frame(spark, days, "ticker STRING, ts TIMESTAMP, anomaly_score DOUBLE, is_anomaly BOOLEAN")
     # Made-up events.
     events = [("crash", None, 7, 7), ("earnings", "A", 2, 3), ("rumour", "B", 2, 3), ("unlisted", "Z", 2, 3)]
     events = [(name, ticker, date(2025, 1, start), date(2025, 1, end)) for name, ticker, start, end in events]
-    matched = anomalies.match_events(scored, frame(spark, events, "event STRING, ticker STRING, start_date DATE, end_date DATE"))
+    matched = anomalies.match_events(
+        scored, frame(spark, events, "event STRING, ticker STRING, start_date DATE, end_date DATE")
+    )
     assert {row.event: tuple(row)[4:] for row in matched.collect()} == {
         "crash": (2, 2, date(2025, 1, 7), -7 / 16, 100.0, 1 / 18 * 100, True),
         "earnings": (2, 1, date(2025, 1, 3), -3 / 16, 50.0, 12.5, True),
@@ -157,14 +169,24 @@ def test_a_trade_belongs_to_every_bar_whose_hour_holds_it(spark, either_plan):
     times = [start - tick, start, start + HOUR - tick, start + HOUR - tick, start + HOUR, start + 1.5 * HOUR]
     trades = [(number, "A", ts, float(number), None if number == 1 else 5) for number, ts in enumerate(times)]
     found = trading_within(flagged, frame(spark, trades * 2, schemas.TRADE), HOUR).orderBy("ticker", "ts")
-    assert [tuple(row)[2:] for row in found.collect()] == [(3, 10, 1.0, 3.0, 2), (3, 15, 2.0, 4.0, 2), (0, 0, None, None, None)]
+    assert [tuple(row)[2:] for row in found.collect()] == [
+        (3, 10, 1.0, 3.0, 2),
+        (3, 15, 2.0, 4.0, 2),
+        (0, 0, None, None, None),
+    ]
 
 
 def test_symbols_interval_and_period_can_be_chosen(spark, small_dir, detector):
-    month = run_sql(shared_sql.scored(shared_sql.lenient_features(shared_sql.closes("daily_bars", "1 month"))), small_dir)
+    month = run_sql(
+        shared_sql.scored(shared_sql.lenient_features(shared_sql.closes("daily_bars", "1 month"))), small_dir
+    )
     ticker, versions = month.ticker.min(), read_table(spark, small_dir, "daily_bars")
-    assert_same_rows(dashboard.analyze(versions, detector, [ticker], "1mo").bars.drop("date"), month[month.ticker == ticker])
+    assert_same_rows(
+        dashboard.analyze(versions, detector, [ticker], "1mo").bars.drop("date"), month[month.ticker == ticker]
+    )
     hours = run_sql(shared_sql.closes("hourly_bars", "1 day"), small_dir)
-    assert_same_rows(bars.bar_history(spark, small_dir, [ticker], "1h", "1d").drop("date"), hours[hours.ticker == ticker])
+    assert_same_rows(
+        bars.bar_history(spark, small_dir, [ticker], "1h", "1d").drop("date"), hours[hours.ticker == ticker]
+    )
     with pytest.raises(ValueError, match="Unknown period"):
         dashboard.analyze(versions, detector, period="5d")

@@ -76,7 +76,9 @@ def test_the_scaler_uses_the_population_deviation_and_leaves_constants_at_zero(s
 
 
 def test_only_scores_strictly_below_the_offset_are_flagged(spark, detector):
-    rows = frame(spark, [(150.0, 150.0, 2.0, 0.0, 0.0), (900.0, 5.0, 90.0, 3.0, 4.0), (None, 1.0, 0.0, 0.0, 0.0)], FEATURE_ROWS)
+    rows = frame(
+        spark, [(150.0, 150.0, 2.0, 0.0, 0.0), (900.0, 5.0, 90.0, 3.0, 4.0), (None, 1.0, 0.0, 0.0, 0.0)], FEATURE_ROWS
+    )
     usual = records(detector.detect(rows))[0]["anomaly_score"]
     verdicts = records(replace(detector, score_offset=usual).detect(rows))
     assert [(row["anomaly"], row["is_anomaly"]) for row in verdicts] == [(1, False), (-1, True), (None, False)]

@@ -3,7 +3,6 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.times import DAY, HOUR, MINUTE
@@ -128,6 +127,8 @@ def test_trading_within_many_overlapping_bars_equals_a_range_join(spark, either_
     for row in records(bars, "ts"):
         during = [trade for trade in trades if row["ts"] <= trade[2] < row["ts"] + HOUR]
         prices, largest = [trade[3] for trade in during], min(during, key=lambda trade: (-trade[4], trade[0]))
-        expected.append((*row.values(), len(during), sum(trade[4] for trade in during), min(prices), max(prices), largest[0]))
+        expected.append(
+            (*row.values(), len(during), sum(trade[4] for trade in during), min(prices), max(prices), largest[0])
+        )
     found = trading_within(bars, frame(spark, trades + trades[:50], schemas.TRADE), HOUR)
     assert [tuple(row.values()) for row in records(found, "ts")] == expected

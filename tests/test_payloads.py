@@ -152,7 +152,9 @@ def checked_files(spark):
 
 def test_files_get_the_status_that_python_gives(checked_files):
     bodies, checked = checked_files
-    found = [tuple(row.values())[1:] for row in records(checked["file_id", "status", "records", "bad_records", "first_bad"])]
+    found = [
+        tuple(row.values())[1:] for row in records(checked["file_id", "status", "records", "bad_records", "first_bad"])
+    ]
     assert [(body, row) for body, row in zip(bodies, found, strict=True) if row != expected_file(body)] == []
 
 
@@ -164,7 +166,14 @@ def test_sound_files_give_their_records_and_the_others_are_kept_unchanged(checke
         return finite_number(float(value) if isinstance(value, str) else value)
 
     assert [tuple(row.values()) for row in records(accepted_records(checked), "file_id", "record_no")] == [
-        (file_id, position, row["ticker"], instant(row["datetime"]), number(row.get("close")), number(row.get("volume")))
+        (
+            file_id,
+            position,
+            row["ticker"],
+            instant(row["datetime"]),
+            number(row.get("close")),
+            number(row.get("volume")),
+        )
         for file_id, body in enumerate(bodies)
         if statuses[file_id] == "ok"
         for position, row in enumerate(load(body))

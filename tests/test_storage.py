@@ -92,7 +92,12 @@ def test_a_refreshed_table_equals_a_run_over_everything(spark, either_plan, tmp_
     history = [*bars("DENSE", range(200), 1), *bars("SPARSE", range(0, 200, 15), 1), *bars("IDLE", range(9), 1)]
     history += [*bars("HALTED", range(10), 1), *bars("HALTED", range(10, 200), 1, priced=False)]
     appended = [row for ticker in ("DENSE", "SPARSE", "HALTED", "NEW") for row in bars(ticker, [200, 201], 2)]
-    corrected = [*bars("HALTED", [9], 3), *bars("DENSE", [100], 3), *bars("DENSE", [150], 0), *bars("SPARSE", [-40, 77], 3)]
+    corrected = [
+        *bars("HALTED", [9], 3),
+        *bars("DENSE", [100], 3),
+        *bars("DENSE", [150], 0),
+        *bars("SPARSE", [-40, 77], 3),
+    ]
     delivered = []
     for rows in (history, appended, corrected + appended):
         delivered += rows
@@ -103,7 +108,9 @@ def test_a_refreshed_table_equals_a_run_over_everything(spark, either_plan, tmp_
 
 def test_a_refresh_leaves_unaffected_months_untouched(spark, tmp_path):
     path = str(tmp_path / "features")
-    refresh_daily_features(frame(spark, [bar("A", START + day * DAY, 1.0 + day, day) for day in range(120)], schemas.BAR), path)
+    refresh_daily_features(
+        frame(spark, [bar("A", START + day * DAY, 1.0 + day, day) for day in range(120)], schemas.BAR), path
+    )
     before = data_files(path)
     refresh_daily_features(frame(spark, [bar("A", at("2024-02-03"), 9.0, 9, fetch=1)], schemas.BAR), path)
     assert {file.parent.name for file in before ^ data_files(path)} == {"month=2024-02-01"}
@@ -112,12 +119,16 @@ def test_a_refresh_leaves_unaffected_months_untouched(spark, tmp_path):
 def test_reruns_replace_the_bar_table_and_checked_bars_add_up_to_it(spark, rough_dir, tmp_path):
     counts = [union_bar_history(spark, rough_dir, f"{tmp_path}/bars").count() for _ in range(2)]
     faulty = validate_bars(spark, rough_dir, f"{tmp_path}/checked").count()
-    passed = spark.read.parquet(f"{tmp_path}/checked/check=passed").count()
+    passed = spark.read.parquet(f"{tmp_path}/checked/bars/check=passed").count()
     assert counts == [faulty + passed] * 2
 
 
 def test_json_records_come_back_as_written(spark, tmp_path):
-    rows = frame(spark, [bar('é "\n', at("2025-03-09T02:30:00.000001"), 0.1 + 0.2, 2**62), bar("", START, None, None)], schemas.BAR)
+    rows = frame(
+        spark,
+        [bar('é "\n', at("2025-03-09T02:30:00.000001"), 0.1 + 0.2, 2**62), bar("", START, None, None)],
+        schemas.BAR,
+    )
     for _ in range(2):
         assert write_records(rows, str(tmp_path), priced=F.count("close")) == {"rows": 2, "priced": 1}
     assert_same_rows(read_records(spark, str(tmp_path), schemas.BAR), rows, exact=True)
@@ -125,7 +136,8 @@ def test_json_records_come_back_as_written(spark, tmp_path):
 
 def test_files_holding_one_array_can_be_read(spark, tmp_path):
     (tmp_path / "records.json").write_text('[\n {"close": 1.5},\n {"close": null}\n]')
-    assert [row.close for row in read_records(spark, str(tmp_path), "close DOUBLE", arrays=True).collect()] == [1.5, None]
+    rows = read_records(spark, str(tmp_path), "close DOUBLE", arrays=True)
+    assert [row.close for row in rows.collect()] == [1.5, None]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

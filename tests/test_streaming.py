@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
-from tapewatch.functions.times import MINUTE
+from tapewatch.functions.times import MINUTE, iso_text
 from tapewatch.operators.quotes import valid_quotes
 from tapewatch.sources.keyed_table import KeyedTable
 from tapewatch.sources.tables import read_if_present, read_table, stream_files
@@ -31,7 +31,9 @@ class Feed:
         self.topic, self.sink, self.run = FolderTopic(f"{folder}/in"), f"{folder}/out", Run(f"{folder}/checkpoint")
 
     def send(self, prices: list[tuple[str, float]], day: str = "2025-03-13") -> None:
-        values = [json.dumps({"ticker": "A", "timestamp": f"{day}T{time}:00", "close": close}) for time, close in prices]
+        values = [
+            json.dumps({"ticker": "A", "timestamp": f"{day}T{time}:00", "close": close}) for time, close in prices
+        ]
         rows = [(self.sent + n, at("2025-03-13T12:00"), value.encode()) for n, value in enumerate([*values, "{oops"])]
         self.sent += len(rows)
         self.deliver(frame(self.spark, rows, schemas.MESSAGE))
@@ -78,8 +80,10 @@ def in_two_deliveries(spark, feed, rough_dir, monkeypatch) -> Callable:
 
 
 def stats(rows: DataFrame, *order: str) -> list[tuple]:
-    found = records(rows.withColumn("volatility", F.round("volatility", 6)), *order, "window_start")
-    return [(f"{row['window_start'].astimezone(at('2025-01-01').tzinfo):%H:%M}", row["rolling_avg_close"], row["volatility"]) for row in found]
+    """Each window's start as HH:mm, its mean and its volatility."""
+    start = F.substring(iso_text("window_start"), 12, 5)
+    found = rows.orderBy(*order, "window_start").select(start, "rolling_avg_close", F.round("volatility", 6))
+    return [tuple(row) for row in found.collect()]
 
 
 def test_joining_at_the_newest_message_shows_every_later_update(spark, feed):
@@ -165,19 +169,25 @@ def test_late_and_repeated_trades_count_once_in_their_minute(spark, feed, in_two
 
 
 def test_bar_scores_continue_across_batches(spark, feed, in_two_deliveries, rough_dir, rough_detector):
-    in_two_deliveries("hourly_bars", lambda stream: scoring.start_bar_scoring(stream, rough_detector, feed.sink, feed.run))
+    in_two_deliveries(
+        "hourly_bars", lambda stream: scoring.start_bar_scoring(stream, rough_detector, feed.sink, feed.run)
+    )
     expected = run_sql(scoring_sql.STREAM_SCORE_BARS, rough_dir)
     assert_same_rows(scoring.scored_bar_table(spark, feed.sink).read().select(*expected.columns), expected)
 
 
 def test_quote_scores_continue_across_batches(spark, feed, in_two_deliveries, rough_dir, rough_detector):
-    in_two_deliveries("quote_messages", lambda stream: scoring.start_quote_scoring(stream, rough_detector, feed.sink, feed.run))
+    in_two_deliveries(
+        "quote_messages", lambda stream: scoring.start_quote_scoring(stream, rough_detector, feed.sink, feed.run)
+    )
     expected = run_sql(scoring_sql.STREAM_SCORE_QUOTES, rough_dir)
     assert_same_rows(scoring.scored_quote_table(spark, feed.sink).read().select(*expected.columns), expected)
 
 
 def test_every_request_is_logged_or_quarantined_once(spark, feed, in_two_deliveries, rough_dir, rough_detector):
-    in_two_deliveries("scoring_requests", lambda stream: scoring.start_request_scoring(stream, rough_detector, feed.sink, feed.run))
+    in_two_deliveries(
+        "scoring_requests", lambda stream: scoring.start_request_scoring(stream, rough_detector, feed.sink, feed.run)
+    )
     expected = run_sql(scoring_sql.STREAM_SCORE_REQUESTS, rough_dir)
     assert_same_rows(scoring.prediction_table(spark, feed.sink).read().select(*expected.columns), expected)
     requests = read_table(spark, rough_dir, "scoring_requests")

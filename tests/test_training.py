@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.times import DAY
-from tapewatch.model.per_ticker import load_ticker_model, train_per_ticker
+from tapewatch.model.per_ticker import detect_per_ticker, load_ticker_model, train_per_ticker
 from tapewatch.model.store import ModelError, load_model
 from tapewatch.model.training import ForestSettings, draw_pool, train
+from tapewatch.operators.features import bar_features
 from tapewatch.plans import shared_sql, training
 from tapewatch.sources.tables import read_table
 from tests import plain_forest
@@ -77,7 +78,10 @@ def test_two_years_of_three_symbols_flag_73_of_1446_rows_and_replace_the_model(s
     assert "5.0%" in str(report)
 
     detector = load_model(spark, folder)
-    probes = [("calm", at("2025-01-01"), 281.2, 281.2, 1.0, 0.001, 0.5), ("crash", at("2025-01-01"), 150.0, 280.0, 25.0, -0.15, 4.2)]
+    probes = [
+        ("calm", at("2025-01-01"), 281.2, 281.2, 1.0, 0.001, 0.5),
+        ("crash", at("2025-01-01"), 150.0, 280.0, 25.0, -0.15, 4.2),
+    ]
     assert detector.scorer.n_trees == 100
     assert [row["is_anomaly"] for row in records(detector.detect(frame(spark, probes, COMPLETE_ROWS)))] == [False, True]
 
@@ -138,13 +142,30 @@ def test_each_ticker_gets_its_own_loadable_model(spark, small_dir, tmp_path):
     ticker = max(by_ticker, key=lambda name: len(by_ticker[name]))
     alone, expected = rows.where(F.col("ticker") == ticker), labelled.where(F.col("ticker") == ticker)
     verdict = [*KEY, "anomaly_score", "anomaly"]
-    assert_same_rows(load_ticker_model(spark, f"{tmp_path}/all", ticker).detect(alone)[verdict], expected[verdict], exact=True)
+    assert_same_rows(
+        load_ticker_model(spark, f"{tmp_path}/all", ticker).detect(alone)[verdict], expected[verdict], exact=True
+    )
     with configured(spark, TINY_LIMITS):
         assert_same_rows(train_per_ticker(alone, f"{tmp_path}/alone", "1d"), expected, exact=True)
     with pytest.raises(ModelError, match="no model for 'single'"):
         load_ticker_model(spark, f"{tmp_path}/all", "single")
 
 
+def test_held_out_days_are_judged_by_their_own_symbols_model(spark, small_dir, tmp_path):
+    judged = training.per_ticker_holdout(spark, small_dir, str(tmp_path))
+    month = run_sql(shared_sql.closes("daily_bars", "1 month"), small_dir)
+    assert_same_rows(judged[[*KEY, "close"]], month[[*KEY, "close"]])
+    ticker = as_pandas(judged).dropna().ticker.min()
+    features = bar_features(read_table(spark, small_dir, "daily_bars")).join(judged[KEY], KEY)
+    expected = load_ticker_model(spark, str(tmp_path), ticker).detect(features).select(*judged.columns)
+    assert_same_rows(*(rows.where(F.col("ticker") == ticker) for rows in (judged, expected)), exact=True)
+
+    day = at("2025-04-01")
+    odd = [(ticker, day, 1e5, 1.0, 1e4, 9.0, 4.2), (ticker, day + DAY, None, 1.0, 0.0, 0.0, 0.0), *few_rows("new", 1)]
+    verdicts = records(detect_per_ticker(frame(spark, odd, COMPLETE_ROWS), str(tmp_path)), "ts")
+    assert [row["anomaly"] for row in verdicts] == [None, -1, None]
+
+
 def test_the_intraday_model_is_trained_on_minute_bars(spark, small_dir, tmp_path):
     labelled = training.train_intraday_model(spark, small_dir, str(tmp_path))
     expected = run_sql(shared_sql.complete(shared_sql.trade_bars("minute")), small_dir)
@@ -167,12 +188,16 @@ def test_the_backtest_scores_each_month_from_its_past_alone(spark, small_dir):
         seen = history[(history.ts >= start - pd.DateOffset(years=2)) & (history.ts < start)]
         assert (rows.ts.dt.to_period("M") == start.to_period("M")).all() and (rows.training_rows == len(seen)).all()
         (offset,) = rows.score_offset.unique()
-        assert offset == pytest.approx(np.quantile(plain_forest.independent_scores(seen[FEATURES].to_numpy()), 0.05), abs=0.025)
+        assert offset == pytest.approx(
+            np.quantile(plain_forest.independent_scores(seen[FEATURES].to_numpy()), 0.05), abs=0.025
+        )
         assert (rows.is_anomaly == (rows.anomaly_score < offset)).all()
         assert gap(rows.anomaly_score, seen, rows) < 0.03
 
     later = F.col("ts") >= (first_month + pd.DateOffset(months=3, days=10)).tz_localize("UTC").to_pydatetime()
-    altered = read_table(spark, small_dir, "daily_bars").withColumn("close", F.col("close") * F.when(later, 3).otherwise(1))
+    altered = read_table(spark, small_dir, "daily_bars").withColumn(
+        "close", F.col("close") * F.when(later, 3).otherwise(1)
+    )
     assert_same_rows(training.walk_forward(altered).where(~later), result.where(~later), exact=True)
 
 
