@@ -10,6 +10,7 @@ from tapewatch.operators.strict_json import computed_once, is_number, string_val
 REJECTED_STATUSES = ("unreadable", "bad_record")
 
 _FILE_TYPE = "ARRAY<STRUCT<datetime STRING, close VARIANT, volume VARIANT, ticker VARIANT>>"
+_NUMBERS = ("close", "volume")
 _DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 
 
@@ -22,7 +23,7 @@ def check_files(files: DataFrame) -> DataFrame:
     """
     records, good = F.col("parsed"), F.col("parsed.good")
     untyped = with_document(files, "parsed", F.col("body"), _FILE_TYPE)
-    typed = F.when(~F.exists(records, F.isnull), F.transform(records, _typed))
+    typed = F.when(~F.exists(records, F.isnull), F.transform(F.transform(records, _decoded), _judged))
     counted = computed_once(untyped, "parsed", typed).withColumns(
         {
             "records": F.array_size("parsed").cast("long"),
@@ -53,17 +54,24 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", "record.*").drop("good")
 
 
-def _typed(record: Column) -> Column:
-    ticker, ts = string_value(record["ticker"]), parse_time(record["datetime"])
-    good = (ticker != "") & ts.isNotNull() & _usable(record["close"]) & _usable(record["volume"])
+def _decoded(record: Column) -> Column:
+    """A pass of its own, because inside a lambda Spark evaluates an expression as often as it is used."""
     return F.struct(
-        ticker.alias("ticker"),
-        ts.alias("ts"),
-        *(finite(record[name].try_cast("double")).alias(name) for name in ("close", "volume")),
-        F.coalesce(good, F.lit(False)).alias("good"),
+        string_value(record["ticker"]).alias("ticker"),
+        parse_time(record["datetime"]).alias("ts"),
+        *(record[name].alias(name) for name in _NUMBERS),
+        *(record[name].cast("string").alias(f"{name}_text") for name in _NUMBERS),
     )
 
 
-def _usable(number: Column) -> Column:
-    text = number.cast("string")
-    return text.isNull() | text.rlike(_DECIMAL_TEXT) | is_number(number)
+def _judged(record: Column) -> Column:
+    good = (record["ticker"] != "") & record["ts"].isNotNull()
+    for name in _NUMBERS:
+        text = record[f"{name}_text"]
+        good &= text.isNull() | text.rlike(_DECIMAL_TEXT) | is_number(record[name])
+    return F.struct(
+        record["ticker"].alias("ticker"),
+        record["ts"].alias("ts"),
+        *(finite(record[f"{name}_text"].try_cast("double")).alias(name) for name in _NUMBERS),
+        F.coalesce(good, F.lit(False)).alias("good"),
+    )

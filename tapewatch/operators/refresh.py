@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import from_micros
+from tapewatch.functions.times import micros
 from tapewatch.operators.bars import latest_per_key
 from tapewatch.operators.features import VOLUME_FRAME, WARMUP_ROWS, lenient, trailing, with_features
 from tapewatch.operators.joins import lookup_join
@@ -89,7 +89,8 @@ class FeatureTable:
     def _history(self, since: DataFrame, earliest: int) -> DataFrame:
         """Per delivered ticker, the stored rows from its first delivered time on and the few ``_before`` it."""
         partitioning = self.table.partitioning
-        is_recent = F.col(partitioning.name) >= partitioning.of(F.lit(from_micros(earliest) - self.usual_reach))
+        reach = F.timestamp_micros(F.lit(earliest - micros(self.usual_reach)))
+        is_recent = F.col(partitioning.name) >= partitioning.of(reach)
         stored = self.table.read()
         recent = lookup_join(stored.where(is_recent), since, ["ticker"]).select(
             *self.inputs, (F.col(self._time) < F.col("_since")).alias("_before")

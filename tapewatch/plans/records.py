@@ -9,9 +9,6 @@ from tapewatch.sources.json_records import read_records, write_records
 from tapewatch.sources.tables import read_payloads, replace_table
 from tapewatch.sources.workspace import materialize, new_folder
 
-# A series lies within one file, which is a single row of the input, so it never needs splitting.
-_SERIES_IN_FILE = Series(key=("file_id", "ticker"), order=("ts", "record_no"))
-
 
 def validate_record_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each hand-off file's status and record counts, and quarantine the unusable ones."""
@@ -26,6 +23,7 @@ def record_file_features(spark: SparkSession, data_dir: str, output: str | None
     folder = output or new_folder(spark, "record-features")
     checked = materialize(check_files(read_payloads(spark, data_dir, "record_files")))
     replace_table(rejected_files(checked), f"{folder}/quarantine")
-    features = with_features(accepted_records(checked), lenient, _SERIES_IN_FILE)
+    records = accepted_records(checked)
+    features = with_features(records, lenient, Series.measure(records, ("file_id", "ticker"), ("ts", "record_no")))
     write_records(features, f"{folder}/features")
     return read_records(spark, f"{folder}/features", features.schema)

@@ -67,8 +67,9 @@ class KeyedTable:
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. Only the folder names are collected."""
-        folders = [row[0] for row in rows.select(self._partition()).distinct().collect()]
-        return self._scan(self.path).where(F.col(self.partitioning.name).isin(folders)).select(*self.columns)
+        folders = [row[0] for row in rows.select(self._partition().cast("string")).distinct().collect()]
+        touched = F.col(self.partitioning.name).cast("string").isin(folders)
+        return self._scan(self.path).where(touched).select(*self.columns)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key, null equal to null, is not stored yet. Their keys must differ."""

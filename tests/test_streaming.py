@@ -184,6 +184,15 @@ def test_quote_scores_continue_across_batches(spark, feed, in_two_deliveries, ro
     assert_same_rows(scoring.scored_quote_table(spark, feed.sink).read().select(*expected.columns), expected)
 
 
+def test_absurd_but_readable_times_do_not_stop_the_scoring(spark, feed, detector):
+    for time in ("00:00", "00:01"):
+        for day in ("0001-01-01", "1582-10-10", "9999-12-31"):
+            feed.send([(time, 5)], day)
+        messages = feed.topic.subscribe(spark, feed.run.checkpoint)
+        scoring.start_quote_scoring(messages, detector, feed.sink, feed.run).awaitTermination()
+    assert scoring.scored_quote_table(spark, feed.sink).read().dropna(subset="anomaly_score").count() == 6
+
+
 def test_every_request_is_logged_or_quarantined_once(spark, feed, in_two_deliveries, rough_dir, rough_detector):
     in_two_deliveries(
         "scoring_requests", lambda stream: scoring.start_request_scoring(stream, rough_detector, feed.sink, feed.run)
