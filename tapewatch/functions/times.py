@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -77,13 +78,14 @@ def utc_month(ts: Column | str) -> Column:
 
 def iso_text(ts: Column | str) -> Column:
     """``2025-03-14T13:30:00.000000``, the form in which quotes and reports are stamped."""
-    fraction = F.lpad(F.pmod(F.unix_micros(ts), F.lit(1_000_000)).cast("string"), 6, "0")
-    return F.concat(F.replace(_wall_clock(ts), F.lit(" "), F.lit("T")), F.lit("."), fraction)
+    to_the_second = F.replace(F.substring_index(_wall_clock(ts), ".", 1), F.lit(" "), F.lit("T"))
+    fraction = F.lpad(F.pmod(F.unix_micros(ts), F.lit(micros(SECOND))).cast("string"), 6, "0")
+    return F.concat(to_the_second, F.lit("."), fraction)
 
 
-def offset_text(ts: Column | str) -> Column:
+def offset_text(ts: Column | str, keep_fraction: bool = False) -> Column:
     """``2025-03-14 13:30:00+00:00``, the form in which records name a bar."""
-    return F.concat(_wall_clock(ts), F.lit("+00:00"))
+    return F.concat(_wall_clock(ts if keep_fraction else floor_time(ts, SECOND)), F.lit("+00:00"))
 
 
 def parse_time(text: Column) -> Column:
@@ -102,6 +104,6 @@ def _micros_as_utc(wall_clock: Column) -> Column:
 
 
 def _wall_clock(ts: Column | str) -> Column:
-    """Date and time in UTC to the second. ``date_format`` would show them in the session's zone."""
+    """Date and time in UTC, with a fraction only if there is one. ``date_format`` would use the session's zone."""
     elapsed = F.unix_micros(ts) * F.expr(_MICROSECOND)
-    return F.substring_index((F.expr(_ZONELESS_EPOCH) + elapsed).cast("string"), ".", 1)
+    return (F.expr(_ZONELESS_EPOCH) + elapsed).cast("string")

@@ -17,7 +17,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """An inner, left, semi or anti join to a ``lookup`` of flat columns with few rows per key.
 
     The lookup is measured first, so it should be cheap to read twice. It is broadcast if it is small enough.
-    If not, both sides are shuffled, with the hot keys of ``rows`` salted.
+    If not, both sides are shuffled, with the hot keys of ``rows`` salted by a hash of the row. Exact copies
+    share their salt and are left to Spark's adaptive skew handling.
     """
     if measured_bytes(lookup) <= settings.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)

@@ -3,10 +3,15 @@
 The built-in ``percentile`` holds all of a group's values in one task, so it is used for small groups only.
 For a large group, histograms narrow down the range that holds the wanted rank until a single value is left.
 Each pass shuffles counts only, and two passes are typical.
+
+During that search, ``inside`` values lie from ``low`` to ``high``, the wanted rank is at the zero-based, fractional
+``position`` among them, and ``next_above`` is the value that follows them.
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,31 +28,36 @@ SKETCH_ACCURACY = 10_000
 
 
 def quantile(rows: DataFrame, value: str, q: float) -> float | None:
-    """The quantile of a column's non-null values. ``rows`` are read several times."""
+    """The quantile of a column's non-null values. ``rows`` are read several times; only bins are collected."""
     values = _values(rows, (), value)
-    search = _whole_range(values, (), q).first()
-    if not search.inside:
-        return None
-    while search.low < search.high:
-        bounds = {name: F.lit(bound) for name, bound in search.asDict().items()}
-        search = _narrow(values.withColumns(bounds), ()).first()
-    share = search.position - (search.below + search.inside - 1)
-    return search.low + share * (search.next_above - search.low) if share > 0 else search.low
+    inside, low, high = values.agg(*_extent()).first()
+    position, next_above = (inside - 1) * q, high
+    while inside and low < high:
+        ranged = values.withColumns({"low": F.lit(low), "high": F.lit(high)})
+        bins = sorted(_histogram(ranged, ()).collect())
+        ends = list(accumulate(each.inside for each in bins))
+        found = bisect_right(ends, position)
+        _, inside, low, high = bins[found]
+        position -= ends[found] - inside
+        next_above = bins[found + 1].low if found + 1 < len(bins) else next_above
+    share = position - (inside - 1)
+    return low + share * (next_above - low) if inside and share > 0 else low
 
 
 def group_quantiles(rows: DataFrame, by: Sequence[str], value: str, q: float, alias: str) -> DataFrame:
     """The quantile of each group that has a non-null value. ``rows`` are read several times."""
     values = _values(rows, by, value)
     in_memory = F.percentile(_VALUE, q).alias(alias)
-    large = _whole_range(values, by, q).where(F.col("inside") > settings.max_group_rows(rows.sparkSession))
+    inside, low = F.col("inside"), F.col("low")
+    large = values.groupBy(*by).agg(*_extent()).where(inside > settings.max_group_rows(rows.sparkSession))
     if large.isEmpty():
         return values.groupBy(*by).agg(in_memory)
 
-    search = materialize(large)
+    search = materialize(large.withColumns({"position": (inside - 1) * q, "next_above": F.col("high")}))
     small = lookup_join(values, search.select(*by), by, "left_anti").groupBy(*by).agg(in_memory)
     while not search.where("low < high").isEmpty():
         search = materialize(_narrow(lookup_join(values, search, by), by))
-    low, share = F.col("low"), F.expr("position - (below + inside - 1)")
+    share = F.col("position") - (inside - 1)
     interpolated = F.when(share > 0, low + share * (F.col("next_above") - low)).otherwise(low)
     return small.unionByName(search.select(*by, interpolated.alias(alias)))
 
@@ -75,40 +85,28 @@ def _values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return rows.select(*by, F.col(value).alias(_VALUE)).dropna(subset=_VALUE)
 
 
-def _whole_range(values: DataFrame, by: Sequence[str], q: float) -> DataFrame:
-    """The start of the search for the zero-based rank ``position``.
+def _extent() -> list[Column]:
+    return [F.count("*").alias("inside"), F.min(_VALUE).alias("low"), F.max(_VALUE).alias("high")]
 
-    ``inside`` values lie from ``low`` to ``high``, ``below`` lie under them, and ``next_above`` follows them.
-    """
-    return values.groupBy(*by).agg(
-        ((F.count("*") - 1) * q).alias("position"),
-        F.lit(0).cast("long").alias("below"),
-        F.count("*").alias("inside"),
-        F.min(_VALUE).alias("low"),
-        F.max(_VALUE).alias("high"),
-        F.max(_VALUE).alias("next_above"),
-    )
 
-
-def _narrow(searched: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bin the values in each group's range and keep the bin with the wanted rank as its new range."""
+def _histogram(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The extents of equal-width bins over the values from ``low`` to ``high``."""
     value = F.col(_VALUE)
-    few = F.col("inside") <= settings.max_group_rows(searched.sparkSession)
     way_up = F.try_divide(_halved(value) - _halved("low"), _halved("high") - _halved("low"))
-    bin_of_value = F.coalesce(F.when(~few, F.floor(way_up * _BINS).cast("double")), value)
-    bins = (
-        searched.where(value.between(F.col("low"), F.col("high")))
-        .groupBy(*by, "position", "below", "next_above", bin_of_value.alias("bin"))
-        .agg(F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high"))
-    )
-    upwards = Window.partitionBy(*by).orderBy("bin")
-    located = bins.withColumns(
+    bin_of_value = F.coalesce(F.floor(way_up * _BINS).cast("double"), value).alias("bin")
+    return ranged.where(value.between(F.col("low"), F.col("high"))).groupBy(*by, bin_of_value).agg(*_extent())
+
+
+def _narrow(searched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep, as each group's new range, the bin that holds its position."""
+    upwards, inside, position = Window.partitionBy(*by).orderBy("bin"), F.col("inside"), F.col("position")
+    located = _histogram(searched, (*by, "position", "next_above")).withColumns(
         {
-            "below": F.col("below") + F.sum("inside").over(upwards) - F.col("inside"),
+            "position": position - (F.sum(inside).over(upwards) - inside),
             "next_above": F.coalesce(F.lead("low").over(upwards), "next_above"),
         }
     )
-    return located.where("floor(position) BETWEEN below AND below + inside - 1").drop("bin")
+    return located.where((position >= 0) & (position < inside)).drop("bin")
 
 
 def _halved(value: Column | str) -> Column:

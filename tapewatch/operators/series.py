@@ -138,6 +138,7 @@ class Series:
         return rows.withColumn("_last", following != F.struct(*self.order)).where("_last").drop("_last")
 
     def _with_cuts(self, rows: DataFrame, limit: int) -> Self:
+        """Cut each long series at every 32nd row of a sample, which has at most 32 * ``MAX_SEGMENTS`` rows or so."""
         segment_rows = max(limit // _SEGMENTS_PER_PARTITION, self.rows // MAX_SEGMENTS)
         stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
         samples_near_end = min(max(2, _ROWS_NEAR_END // stride), _SAMPLES_PER_SEGMENT - 1)
@@ -176,7 +177,8 @@ class Series:
         near_end = F.get("_cuts", segment)["near"] <= position
         found = F.struct(segment, F.array_size("_cuts").alias("_last_segment"), near_end.alias("_near_end"))
         # Generating the columns keeps filters from being pushed into the search, where they would triple per step.
-        return placed.select(*rows.columns, F.inline(F.array(found)))
+        # The generator is an outer one because Spark infers no filter of its own from those.
+        return placed.select(*rows.columns, F.inline_outer(F.array(found)))
 
     def _segment_ends(
         self, rows: DataFrame, lookback: int, anchors: Sequence[Column], version: str | None

@@ -65,10 +65,16 @@ class HourlyRun:
         self.detect(detector)
         return self.report()
 
-    def fetch(self, versions: DataFrame, tickers: Tickers = None, as_of: datetime | None = None) -> StageOutput:
-        """Export the current bars of the five days up to ``as_of`` to ``raw``."""
+    def fetch(
+        self, versions: DataFrame, tickers: Tickers = None, as_of: datetime | None = None, keep_fraction: bool = True
+    ) -> StageOutput:
+        """Export the current bars of the five days up to ``as_of`` to ``raw``.
+
+        Should a bar start within a second, its time keeps the fraction so that the next stage can order it.
+        """
         bars = current_bars(for_tickers(lookback(versions, RUN_PERIOD, as_of), tickers))
-        return self._write("raw", bars.select(offset_text("ts").alias("datetime"), "close", "volume", "ticker"))
+        time = offset_text("ts", keep_fraction).alias("datetime")
+        return self._write("raw", bars.select(time, "close", "volume", "ticker"))
 
     def compute_features(self) -> StageOutput:
         """Write the raw records with their lenient features to ``features``."""
@@ -172,9 +178,9 @@ def replay_runs(versions: DataFrame, detector: Detector) -> DataFrame:
 
 
 def hourly_fetch_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The first stage alone: the last five days of hourly bars, exported as raw JSON records."""
+    """The first stage alone: the last five days of hourly bars, exported as raw JSON records, to the second."""
     job = HourlyRun(spark, output or new_folder(spark, "hourly"))
-    job.fetch(read_table(spark, data_dir, "hourly_bars"))
+    job.fetch(read_table(spark, data_dir, "hourly_bars"), keep_fraction=False)
     return job.raw_records()
 
 

@@ -50,11 +50,12 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in each symbol's daily history, which row-based features would span without notice.
 
-    A trading day is a date on which any symbol has a bar. Both windows see one row per date at most, so the
-    calendar bounds them, not the data.
+    A trading day is a date on which any symbol has a bar. Their list and each symbol's window hold a date
+    only once, so the calendar bounds them, not the data.
     """
     days = read_table(spark, data_dir, "daily_bars").select("ticker", utc_date("ts").alias("date"))
-    calendar = days.select("date").distinct().withColumn("day_no", F.row_number().over(Window.orderBy("date")))
+    dates = days.agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    calendar = dates.select(F.posexplode("dates").alias("day_no", "date"))
     by_date = Window.partitionBy("ticker").orderBy("date")
     steps = lookup_join(days.distinct(), calendar, ["date"]).select(
         "ticker",

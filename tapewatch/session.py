@@ -15,7 +15,10 @@ DEFAULTS = {
 
 
 def build_session(app_name: str = "tapewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and ``spark-submit --conf`` take precedence over ``DEFAULTS``."""
+    """Start or join a session. ``settings`` and ``spark-submit`` options take precedence over ``DEFAULTS``.
+
+    The web UI is off unless ``settings`` turn it on.
+    """
     conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
     context = SparkContext.getOrCreate(conf.setAll(list((settings or {}).items())))
     submitted = context.getConf()

@@ -36,7 +36,7 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning("month", "DATE", time_column, utc_month)
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
+def by_hash(column: str, buckets: int = 8) -> Partitioning:
     return Partitioning("bucket", "INT", column, lambda value: F.pmod(F.hash(value), F.lit(buckets)))
 
 

@@ -20,8 +20,6 @@ from tapewatch.streaming.runner import Run
 
 PUBLISHING_INTERVAL = "60 seconds"
 
-_TICKER_BUCKETS = 8
-
 
 def trade_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/trades", TRADE, ("trade_id",), by_hour("ts"))
@@ -35,9 +33,7 @@ def minute_bar_table(spark: SparkSession, folder: str) -> KeyedTable:
 def last_published_table(spark: SparkSession, run: Run) -> KeyedTable:
     """The last quote that a publisher sent for each ticker, kept with its checkpoint."""
     schema = f"ticker STRING, bar_ts TIMESTAMP, timestamp STRING, {MEASURE_FIELDS}"
-    return KeyedTable(
-        spark, f"{run.checkpoint}/last_published", schema, ("ticker",), by_hash("ticker", _TICKER_BUCKETS)
-    )
+    return KeyedTable(spark, f"{run.checkpoint}/last_published", schema, ("ticker",), by_hash("ticker"))
 
 
 def start_trade_bars(reports: DataFrame, sink: str, run: Run) -> StreamingQuery:

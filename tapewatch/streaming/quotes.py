@@ -21,8 +21,6 @@ from tapewatch.streaming.runner import CONSOLE, Run
 
 LOG_LINE = "message_id BIGINT, line STRING"
 
-_TICKER_BUCKETS = 8
-
 
 def archive_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Distinct quotes by date. A quote is identified by all of its values."""
@@ -37,7 +35,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def latest_quote_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"ticker STRING, message_id BIGINT, event_time TIMESTAMP, {MEASURE_FIELDS}, quotes BIGINT"
-    return KeyedTable(spark, path, schema, ("ticker",), by_hash("ticker", _TICKER_BUCKETS))
+    return KeyedTable(spark, path, schema, ("ticker",), by_hash("ticker"))
 
 
 def start_quote_log(

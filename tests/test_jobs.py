@@ -26,7 +26,7 @@ from tapewatch.plans import (
 )
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topic import FolderTopic
-from tests.support import as_pandas, assert_same_rows, at, frame, run_sql
+from tests.support import as_pandas, assert_same_rows, at, bar, frame, run_sql
 
 
 def documents(folder: Path) -> list[dict]:
@@ -61,7 +61,15 @@ def test_a_stage_can_be_retried_alone_and_a_long_report_is_split(
     )
 
 
-def test_a_run_without_daysreports_zero_counts_and_no_rate(spark, empty_dir):
+def test_bars_within_one_second_keep_their_order_through_the_stages(spark, detector, tmp_path):
+    starts = [at("2025-03-14T13:30") + step * 250 * datetime.resolution for step in (3, 0, 2, 1)]
+    versions = frame(spark, [bar("A", ts, 1.0 + n, n) for n, ts in enumerate(starts)], schemas.BAR)
+    job = hourly.HourlyRun(spark, str(tmp_path))
+    job.run(versions, detector)
+    assert_same_rows(job.scored_records(), detector.detect(hourly.recent_features(versions)), exact=True)
+
+
+def test_a_run_without_bars_reports_zero_counts_and_no_rate(spark, empty_dir):
     (row,) = hourly.hourly_detection_run(spark, empty_dir).collect()
     assert tuple(row)[1:] == (0, 0, None, None, None, None, None)
 

@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -184,6 +186,20 @@ def test_quote_scores_continue_across_batches(spark, feed, in_two_deliveries, ro
     assert_same_rows(scoring.scored_quote_table(spark, feed.sink).read().select(*expected.columns), expected)
 
 
+def test_a_live_job_takes_file_after_file_and_leaves_no_scratch_tables(spark, feed, detector):
+    for close in (10, 20, 60):
+        feed.send([(f"10:{close // 10:02}", close)])
+    scratch = partial(Path(spark.conf.get("spark.checkpoint.dir")).glob, "tapewatch/scratch-*")
+    before, run = set(scratch()), replace(feed.run, every="0 seconds")
+    messages = replace(feed.topic, files_per_batch=1).subscribe(spark, run.checkpoint)
+    query = scoring.start_quote_scoring(messages, detector, feed.sink, run)
+    query.processAllAvailable()
+    query.stop()
+    scored = records(scoring.scored_quote_table(spark, feed.sink).read(), "event_time")
+    assert [row["rolling_avg_close"] for row in scored] == [10.0, 15.0, 30.0]
+    assert query.lastProgress.batchId >= 2 and set(scratch()) == before
+
+
 def test_absurd_but_readable_times_do_not_stop_the_scoring(spark, feed, detector):
     for time in ("00:00", "00:01"):
         for day in ("0001-01-01", "1582-10-10", "9999-12-31"):
