@@ -23,11 +23,11 @@ FROM (
     FROM ({SCORED_SIX_MONTHS}) GROUP BY ticker)"""
 
 CHART_SERIES = f"""
+WITH bars AS MATERIALIZED ({TICKER_ANALYSIS})
 SELECT * FROM (
-    SELECT ticker, ts, date,
-        unnest([if(is_anomaly, 'Anomaly', 'Normal'), '5-day Rolling Avg', 'Anomaly Score']) AS series,
-        unnest([close, rolling_avg_close, anomaly_score]) AS value
-    FROM ({TICKER_ANALYSIS}))
+    SELECT ticker, ts, date, if(is_anomaly, 'Anomaly', 'Normal') AS series, close AS value FROM bars
+    UNION ALL SELECT ticker, ts, date, '5-day Rolling Avg', rolling_avg_close FROM bars
+    UNION ALL SELECT ticker, ts, date, 'Anomaly Score', anomaly_score FROM bars)
 WHERE value IS NOT NULL"""
 
 SCORE_THRESHOLD_LINE = f"""

@@ -139,9 +139,8 @@ def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark):
 
 
 def test_the_deepest_search_for_a_segment_is_still_planned_and_run(spark):
-    starts = F.transform(
-        F.sequence(F.lit(1), F.lit(MAX_SEGMENTS)), lambda n: F.struct((n * 100).cast("long").alias("ts"))
-    )
+    times = F.sequence(F.lit(900 - 100 * MAX_SEGMENTS), F.lit(800), F.lit(100))
+    starts = F.transform(times, lambda ts: F.struct(ts.cast("long").alias("ts")))
     cuts = F.transform(starts, lambda start: F.struct(start.alias("start"), start.alias("near")))
     table = materialize(spark.range(1).select(F.lit("LONG").alias("ticker"), cuts.alias("_cuts")))
     series = Series(cuts=Cuts(table, ("ticker",), MAX_SEGMENTS, MAX_SEGMENTS))
