@@ -91,7 +91,7 @@ def offset_text(ts: Column | str, keep_fraction: bool = False) -> Column:
 def parse_time(text: Column) -> Column:
     """Read an ISO date and time with optional fraction and offset, UTC by default; anything else is null."""
     sign = F.substring(text, -6, 1)
-    offset_minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
+    offset_minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(sign == "-", -offset_minutes).otherwise(offset_minutes) * micros(MINUTE)
     with_offset = _micros_as_utc(F.left(text, F.length(text) - 6)) - offset
     count = F.when(sign.isin("+", "-"), with_offset).otherwise(_micros_as_utc(text))

@@ -89,9 +89,11 @@ def bar_features(versions: DataFrame, rule: Rule = lenient, series: Series | Non
 
 
 def trade_bar_features(reports: DataFrame, step: timedelta, rule: Rule = lenient) -> DataFrame:
-    """The features of the ``step``-long bars that trade reports add up to."""
-    bars = resample(usable_trades(reports), step).select("ticker", "ts", "close", "volume")
-    return with_features(materialize(bars), rule)
+    """The features of the ``step``-long bars that trade reports add up to, in one shuffle if no ticker is hot."""
+    series = Series.count(reports)
+    bars = resample(usable_trades(series.by_key(reports)), step).select("ticker", "ts", "close", "volume")
+    # A ticker with very many trades seldom has very many bars, so those are measured afresh.
+    return with_features(materialize(bars), rule) if series.has_hot_key else with_features(bars, rule, series)
 
 
 def is_spike(zscore: Column) -> Column:

@@ -50,9 +50,18 @@ class Series:
     rows: int = 0
     keys: int = 0
     longest: int = 0
+    has_hot_key: bool = False
     many_versions: bool = False
     cuts: Cuts | None = None
 
+    @classmethod
+    def count(cls, rows: DataFrame, key: Sequence[str] = ("ticker",), order: Sequence[str] = ("ts",)) -> Self:
+        """Only count the rows per key. To window a series that ``has_hot_key``, ``measure`` it instead."""
+        counts = rows.groupBy(*key).count().agg(F.sum("count"), F.count("*"), F.max("count")).first()
+        total, keys, longest = (count or 0 for count in counts)
+        is_hot = longest > settings.hot_key_rows(rows.sparkSession, total)
+        return cls(tuple(key), tuple(order), total, keys, longest, is_hot)
+
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str] = ("ticker",), order: Sequence[str] = ("ts",)) -> Self:
         """Count the rows per key and, if a key is hot, choose the cuts from a sample.
@@ -60,10 +69,8 @@ class Series:
         Cuts affect balance only, never results. So measure whatever is cheapest to scan and at least as
         large as the rows to be windowed, usually the raw table with its copies and old versions.
         """
-        counts = rows.groupBy(*key).count().agg(F.sum("count"), F.count("*"), F.max("count")).first()
-        series = cls(tuple(key), tuple(order), *(count or 0 for count in counts))
-        limit = settings.hot_key_rows(rows.sparkSession, series.rows)
-        return series if series.longest <= limit else series._with_cuts(rows, limit)
+        series = cls.count(rows, key, order)
+        return series._with_cuts(rows) if series.has_hot_key else series
 
     @property
     def is_split(self) -> bool:
@@ -77,15 +84,20 @@ class Series:
         """Materialize costly ``rows`` if windowing them is going to read them twice."""
         return materialize(rows) if self.is_split else rows
 
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        """Partition by key unless one is hot, so that all later grouping and windowing per key needs no shuffle."""
+        if self.has_hot_key:
+            return rows
+        spark = rows.sparkSession
+        # A window is much work per byte, so the partitions are not left to adaptive coalescing.
+        wanted = max(spark.sparkContext.defaultParallelism, self.rows // settings.max_group_rows(spark))
+        return rows.repartition(min(wanted, settings.shuffle_partitions(spark), self.keys or 1), *self.key)
+
     def current(self, rows: DataFrame, version: str) -> DataFrame:
         """Of the rows that share key and order, the one with the greatest ``version``, ready for windowing."""
         if self.is_split or self.many_versions:
             return self.reusable(latest_per_key(rows, (*self.key, *self.order), version))
-        spark = rows.sparkSession
-        # A window is much work per byte, so the partitions are not left to adaptive coalescing.
-        wanted = max(spark.sparkContext.defaultParallelism, self.rows // settings.max_group_rows(spark))
-        by_key = rows.repartition(min(wanted, settings.shuffle_partitions(spark), self.keys or 1), *self.key)
-        return self._last_versions(by_key, self.key, version)
+        return self._last_versions(self.by_key(rows), self.key, version)
 
     def with_columns(
         self,
@@ -137,8 +149,9 @@ class Series:
         following = F.struct(*(F.lead(name).over(window).alias(name) for name in self.order))
         return rows.withColumn("_last", following != F.struct(*self.order)).where("_last").drop("_last")
 
-    def _with_cuts(self, rows: DataFrame, limit: int) -> Self:
+    def _with_cuts(self, rows: DataFrame) -> Self:
         """Cut each long series at every 32nd row of a sample, which has at most 32 * ``MAX_SEGMENTS`` rows or so."""
+        limit = settings.hot_key_rows(rows.sparkSession, self.rows)
         segment_rows = max(limit // _SEGMENTS_PER_PARTITION, self.rows // MAX_SEGMENTS)
         stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
         samples_near_end = min(max(2, _ROWS_NEAR_END // stride), _SAMPLES_PER_SEGMENT - 1)

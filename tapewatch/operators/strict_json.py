@@ -3,6 +3,9 @@
 On its own the built-in ignores whatever follows the first value, takes single quotes and turns any token
 into a string. Here a text must be exactly one JSON value. The only extensions are the bare ``NaN``,
 ``Infinity`` and ``-Infinity`` that Python senders write.
+
+The parser's own limits apply: a text with over 1,000 levels of nesting, 1,000 digits in a number or 50,000
+characters in a key is unreadable. What a repeated key means is left open.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -17,11 +17,12 @@ from tapewatch.operators.bars import (
     union_intervals,
 )
 from tapewatch.operators.quotes import valid_quotes
+from tapewatch.operators.series import Series
 from tapewatch.operators.trades import resample, usable_trades
 from tapewatch.schemas import BAR_TABLES, MEASURES
 from tapewatch.sources.keyed_table import KeyedTable, by_month
 from tapewatch.sources.tables import read_bar_tables, read_payloads, read_table, replace_table
-from tapewatch.sources.workspace import new_folder
+from tapewatch.sources.workspace import materialize, new_folder
 
 LAST_DELIVERY = 5 * DAY
 
@@ -68,7 +69,8 @@ def last_delivery_cut(versions: DataFrame) -> datetime:
 def resample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hourly and daily bars from raw trades. Each longer bar is built from the next shorter ones."""
     trades = F.sum("trades").alias("trades")
-    minutes = resample(usable_trades(read_table(spark, data_dir, "trade_ticks")), MINUTE)
+    reports = read_table(spark, data_dir, "trade_ticks")
+    minutes = materialize(resample(usable_trades(Series.count(reports).by_key(reports)), MINUTE))
     hours = roll_up(minutes, HOUR, trades)
     return union_intervals({"1m": minutes, "1h": hours, "1d": roll_up(hours, DAY, trades)})
 

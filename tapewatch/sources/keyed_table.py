@@ -77,7 +77,7 @@ class KeyedTable:
             self._append(rows)
             return
         with scratch_scope():
-            rows = materialize(rows)
+            rows = materialize(rows, self.spark)
             source = self.partitioning.source
             near = F.col(source).between(rows.agg(F.min(source)).scalar(), rows.agg(F.max(source)).scalar())
             self._append(self._without_keys(rows, self.partitions_of(rows).where(near)))
@@ -93,7 +93,7 @@ class KeyedTable:
             return
         self.finish_pending()
         with scratch_scope():
-            rows = materialize(rows.select(*self.columns))
+            rows = materialize(rows.select(*self.columns), self.spark)
             if rows.isEmpty():
                 return
             stored = self.partitions_of(rows)
@@ -133,7 +133,11 @@ class KeyedTable:
         return rows.join(others, [rows[name].eqNullSafe(others[name]) for name in self.key], "left_anti")
 
     def _append(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.path, "append")
+        with scratch_scope():
+            # A stateful stream hands over its batches in a session that cannot rebalance.
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
+                rows = materialize(rows, self.spark)
+            self._writer(rows).parquet(self.path, "append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small partitions into one file each and splits large ones over many tasks."""

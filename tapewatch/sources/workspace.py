@@ -50,9 +50,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tapewatch/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back. The files last until the scope or the application ends."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, in their own session or in ``spark``.
+
+    The files last until the enclosing ``scratch_scope`` or the application ends.
+    """
+    spark = spark or rows.sparkSession
     scratch = _Scratch(spark)
     rows.write.parquet(scratch.location)
     scratch.remove_at_exit()

@@ -27,6 +27,7 @@ WITH_SPREAD_PLANS = [
     "missing_trading_days",
     "quote_change_since_close",
     "stale_quote_runs",
+    "tick_anomaly_summary",
     "tick_features",
     "volume_spike_reversals",
     "watchlist_bar_history",

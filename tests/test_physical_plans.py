@@ -35,6 +35,10 @@ def test_versions_features_and_scores_share_one_narrow_scan_and_one_shuffle(plan
     assert "struct<ticker:string,ts:timestamp,close:double,volume:bigint,fetched_at:timestamp>" in text
 
 
+def test_trades_become_bars_with_features_in_one_shuffle(plan_of):
+    assert plan_of("unusual_volume_hours")[0].count("Exchange") == 1
+
+
 def test_the_lookback_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(ts,", plan_of("ticker_analysis")[1])
 

@@ -109,6 +109,11 @@ def test_the_window_table_holds_the_last_update_and_drops_late_quotes(spark, fee
     assert stats(windows.window_table(spark, feed.sink).read()) == [("10:00", 102.0, 2.0), ("10:05", 111.0, 1.414214)]
 
 
+def test_a_backlog_is_stored_as_one_file_per_hour_not_one_per_state_partition(spark, small_dir, tmp_path):
+    windows.stream_window_stats(spark, small_dir, str(tmp_path))
+    assert {len(list(hour.glob("*.parquet"))) for hour in tmp_path.glob("windows/hour=*")} == {1}
+
+
 def test_nothing_in_the_first_backlog_is_late(spark, feed):
     feed.send([("10:00", 1)])
     feed.send([("19:00", 2)], day="1969-12-31")
