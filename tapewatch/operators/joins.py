@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tapewatch import settings
 from tapewatch.sources.workspace import materialize
@@ -13,34 +14,45 @@ _FIELD_BYTES = 8
 _SALTS_PER_PARTITION = 4
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join to a ``lookup`` of flat columns with few rows per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join to a ``lookup`` with few rows per key.
 
     The lookup is measured first, so it should be cheap to read twice. It is broadcast if it is small enough.
-    If not, both sides are shuffled, with the hot keys of ``rows`` salted by a hash of the row. Exact copies
-    share their salt and are left to Spark's adaptive skew handling.
+    If not, both sides are shuffled, with the hot keys of ``rows`` salted by a hash of ``salt_by``, or else of the
+    row. Exact copies share their salt and are left to Spark's adaptive skew handling.
     """
     if measured_bytes(lookup) <= settings.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return _salted_join(rows, lookup, list(on), how, salt_by or rows.columns)
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The memory that flat rows take up once they are broadcast."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
-    for name, data_type in rows.dtypes:
-        if data_type in ("string", "binary"):
-            size += F.zeroifnull(F.octet_length(name))
+    """The memory that rows take up once they are broadcast."""
+    size = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_ROW_OVERHEAD_BYTES))
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    match data_type:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case ArrayType(elementType=element):
+            return slot + F.zeroifnull(F.aggregate(value, slot, lambda total, item: total + _bytes(item, element)))
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in data_type), slot)
+    return slot
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, salt_by: Sequence[str]) -> DataFrame:
     counts = materialize(rows.groupBy(*on).count())
     limit = settings.hot_key_rows(rows.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
     salts = F.ceil(F.col("count") * _SALTS_PER_PARTITION / limit).alias("_salts")
     hot_keys = F.broadcast(counts.where(F.col("count") > limit).select(*on, salts))
 
     spread = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread))
+    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), spread))
     copies = lookup.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")

@@ -1,4 +1,7 @@
-"""Size limits at which an operator leaves its direct plan for one that spreads the work."""
+"""Session settings, chiefly the sizes at which an operator leaves its direct plan for one that spreads the work."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +31,22 @@ def hot_key_rows(spark: SparkSession, total_rows: int) -> int:
     There are therefore never more hot keys than shuffle partitions (or eight), whatever the data holds.
     """
     return max(max_group_rows(spark), total_rows // max(shuffle_partitions(spark), _FEWEST_SHARES))
+
+
+def set_defaults(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session's owner has not chosen, and return their keys."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    return unset
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the work that is started inside the block."""
+    unset = set_defaults(spark, values)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -12,8 +12,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewatch import settings
 from tapewatch.sources.files import SharedPath
 
+# Once a result is stored, the shuffles that led to it are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class _Scratch(SharedPath):
     """A newly named folder for one intermediate result: the only kind of path this library removes."""
@@ -22,8 +26,10 @@ class _Scratch(SharedPath):
         self.location = new_folder(spark, "scratch")
         super().__init__(spark, self.location)
 
-    def remove_at_exit(self) -> None:
+    def remove_when_done(self) -> None:
         self._fs.deleteOnExit(self._path)
+        if (made := _scope.get()) is not None:
+            made.append(self)
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
@@ -57,13 +63,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     scratch = _Scratch(spark)
-    rows.write.parquet(scratch.location)
-    scratch.remove_at_exit()
-    if (made := _scope.get()) is not None:
-        made.append(scratch)
+    with settings.defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(scratch.location)
+    scratch.remove_when_done()
     return spark.read.schema(rows.schema).parquet(scratch.location)
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize`` into buckets of ``key``, so that joining or grouping on it does not shuffle these rows.
+
+    Spark keeps track of buckets for catalog tables only. The entry is dropped again once the scan is planned.
+    """
+    spark, table = rows.sparkSession, f"tapewatch_{uuid.uuid4().hex}"
+    scratch = _Scratch(spark)
+    buckets = min(settings.shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=scratch.location, compression="zstd")
+    scratch.remove_when_done()
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so a long-lived job leaves no trail."""
