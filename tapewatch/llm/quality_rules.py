@@ -2,12 +2,13 @@
 
 A document that passes the base rules on length and repetition is described by two histograms: the classes of its
 characters, and how often it uses its language's most common words. Prose has nearly the same histograms whatever it
-is about, while menus, symbol soup and shouting do not. Each is compared with its language's reference, the average
-over the corpus, by the Jensen-Shannon distance.
+is about, while menus, symbol soup and shouting do not. Each is compared with its language's reference by the
+Jensen-Shannon distance. The reference is the median over the corpus, which the junk in the corpus does not move.
 """
 
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -26,11 +27,16 @@ SYMBOLS = r"[#*$%&|<>]"
 CHARACTER_CLASSES = (r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\p{L}", r"\p{N}", r"""[.,;:'"()\-]""", SYMBOLS)
 # The ranks at which the bins of the common words end. All other words make one more bin.
 COMMON_WORD_BINS = (2, 4, 8, 16, 32)
+# Function words are short in every language; a long word that is widespread comes from boilerplate.
+COMMON_WORD_CHARS = 5
 REPEAT_WINDOW = 8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _BINS = {"characters": len(CHARACTER_CLASSES) + 2, "words": len(COMMON_WORD_BINS) + 1}
+_SHARE_STEPS = 2000
+_MAJOR_LANGUAGES = 8
+_VOCABULARIES = "ARRAY<STRUCT<lang: STRING, common: ARRAY<STRING>>>"
 
 
 @dataclass(frozen=True)
@@ -39,20 +45,24 @@ class DivergenceRules:
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in 8-word windows that
     occur twice. Distances run from 0 to 1. They count only for texts of ``min_compared_chars`` characters or
-    ``min_compared_words`` words, and their limits are widened by the sampling noise of a text of that length.
-
-    Each distinct text that passes the base rules counts once towards the references, so repeated rows do not sway
-    them; they all get the same verdict. Null and empty texts fail the base rules. A document whose ``lang`` is null,
-    empty, or has fewer than ``min_reference_texts`` is compared with the characters of the whole corpus only.
+    ``min_compared_words`` words, and their limits are widened by the sampling noise of a text of that length. Either
+    distance alone may go up to its limit; together, their squared shares of the limits may add up to 1.
+
+    A document is held against the language whose common words it uses most: its own ``lang``, or one of the eight
+    largest. So a wrong or null ``lang`` does no harm. References are kept for up to ``max_languages`` languages of at
+    least ``min_reference_texts``. The words of a rarer language are not compared, and without any reference the base
+    rules decide alone. Each distinct text counts once towards a reference, and repeated rows get the same verdict.
+    Null and empty texts fail the base rules.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.3
-    max_word_distance: float = 0.35
+    max_char_distance: float = 0.35
+    max_word_distance: float = 0.33
     min_compared_chars: int = 100
-    min_compared_words: int = 40
+    min_compared_words: int = 25
     min_reference_texts: int = 10
+    max_languages: int = 1000
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """A report of ``doc_id``, ``MEASURES``, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance``.
@@ -64,92 +74,107 @@ class DivergenceRules:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are kept, unchanged."""
-        rejected = materialize(self._judged(docs).where("NOT kept").select("language", "digest").distinct())
-        nested = nest(docs, language=or_empty("lang"), digest=digest("text"))
-        return unnest(join_nested(nested, rejected, ["language", "digest"], "left_anti"))
+        rejected = materialize(self._judged(docs).where("NOT kept").select("lang", "digest").distinct())
+        nested = nest(docs, lang=or_empty("lang"), digest=digest("text"))
+        return unnest(join_nested(nested, rejected, ["lang", "digest"], "left_anti"))
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        docs = docs.select("doc_id", or_empty("lang").alias("language"), or_empty("text").alias("text"))
-        docs = lookup_join(docs, materialize(_common_words(docs)), ["language"], "left", salt_by=["doc_id"])
-        words = F.col("n_words")
+        docs = docs.select("doc_id", or_empty("lang").alias("lang"), or_empty("text").alias("text"))
+        words, characters = F.col("n_words"), _total(F.col("characters"))
         base_failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
-        profiles = materialize(_profiles(docs)).withColumn("base_failed", base_failed)
+        known = _vocabularies(docs).where(F.col("documents") >= self.min_reference_texts)
+        known = known.orderBy(F.desc("documents"), "lang").limit(self.max_languages).drop("documents").collect()
+        profiles = materialize(_profiles(docs, dict(known))).withColumn("base_failed", base_failed)
 
         references = materialize(self._references(profiles.where(~base_failed)))
-        pooled = references.where("language IS NULL").first()
-        characters = F.coalesce("usual_characters", F.lit(pooled and pooled.usual_characters))
-        long_enough = _total(F.col("characters")) >= self.min_compared_chars, words >= self.min_compared_words
-        compared = lookup_join(profiles, references.where("language != ''"), ["language"], "left").withColumns(
-            {
-                "char_distance": F.when(long_enough[0], jensen_shannon(F.col("characters"), characters)),
-                "word_distance": F.when(long_enough[1], jensen_shannon(F.col("words"), F.col("usual_words"))),
-            }
-        )
-        odd_characters = _beyond(F.col("char_distance"), self.max_char_distance, "characters")
-        odd_words = _beyond(F.col("word_distance"), self.max_word_distance, "words")
-        return compared.withColumn("kept", ~(base_failed | odd_characters | odd_words))
+        char_distance = F.when(characters >= self.min_compared_chars, jensen_shannon("characters", "usual_characters"))
+        comparable = (words >= self.min_compared_words) & F.col("lang").isin("", *dict(known))
+        word_distance = F.when(comparable, jensen_shannon("words", "usual_words"))
+        compared = lookup_join(profiles, references, ["language"], "left")
+        compared = compared.withColumns({"char_distance": char_distance, "word_distance": word_distance})
+        oddness = _share_of_limit(F.col("char_distance"), self.max_char_distance, "characters")
+        oddness += _share_of_limit(F.col("word_distance"), self.max_word_distance, "words")
+        return compared.withColumn("kept", ~base_failed & (oddness <= 1))
 
     def _references(self, profiles: DataFrame) -> DataFrame:
-        """The mean histograms of each language, and under a null language those of the whole corpus."""
-        shares = (_shares(F.col(name)).alias(name) for name in _BINS)
-        means = (
-            F.array(*(F.avg(F.col(name)[place]) for place in range(bins))).alias(f"usual_{name}")
+        """Each language's median share of every bin. Shares are rounded, which bounds the values that are held."""
+        shares = (F.transform(_shares(name), lambda share: F.round(share * _SHARE_STEPS)).alias(name) for name in _BINS)
+        medians = (
+            F.array(*(F.median(F.col(name)[place]) for place in range(bins))).alias(f"usual_{name}")
             for name, bins in _BINS.items()
         )
         texts = profiles.select("language", "digest", *shares).distinct()
-        references = texts.rollup("language").agg(F.count("*").alias("texts"), *means)
+        references = texts.groupBy("language").agg(F.count("*").alias("texts"), *medians)
         return references.where(F.col("texts") >= self.min_reference_texts)
 
 
-def jensen_shannon(counts: Column, reference: Column) -> Column:
-    """The distance, from 0 to 1, between a histogram of counts and one of shares; null without a reference."""
+def jensen_shannon(histogram: Column | str, reference: Column | str) -> Column:
+    """The distance, from 0 to 1, between two histograms of any totals; null if either is."""
 
     def divergence(own: Column, usual: Column) -> Column:
         parts = (F.when(share > 0, share * F.log2(2 * share / (own + usual))).otherwise(0.0) for share in (own, usual))
         return sum(parts) / 2
 
-    return F.sqrt(F.abs(_total(F.zip_with(_shares(counts), reference, divergence), "double")))
+    return F.sqrt(F.abs(_total(F.zip_with(_shares(histogram), _shares(reference), divergence))))
 
 
-def _beyond(distance: Column, limit: float, histogram: str) -> Column:
-    """Whether a distance exceeds the limit by more than a sample of that size strays on average."""
-    noise = F.try_divide(F.lit((_BINS[histogram] - 1) / (8 * math.log(2))), _total(F.col(histogram)))
-    return F.coalesce(distance * distance > limit**2 + noise, F.lit(False))
+def _share_of_limit(distance: Column, limit: float, histogram: str) -> Column:
+    """The squared distance over the squared limit, which is widened by how far a sample of that size strays."""
+    noise = F.try_divide(F.lit((_BINS[histogram] - 1) / (8 * math.log(2))), _total(histogram))
+    return F.zeroifnull(distance * distance / (limit**2 + noise))
 
 
-def _common_words(docs: DataFrame) -> DataFrame:
-    """For each language, the words that most of its documents use, the most widespread first."""
-    uses = docs.select("language", F.explode_outer(F.array_distinct(words_of("text"))).alias("word"))
-    counts = uses.groupBy("language", "word").agg(F.count("word").alias("documents")).where("documents > 0")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("documents"), "word"))
+def _vocabularies(docs: DataFrame) -> DataFrame:
+    """Per language, the ``common`` words that most documents use, in that order, and how many use the first."""
+    short_words = F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{COMMON_WORD_CHARS}}}+(?!\S)"), 0)
+    uses = docs.where("lang != ''").select("lang", F.explode_outer(F.array_distinct(short_words)).alias("word"))
+    counts = uses.groupBy("lang", "word").agg(F.count("word").alias("documents")).where("documents > 0")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
     common = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORD_BINS[-1])
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return common.groupBy("language").agg(in_order.alias("common"))
+    return common.groupBy("lang").agg(in_order.alias("common"), F.max("documents").alias("documents"))
 
 
-def _profiles(docs: DataFrame) -> DataFrame:
-    """The measures and histograms of each document, computed within its row."""
+def _profiles(docs: DataFrame, vocabularies: Mapping[str, list[str]]) -> DataFrame:
+    """The measures and histograms of each document, computed within its row. The largest languages come first."""
+    tokens, listed = F.col("tokens"), sorted({word for common in vocabularies.values() for word in common})
     split = docs.withColumn("tokens", words_of("text"))
-    tokens = F.col("tokens")
-    measured = split.select(
-        "doc_id",
-        "language",
-        digest("text").alias("digest"),
-        F.length("text").alias("length"),
-        F.size(tokens).alias("n_words"),
-        _duplicate_lines(F.col("text")).alias("n_dup_lines"),
-        _repeated_words(tokens).alias("n_repeat_words"),
-        _class_counts(F.array_join(tokens, ""), CHARACTER_CLASSES).alias("classes"),
-        _common_word_counts(tokens, F.col("common")).alias("words"),
+    split = split.withColumn("listed", F.filter(tokens, lambda word: word.isin(listed)))
+    split = split.withColumn("fit", _best_fit(F.col("listed"), F.col("lang"), vocabularies))
+    measured = split.withColumns(
+        {
+            "digest": digest("text"),
+            "language": F.col("fit.lang"),
+            "n_words": F.size(tokens),
+            "n_dup_lines": _duplicate_lines(F.col("text")),
+            "n_repeat_words": _repeated_words(tokens),
+            "classes": _class_counts(F.array_join(tokens, ""), CHARACTER_CLASSES),
+            "words": _common_word_counts(F.col("listed"), F.col("fit.common"), F.size(tokens)),
+        }
     )
-    word_chars = _total(F.col("classes"))
+    word_chars = _total("classes").cast("int")
     derived = {
         "word_chars": word_chars,
         "n_symbols": F.col("classes")[CHARACTER_CLASSES.index(SYMBOLS)],
-        "characters": F.concat("classes", F.array(F.col("length") - word_chars)),
+        "characters": F.concat("classes", F.array(F.length("text") - word_chars)),
     }
     measures = (F.col(name).cast("long") for name in MEASURES)
-    return measured.withColumns(derived).select("doc_id", "language", "digest", *measures, *_BINS)
+    return measured.withColumns(derived).select("doc_id", "lang", "language", "digest", *measures, *_BINS)
+
+
+def _best_fit(words: Column, lang: Column, vocabularies: Mapping[str, list[str]]) -> Column:
+    """Of the own and the major vocabularies, the first of which the most words occur; null if there is none."""
+    entries = [{"lang": name, "common": common} for name, common in vocabularies.items()]
+    known = F.from_json(F.lit(json.dumps(entries)), _VOCABULARIES)
+    candidates = F.concat(F.filter(known, lambda entry: entry["lang"] == lang), F.slice(known, 1, _MAJOR_LANGUAGES))
+
+    def best(used: Column) -> Column:
+        def rated(entry: Column, place: Column) -> Column:
+            return F.struct(F.size(F.array_intersect(entry["common"], used)), -place, entry.alias("entry"))
+
+        return F.array_max(F.transform(candidates, rated))["entry"]
+
+    return let(F.array_distinct(words), best)
 
 
 def _class_counts(characters: Column, classes: Sequence[str]) -> Column:
@@ -166,15 +191,16 @@ def _class_counts(characters: Column, classes: Sequence[str]) -> Column:
     return let(lengths(characters, classes), lambda left: _with_next(left, 1, lambda a, b: a - F.zeroifnull(b)))
 
 
-def _common_word_counts(words: Column, common: Column) -> Column:
+def _common_word_counts(words: Column, common: Column, all_words: Column) -> Column:
     def binned(ranks: Column) -> Column:
         def between(low: int, high: int) -> Column:
             return F.size(F.filter(ranks, lambda rank: (rank > low) & (rank <= high)))
 
         bins = (between(low, high) for low, high in pairwise((0, *COMMON_WORD_BINS)))
-        return F.array(*bins, F.size(words) - F.size(ranks))
+        return F.array(*bins, all_words - F.size(ranks))
 
-    return let(F.filter(F.transform(words, lambda word: F.array_position(common, word)), lambda rank: rank > 0), binned)
+    ranks = let(common, lambda listed: F.transform(words, lambda word: F.array_position(listed, word)))
+    return let(F.filter(ranks, lambda rank: rank > 0), binned)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -211,9 +237,9 @@ def _with_next(values: Column, step: int, combine: Callable[[Column, Column], Co
     return F.zip_with(values, F.slice(values, step + 1, F.size(values)), combine)
 
 
-def _total(values: Column, number: str = "long") -> Column:
-    return F.aggregate(values, F.lit(0).cast(number), lambda total, value: total + value)
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _shares(counts: Column) -> Column:
+def _shares(counts: Column | str) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tapewatch.llm.arrays import eight_bytes, flat_bytes, mixed, offsets_of, ranges, true_runs
 from tapewatch.llm.columns import or_empty
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM's patterns, white space is exactly these six bytes.
+WORD = r"\S+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _LEADING_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
