@@ -8,6 +8,7 @@ over the embeddings, each keeps its strongest response in the whole text, and a
 import math
 import string
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 PREFIX_BYTES = (4, 5, 6)
-ROWS_PER_VIEW = 1 << 17
+ROWS_PER_VIEW = 1 << 18
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _VIEWS = 2 + len(PREFIX_BYTES)
@@ -29,6 +30,8 @@ _PADDING = _VIEWS * ROWS_PER_VIEW
 # Filters are stored at the greatest width, with zeros beyond their own.
 _FILTER_SHAPES = np.arange(_REACH * DIMENSIONS) < DIMENSIONS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
 _WORDS_AT_ONCE = 8192
+_EVIDENCE_SCALE = 3
+_TELLING_ROWS = 2 * _VIEWS
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,10 @@ class HashedTexts:
 class Training:
     """Adam for the filters and the output unit, and plain gradient steps for the few embeddings that a batch uses."""
 
-    steps: int = 1200
+    steps: int = 800
     batch_size: int = 16
     learning_rate: float = 0.01
     embedding_rate: float = 0.05
-    view_dropout: float = 0.2
     seed: int = 0
 
 
@@ -89,7 +91,7 @@ class ConvNet:
             intercept=np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]),
         )
         if 0 < labels.sum() < len(labels):
-            net.embeddings[:-1, 0] = _evidence(texts, labels)
+            net.embeddings[:, 0] = _EVIDENCE_SCALE * _evidence(texts, labels)
             net._descend(texts, labels, training, random)
         return net
 
@@ -124,9 +126,6 @@ class ConvNet:
         for step in range(1, training.steps + 1):
             chosen = random.integers(len(texts), size=training.batch_size)
             batch, slowing = HashedTexts.join([texts[each] for each in chosen]), 1 - (step - 1) / training.steps
-            dropped = random.random((_VIEWS, len(chosen))) < training.view_dropout
-            batch.rows[dropped[:, owners(batch.offsets)]] = _PADDING
-
             gradients, rows, row_gradients = self.gradients(batch, labels[chosen])
             np.subtract.at(self.embeddings, rows, training.embedding_rate * slowing * row_gradients)
             self.embeddings[_PADDING] = 0
@@ -153,19 +152,33 @@ class ConvNet:
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For each embedding row, how strongly its presence speaks for label 1.
+    """For each embedding row, from 0 to 1, how surely a text that uses it has label 1.
 
     Max pooling learns only from the windows that already respond most, so from a blank start it would rarely find the
-    few telling words of a long text. The first dimension therefore starts from their smoothed log odds ratios, faded
-    out where chance alone would explain them.
+    few telling words of a long text. The first dimension therefore starts from this count. A text that seems full of
+    telling words, as each of a crowd of near copies does, is then counted again with less weight.
     """
-    negative, positive = present = np.zeros((2, _PADDING + 1))
-    for text, label in zip(texts, labels):
-        present[label, text] += 1
-    share, seen = labels.mean(), np.maximum(negative + positive, 1)
-    log_odds = np.log((positive + 10 * share) / (negative + 10 * (1 - share)) * (1 - share) / share)
+    positives = [np.unique(text[text != _PADDING]) for text, label in zip(texts, labels) if label]
+    negative = np.zeros(_PADDING + 1, np.float32)
+    for text in compress(texts, labels == 0):
+        negative[text] += 1
+    rows, uses = np.unique(np.concatenate(positives), return_inverse=True)
+    users = owners(offsets_of([len(each) for each in positives]))
+    share = (len(uses) + 1) / (len(uses) + negative.sum(dtype=float) + 2)
+
+    telling = _purity(np.bincount(uses), negative[rows], share)
+    weights = _TELLING_ROWS / np.maximum(np.bincount(users, telling[uses]), _TELLING_ROWS)
+    evidence = np.zeros(_PADDING + 1, np.float32)
+    evidence[rows] = _purity(np.bincount(uses, weights[users]), negative[rows], share)
+    return evidence
+
+
+def _purity(positive: np.ndarray, negative: np.ndarray, share: float) -> np.ndarray:
+    """How far the positive uses exceed their usual ``share``, faded out where chance among so many rows would do."""
+    seen = positive + negative
     surprise = sum(
-        count * np.log(np.maximum(count, 1) / (seen * expected))
+        count * np.log(np.maximum(count, 1e-9) / (seen * expected))
         for count, expected in ((positive, share), (negative, 1 - share))
     )
-    return (np.maximum(log_odds, 0) * sigmoid(surprise - math.log(np.count_nonzero(positive) + 1)))[:-1]
+    excess = np.maximum(positive / (seen + 1) - share, 0) / (1 - share)
+    return excess**2 * sigmoid(surprise - math.log(len(seen) / _VIEWS + 1))
