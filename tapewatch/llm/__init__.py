@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Sending this package's code along with the tasks means that the executors need no installed copy of it.
+# Sending this package's code along with the tasks means that the executors need no installed copy of the library.
+# A class travels with all its methods, so classes that run in tasks are kept apart from those that build plans.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

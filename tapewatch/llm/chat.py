@@ -127,16 +127,25 @@ class ChatFormatter:
         contents = or_empty("role").alias("role"), or_empty("text").alias("text")
         turns = in_small_batches(turns).select("conv_id", section, "turn", *contents)
         schema = StructType([turns.schema[0], *StructType.fromDDL(_PART)])
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, writer = to_arrow_schema(schema), _PartWriter(self.template, self.trained_roles, self.part_chars)
 
         def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = self._parts(row for batch in batches for row in batch.to_pylist())
+            parts = writer.parts(row for batch in batches for row in batch.to_pylist())
             return record_batches(parts, arrow_schema, size=lambda part: len(part["transcript"]))
 
         ordered = turns.repartition("conv_id", "section").sortWithinPartitions(*turns.columns)
         return ordered.mapInArrow(render_parts, schema)
 
-    def _parts(self, rows: Iterable[dict]) -> Iterator[dict]:
+
+@dataclass(frozen=True)
+class _PartWriter:
+    """Turns a task's sorted stream of turns into parts, holding one part at a time."""
+
+    template: ChatTemplate
+    trained_roles: Sequence[str]
+    part_chars: int
+
+    def parts(self, rows: Iterable[dict]) -> Iterator[dict]:
         for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
             turns = (Turn(row["role"], row["text"]) for row in members)
             for part, chunk in enumerate(chunks(turns, lambda turn: len(turn.role) + len(turn.text), self.part_chars)):

@@ -71,7 +71,7 @@ class QualityClassifier:
     good: Gaussian
 
     @classmethod
-    def fit(cls, examples: DataFrame, pooling: float = 0.2, shrinkage: float = 0.1) -> "QualityClassifier":
+    def fit(cls, examples: DataFrame, pooling: float = 0.75, shrinkage: float = 0.1) -> "QualityClassifier":
         """Learn from all rows of ``text`` and ``label``, where 1 means good and 0 poor.
 
         ``pooling`` is the weight of the pooled covariance in each class's, and ``shrinkage`` that of its diagonal.
@@ -101,11 +101,13 @@ class QualityClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is good. Null and empty texts share one score."""
-        return in_small_batches(docs).withColumn("score", text_udf(self._quality, "DOUBLE")("text"))
+        good, poor = self.good, self.poor
 
-    def _quality(self, texts: pa.Array) -> pa.Array:
-        points = document_statistics(texts)
-        return pa.array(sigmoid(self.good.log_density(points) - self.poor.log_density(points)))
+        def quality(texts: pa.Array) -> pa.Array:
+            points = document_statistics(texts)
+            return pa.array(sigmoid(good.log_density(points) - poor.log_density(points)))
+
+        return in_small_batches(docs).withColumn("score", text_udf(quality, "DOUBLE")("text"))
 
 
 def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

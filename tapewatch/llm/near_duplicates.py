@@ -65,12 +65,13 @@ class NearDuplicates:
         return unnest(kept.where("alone").unionByName(kept.where("NOT alone").dropDuplicates(["component"])))
 
     def _labelled(self, docs: DataFrame) -> DataFrame:
-        texts = distinct_texts(docs, text_udf(self._sketch, "n_shingles BIGINT, registers BINARY"))
+        similarity = _Similarity(self.shingle_words, self.threshold)
+        texts = distinct_texts(docs, text_udf(similarity.sketch, "n_shingles BIGINT, registers BINARY"))
         texts, nested = texts.where("n_shingles > 0"), nest(docs, digest=digest("text"))
         sketches = texts.select("node", "n_shingles", "registers")
-        families = _with_roots(similar_components(self._buckets(texts), sketches, self._estimator))
+        families = _with_roots(similar_components(self._buckets(texts), sketches, similarity.estimator))
         relatives = self._fetch(nested, texts.join(families.withColumnRenamed("component", "group"), "node"))
-        linked = similar_components(relatives.drop("text"), relatives.select("node", "text"), self._verifier)
+        linked = similar_components(relatives.drop("text"), relatives.select("node", "text"), similarity.verifier)
 
         doc_id, unlinkable = F.col("row.doc_id"), F.col("n_shingles").isNull()
         component_id = F.when(unlinkable, doc_id).otherwise(F.col("component_id"))
@@ -104,18 +105,22 @@ class NearDuplicates:
         found = join_nested(nested, wanted, ["digest"], "inner").where("row.doc_id <=> first_id")
         return materialize(found.select("group", "node", "load", "row.text").dropDuplicates(["node"]))
 
-    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        hashes, offsets = Words.of(texts).shingles(self.shingle_words)
-        return [_sorted_set(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
 
-    def _sketch(self, texts: pa.Array) -> pa.Array:
+@dataclass(frozen=True)
+class _Similarity:
+    """What tasks do with texts: sketch them, and compare them by estimate or by their full sets."""
+
+    shingle_words: int
+    threshold: float
+
+    def sketch(self, texts: pa.Array) -> pa.Array:
         sets = self._shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         registers = hyperminhash.registers_of(np.concatenate(sets), offsets_of(sizes)).view(np.uint8)
         packed = binary_array(registers.ravel(), np.arange(len(texts) + 1) * registers.shape[1])
         return pa.StructArray.from_arrays([sizes, packed], ["n_shingles", "registers"])
 
-    def _estimator(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def estimator(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         registers, sizes = _register_rows(batch["registers"]), batch["n_shingles"].to_numpy()
         error = math.sqrt(self.threshold * (1 - self.threshold) / hyperminhash.BUCKETS)
         lowest = self.threshold - _ESTIMATE_MARGIN * error - 1 / hyperminhash.BUCKETS
@@ -125,7 +130,7 @@ class NearDuplicates:
 
         return plausible
 
-    def _verifier(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def verifier(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         texts, ratio = batch["text"], Fraction(self.threshold).limit_denominator(10**6)
         sets = [shingles for rows in slices(byte_lengths(texts)) for shingles in self._shingle_sets(texts[rows])]
         sizes = np.array([len(shingles) for shingles in sets])
@@ -136,6 +141,10 @@ class NearDuplicates:
 
         return similar
 
+    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        hashes, offsets = Words.of(texts).shingles(self.shingle_words)
+        return [_sorted_set(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
+
 
 def _with_roots(components: DataFrame) -> DataFrame:
     roots = components.select("component").distinct()

@@ -77,7 +77,7 @@ class RepeatedPassages:
         """The packed, possibly overlapping ``spans`` of each text that has any, by ``digest``."""
         texts = distinct_texts(docs, text_udf(Anchoring(self.min_bytes).summarize, SUMMARY))
         pieces = self._shared_pieces(docs, texts).repartition("bucket").sortWithinPartitions("bucket")
-        findings = pieces.mapInArrow(self._sort_suffixes, _FINDING)
+        findings = pieces.mapInArrow(_Windows(self.min_bytes).sort_suffixes, _FINDING)
         findings = materialize(findings.withColumn("window", F.unhex(F.sha2("window", 256))))
 
         reports = F.count("*").over(Window.partitionBy("window"))
@@ -102,21 +102,28 @@ class RepeatedPassages:
 
         originals = docs.select("doc_id", "text", digest("text").alias("text_digest"))
         wanted = originals.join(orders.hint("shuffle_hash"), F.expr("text_digest = digest AND doc_id <=> first_id"))
-        return wanted.select("node", "text", "orders").mapInArrow(self._copy_pieces, _PIECE)
+        return wanted.select("node", "text", "orders").mapInArrow(_Windows(self.min_bytes).copy_pieces, _PIECE)
 
-    def _copy_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _Windows:
+    """What tasks do with the windows of ``length`` bytes: copy their pieces out of texts, and sort them."""
+
+    length: int
+
+    def copy_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
             texts = owners(offsets_of(list_lengths(batch["orders"])))
             buckets, partial, places = batch["orders"].flatten().flatten()
             pieces = Pieces.unpack(places.to_numpy())
-            starts, sizes = offsets[texts] + pieces.starts, pieces.windows + self.min_bytes - 1
+            starts, sizes = offsets[texts] + pieces.starts, pieces.windows + self.length - 1
             columns = {"bucket": buckets, "partial": partial, "node": batch["node"].take(texts), "place": places}
             for rows in slices(sizes):
                 content = _substrings(data, starts[rows], sizes[rows])
                 yield pa.record_batch(columns)[rows].append_column("content", content)
 
-    def _sort_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
             yield from self._findings(batch)
 
@@ -134,11 +141,11 @@ class RepeatedPassages:
         partial, window_offsets = np.asarray(batch["partial"])[distinct], offsets_of(pieces.windows)
         repeated = np.zeros(window_offsets[-1], bool)
         for piece, shift, partition in _suffix_slabs(pieces, buckets):
-            ranks = suffix_ranks(data, offsets[piece] + shift, partition, self.min_bytes)
+            ranks = suffix_ranks(data, offsets[piece] + shift, partition, self.length)
             repeated[window_offsets[piece] + shift] = np.bincount(ranks)[ranks] > 1
             to_merge = np.flatnonzero(partial[piece])
             to_merge = to_merge[np.unique(ranks[to_merge], return_index=True)[1]]
-            sizes = np.full(len(to_merge), self.min_bytes)
+            sizes = np.full(len(to_merge), self.length)
             for rows in slices(sizes):
                 of, at = piece[to_merge[rows]], shift[to_merge[rows]]
                 windows = _substrings(data, offsets[of] + at, sizes[rows])
@@ -152,7 +159,7 @@ class RepeatedPassages:
         self, nodes: np.ndarray, starts: np.ndarray, count: np.ndarray | int, windows: pa.Array | None = None
     ) -> pa.RecordBatch:
         """The spans of ``count`` consecutive windows."""
-        spans = starts << 32 | (starts + count + self.min_bytes - 1)
+        spans = starts << 32 | (starts + count + self.length - 1)
         windows = pa.nulls(len(nodes), pa.binary()) if windows is None else windows
         return pa.record_batch({"node": nodes, "span": spans, "window": windows})
 

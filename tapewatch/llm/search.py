@@ -6,6 +6,7 @@ more than a few of them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +58,7 @@ class TopKSearch:
         right = candidates.withColumn("block", _each(blocks)).withColumn("shard", _own(shards))
         tiles = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
         schema = f"query_id BIGINT, branch INT, best ARRAY<STRUCT<loss: {number}, vec_id: BIGINT>>"
-        lists = tiles.applyInArrow(lambda key, block, shard: self._search_tile(block, shard, key[1].as_py()), schema)
+        lists = tiles.applyInArrow(_tile_search(self.k, self.exclude_self), schema)
 
         hits = self._merge(lists, shards).select("query_id", F.posexplode("best").alias("place", "hit"))
         rank, score = F.col("place") + 1, 0 - F.col("hit.loss")
@@ -69,7 +70,11 @@ class TopKSearch:
         lists = lists.groupBy("query_id", F.floor(F.col("branch") / self.fan_in).alias("branch")).agg(merged)
         return lists if branches <= self.fan_in else self._merge(lists, math.ceil(branches / self.fan_in))
 
-    def _search_tile(self, block: pa.Table, shard: pa.Table, branch: int) -> pa.Table:
+
+def _tile_search(k: int, exclude_self: bool) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """A function from a tile to each of its queries' best hits, in no particular order."""
+
+    def search_tile(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         width = max(list_lengths(side["embedding"]).max(initial=1) for side in (block, shard))
         (query_ids, queries), (ids, vectors) = _matrix(block, width), _matrix(shard, width)
         number = queries.dtype
@@ -83,15 +88,17 @@ class TopKSearch:
             scores = queries[rows].astype(arithmetic) @ vectors
             if arithmetic is object:
                 scores = scores.clip(-_LONG.max, _LONG.max).astype(number)
-            best = _highest(scores, self.k + self.exclude_self)
-            if self.exclude_self:
+            best = _highest(scores, k + exclude_self)
+            if exclude_self:
                 best &= query_ids[rows, None] != ids
             counts.append(best.sum(axis=1))
             losses.append(-scores[best].astype(number))
             hits.append(ids[np.nonzero(best)[1]])
         entries = pa.StructArray.from_arrays([np.concatenate(losses), np.concatenate(hits)], ["loss", "vec_id"])
         best = list_array(entries, offsets_of(np.concatenate(counts)))
-        return pa.table({"query_id": query_ids, "branch": np.full(len(query_ids), branch, np.int32), "best": best})
+        return pa.table({"query_id": query_ids, "branch": pa.repeat(key[1], len(query_ids)), "best": best})
+
+    return search_tile
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
