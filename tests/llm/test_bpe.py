@@ -21,7 +21,8 @@ def test_words_merge_as_the_library_merges_them(coder):
 
 
 def test_texts_in_many_blocks_encode_as_the_library_encodes_them(spark, coder):
-    rng, pieces = random.Random(3), [*"aZ9 \n\t\r'.,é市🙂\u00a0\u2028\x1c\x85²Ⅷ\u0301", "'s", "'LL", "  ", "<|endoftext|>"]
+    rng = random.Random(3)
+    pieces = [*"aZ9 \n\t\r'.,é市🙂\u00a0\u2028\x1c\x85²Ⅷ\u0301", "'s", "'LL", "  ", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(600)]
     texts += [prose(seed, 30_000) for seed in range(12)]
     encoded = records(replace(coder, block_bytes=1).encode(documents(spark, texts)))
@@ -47,7 +48,7 @@ def test_a_word_is_merged_once_however_many_blocks_ask(coder, monkeypatch):
     monkeypatch.setattr(bpe, "merge_word", lambda word, ranks: merged.append(word) or list(word))
     parcel = pack_lists(np.array([0, 5]), np.array([2, 1]), np.frombuffer(b"abc", np.uint8))
     batch = pa.record_batch({"block": [1, 2], "parcel": [parcel] * 2})
-    answers = [answer for each in bpe._answer_parcels([batch] * 2, coder.ranks) for answer in each["answer"].to_pylist()]
+    answers = pa.Table.from_batches(bpe._answer_parcels([batch] * 2, coder.ranks))["answer"].to_pylist()
     assert merged == [b"ab", b"c"]
     assert [unpack_lists(answer)[2].tolist() for answer in answers] == [list(b"abc")] * 4
 

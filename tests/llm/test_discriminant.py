@@ -27,7 +27,8 @@ def test_statistics_are_shares_of_the_whole_text():
     shares = dict(zip(STATISTICS[:-1], np.sin(first[:-1]) ** 2))
     bytes_in_class = {"capitals": 1, "digits": 2, "line_ends": 1, "white_space": 3, "sentence_marks": 2, "symbols": 1}
     words = {"short_words": 4, "repeated_words": 2, "commonest_word": 1, "repeated_pairs": 1}
-    assert shares == pytest.approx({k: n / 18 for k, n in bytes_in_class.items()} | {k: n / 5 for k, n in words.items()})
+    expected = {name: n / 18 for name, n in bytes_in_class.items()} | {name: n / 5 for name, n in words.items()}
+    assert shares == pytest.approx(expected)
     assert first[-1] == pytest.approx(np.log(6)) and not empty.any()
 
 

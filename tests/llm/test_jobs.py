@@ -105,7 +105,8 @@ def test_conversations_read_back_as_they_were_stored(spark, data_dir):
     for row, own in zip(records(jobs.audit_chat_format(turns)), conversations.values(), strict=True):
         trained = "".join(text for role, text in own if role == "assistant")
         assert row["turns_sha256"] == plain.sha256("".join(f"{role}\n{text}\n" for role, text in own))
-        assert (row["n_turns"], row["loss_chars"], row["loss_sha256"]) == (len(own), len(trained), plain.sha256(trained))
+        assert row["loss_sha256"] == plain.sha256(trained)
+        assert (row["n_turns"], row["loss_chars"]) == (len(own), len(trained))
 
 
 def test_held_out_toxic_documents_are_found(spark, large_dir):

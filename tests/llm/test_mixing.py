@@ -34,7 +34,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, mixture,
     rows = listed(mixture.allocate(frame(spark, sized_rows(), SIZED), size=F.col("tokens")))
     by_source = {source: [row for row in rows if row["source"] == source] for source in {row["source"] for row in rows}}
     sizes = {source: sum(row["tokens"] for row in own) for source, own in by_source.items()}
-    for source, target in plain.targets(sizes, weights, mixture.total * sum(sizes.values()), mixture.max_copies).items():
+    targets = plain.targets(sizes, weights, mixture.total * sum(sizes.values()), mixture.max_copies)
+    for source, target in targets.items():
         own, certain = by_source[source], int(target // sizes[source])
         assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(target)) for row in own)
         assert abs(sum(row["size"] * row["copies"] for row in own) - target) <= max(row["size"] for row in own) / 2

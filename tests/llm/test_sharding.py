@@ -14,7 +14,7 @@ KEYS = 30_000
 
 
 def placements(spark, **trees: HashTree) -> pd.DataFrame:
-    return as_pandas(spark.range(KEYS).select(*(tree.shard_of(F.col("id")).alias(name) for name, tree in trees.items())))
+    return as_pandas(spark.range(KEYS).withColumns({name: tree.shard_of(F.col("id")) for name, tree in trees.items()}))
 
 
 def test_shards_get_keys_in_proportion_to_their_weights(spark):
@@ -30,7 +30,8 @@ def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
 
 def test_movement_stays_within_the_subtrees_whose_weights_change(spark):
     def reweighted(weights: dict[int, float]) -> HashTree:
-        return HashTree([replace(shard, weight=weights.get(shard.number, 1)) for shard in HashTree.even(8).shards[::-1]])
+        shards = reversed(HashTree.even(8).shards)
+        return HashTree([replace(shard, weight=weights.get(shard.number, 1)) for shard in shards])
 
     changes = {"same": {}, "in_rack": {0: 0.5, 1: 1.5}, "in_region": {0: 0.5, 2: 1.5}, "heavier": {5: 3}}
     found = placements(spark, before=HashTree.even(8), **{name: reweighted(each) for name, each in changes.items()})

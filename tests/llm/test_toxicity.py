@@ -112,6 +112,6 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     rows = [(lang, score, label) for lang, pair in scores.items() for label, score in enumerate(pair)] * 20
     rows += [("fi", 0.99, 1), ("en", None, 1), ("en", 0.2, None)]
     thresholds = LanguageThresholds.calibrate(frame(spark, rows, SCORED))
-    docs = frame(spark, [(n, lang, 0.3) for n, lang in enumerate([*scores, "fi"])], "doc_id INT, lang STRING, score DOUBLE")
+    docs = frame(spark, list(enumerate([*scores, "fi"])), "doc_id INT, lang STRING").withColumn("score", F.lit(0.3))
     found = [(row["threshold"], row["flagged"]) for row in records(thresholds.flag(docs))]
     assert found == [(0.2, True), (0.71, False), (0.5, False), (0.2, True), (0.2, True)]
