@@ -25,6 +25,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def rounded_percentage(part: Column, whole: Column) -> Column:
+    """The percentage of two counts to two places, half to even. Dividing last keeps an exact half exact."""
+    return F.rint(F.try_divide(part * 10_000.0, whole)) / 100
+
+
 def sample_deviation(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation, null for fewer than two values and exactly 0 for equal ones.
 

@@ -1,7 +1,12 @@
 """Time arithmetic, parsing and formatting, always in UTC."""
 
 import calendar
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +17,6 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-BAR_INTERVALS = {"1m": MINUTE, "1h": HOUR, "1d": DAY}
-
 # Lookback periods as (calendar months, days).
 PERIODS = {
     "1d": (0, 1),
@@ -28,6 +31,7 @@ PERIODS = {
 _READABLE_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _MICROSECOND = "INTERVAL 1 MICROSECOND"
+_MOST_GAPS = 60
 
 
 def micros(span: timedelta) -> int:
@@ -64,6 +68,19 @@ def floor_time(ts: Column | str, step: timedelta, offset: timedelta = timedelta(
     return F.timestamp_micros(count - F.pmod(count - micros(offset), F.lit(micros(step))))
 
 
+def in_slots(ts: str, starts: Collection[int], step: timedelta) -> Column:
+    """A condition that a scan can use to keep the ``step``-long slots with the given ``starts`` in microseconds.
+
+    Where they form very many separate stretches, the shortest gaps between those are kept too.
+    """
+    starts, length = sorted(starts), micros(step)
+    gaps = [(earlier + length, later) for earlier, later in pairwise(starts) if later > earlier + length]
+    widest = sorted(nlargest(_MOST_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*starts[:1], *chain.from_iterable(widest), *(last + length for last in starts[-1:])]
+    bounds = batched((F.timestamp_micros(F.lit(edge)) for edge in edges), 2)
+    return reduce(or_, ((F.col(ts) >= start) & (F.col(ts) < end) for start, end in bounds), F.lit(False))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import relative_change
 from tapewatch.operators.bars import clean_prices
 from tapewatch.operators.series import Series
-from tapewatch.operators.trades import resample, usable_trades
+from tapewatch.operators.trades import report_bars, resample, usable_trades
 from tapewatch.schemas import FEATURES
 from tapewatch.sources.workspace import materialize
 
@@ -89,11 +89,12 @@ def bar_features(versions: DataFrame, rule: Rule = lenient, series: Series | Non
 
 
 def trade_bar_features(reports: DataFrame, step: timedelta, rule: Rule = lenient) -> DataFrame:
-    """The features of the ``step``-long bars that trade reports add up to, in one shuffle if no ticker is hot."""
-    series = Series.count(reports)
-    bars = resample(usable_trades(series.by_key(reports)), step).select("ticker", "ts", "close", "volume")
-    # A ticker with very many trades seldom has very many bars, so those are measured afresh.
-    return with_features(materialize(bars), rule) if series.has_hot_key else with_features(bars, rule, series)
+    """The features of the ``step``-long bars that trade reports add up to. The trades are shuffled once."""
+    series, columns = Series.count(reports), ("ticker", "ts", "close", "volume")
+    if series.has_hot_key:
+        # A ticker with very many trades seldom has very many bars, so those are measured afresh.
+        return with_features(materialize(report_bars(reports, step).select(*columns)), rule)
+    return with_features(resample(usable_trades(series.by_key(reports)), step).select(*columns), rule, series)
 
 
 def is_spike(zscore: Column) -> Column:

@@ -15,6 +15,8 @@ from tapewatch.operators.series import Series, trailing_rows
 from tapewatch.sources.keyed_table import KeyedTable
 from tapewatch.sources.workspace import materialize, scratch_scope
 
+_TICKERS_WORTH_NAMING = 500
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -24,7 +26,8 @@ class FeatureTable:
     per-key stream state, it takes rows of any age and can split a hot ticker's backlog.
 
     Of two rows with the same key the one with the greater ``version`` counts. History is first sought within
-    ``usual_reach`` before the delivery, and in older partitions only for tickers that have too little there.
+    ``usual_reach`` before the bulk of the delivery, and in older partitions only for the tickers that need more.
+    The table should be sorted by ticker, so that this search skips the rows of the others.
     ``finish`` adds further columns, such as scores. The table may also declare ``frame_version``, the
     greatest version among the 20 rows behind a row's features.
     """
@@ -44,20 +47,38 @@ class FeatureTable:
         return ("ticker", self._time, "close", "volume", self.version)
 
     def refresh(self, delivery: DataFrame) -> None:
-        """Take in rows with clean prices and rewrite the stored rows that depend on them.
+        """Take in rows with clean prices, and write them and the stored rows that depend on them, but no others.
 
         ``delivery`` is read several times. Delivering it again, or an older one, changes nothing.
         """
         rows = delivery.select(*self.inputs)
         with scratch_scope():
-            if not self.table.exists():
-                self._store(self._features(rows))
-                return
             self.table.finish_pending()
-            since = materialize(rows.groupBy("ticker").agg(F.min(self._time).alias("_since")))
-            earliest = since.agg(F.unix_micros(F.min("_since"))).first()[0]
-            if earliest is not None:
-                self._store(self._affected(rows, self._history(since, earliest)))
+            if self.table.exists():
+                self._store(self._affected(rows, self.history(self.first_times(rows)).select(*self.inputs, "_before")))
+            else:
+                self._store(self._features(rows))
+
+    def first_times(self, rows: DataFrame) -> DataFrame:
+        """Each ticker with its earliest time among ``rows``, as ``since``."""
+        return materialize(rows.groupBy("ticker").agg(F.min(self._time).alias("since")))
+
+    def history(self, since: DataFrame) -> DataFrame:
+        """Per ticker, the stored rows from its time ``since`` on, and the few ``_before`` that which frames need."""
+        partitioning = self.table.partitioning
+        usual = since.agg(F.percentile_approx(F.unix_micros("since"), 0.5)).first()[0] or 0
+        reach = F.timestamp_micros(F.lit(usual - micros(self.usual_reach)))
+        is_recent = F.col(partitioning.name) >= partitioning.of(reach)
+        history = materialize(self._from_times(since, is_recent))
+
+        enough = (F.count("*") >= WARMUP_ROWS) & (F.count("close") > 0)
+        served = history.where("_before").groupBy("ticker").agg(enough.alias("enough")).where("enough")
+        wanting = materialize(since.join(served, "ticker", "left_anti"))
+        names = [row.ticker for row in wanting.select("ticker").take(_TICKERS_WORTH_NAMING + 1)]
+        if not names:
+            return history
+        is_wanted = F.col("ticker").isin(names) if len(names) <= _TICKERS_WORTH_NAMING else F.lit(True)
+        return history.unionByName(self._from_times(wanting, ~is_recent & is_wanted))
 
     def _store(self, features: DataFrame) -> None:
         self.table.upsert(self.finish(features) if self.finish else features)
@@ -79,31 +100,15 @@ class FeatureTable:
             in_frame = F.max("_new").over(trailing(window, VOLUME_FRAME))
             return ~F.col("_before") & (in_frame | reaches_further)
 
-        unseen = latest_per_key(delivered, self.table.key, self.version).join(
-            history, [*self.table.key, self.version], "left_anti"
-        )
-        new = unseen.withColumns({"_before": F.lit(False), "_new": F.lit(True)})
-        both = materialize(history.withColumn("_new", F.lit(False)).unionByName(new))
+        # A row that is delivered again counts as new, since a stopped write may have stored it without its followers.
+        new = latest_per_key(delivered, self.table.key, self.version)
+        others = history.join(new, [*self.table.key, self.version], "left_anti").withColumn("_new", F.lit(False))
+        both = materialize(others.unionByName(new.withColumns({"_before": F.lit(False), "_new": F.lit(True)})))
         return self._features(both, _affected=affected).where("_affected")
 
-    def _history(self, since: DataFrame, earliest: int) -> DataFrame:
-        """Per delivered ticker, the stored rows from its first delivered time on and the few ``_before`` it."""
-        partitioning = self.table.partitioning
-        reach = F.timestamp_micros(F.lit(earliest - micros(self.usual_reach)))
-        is_recent = F.col(partitioning.name) >= partitioning.of(reach)
-        stored = self.table.read()
-        recent = lookup_join(stored.where(is_recent), since, ["ticker"]).select(
-            *self.inputs, (F.col(self._time) < F.col("_since")).alias("_before")
-        )
-        history = materialize(recent.where("NOT _before").unionByName(self._tail(recent.where("_before"))))
-
-        enough = (F.count("*") >= WARMUP_ROWS) & (F.count("close") > 0)
-        served = history.where("_before").groupBy("ticker").agg(enough.alias("enough")).where("enough")
-        wanting = materialize(since.select("ticker").join(served, "ticker", "left_anti"))
-        if wanting.isEmpty():
-            return history
-        older = lookup_join(stored.where(~is_recent).select(*self.inputs), wanting, ["ticker"], "left_semi")
-        return history.unionByName(self._tail(older).withColumn("_before", F.lit(True)))
-
-    def _tail(self, rows: DataFrame) -> DataFrame:
-        return trailing_rows(rows, ["ticker"], [self._time], WARMUP_ROWS, [F.col("close").isNotNull()])
+    def _from_times(self, since: DataFrame, within: Column) -> DataFrame:
+        stored = lookup_join(self.table.read(within, among=since.select("ticker")), since, ["ticker"])
+        stored = stored.select(*self.table.columns, (F.col(self._time) < F.col("since")).alias("_before"))
+        anchors = [F.col("close").isNotNull()]
+        before = trailing_rows(stored.where("_before"), ["ticker"], [self._time], WARMUP_ROWS, anchors)
+        return stored.where("NOT _before").unionByName(before)

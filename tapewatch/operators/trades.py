@@ -1,10 +1,12 @@
 """From a venue's trade reports to price bars."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch import settings
 from tapewatch.functions.numbers import is_finite
 from tapewatch.functions.times import floor_time, micros, shift
 from tapewatch.operators.joins import lookup_join
@@ -16,6 +18,7 @@ TRADE_ORDER = ("ts", "trade_id")
 
 _TOTALS = {"trades": F.sum, "trade_volume": F.sum, "low_price": F.min, "high_price": F.max, "largest": F.min}
 _FORWARDS, _BACKWARDS = 1, -1
+_BUCKETS_PER_PARTITION = 16
 
 
 def priced(reports: DataFrame) -> DataFrame:
@@ -29,7 +32,23 @@ def usable_trades(reports: DataFrame) -> DataFrame:
 
 def resample(trades: DataFrame, step: timedelta) -> DataFrame:
     """One bar per ticker and ``step`` with a trade. An unknown volume counts as none."""
-    slots = trades.withColumns({"_order": F.struct(*TRADE_ORDER), "ts": floor_time("ts", step)})
+    return _bars_by_slot(trades.withColumn("_slot", floor_time("ts", step)))
+
+
+def report_bars(reports: DataFrame, step: timedelta) -> DataFrame:
+    """``resample`` of the ``usable_trades``, both after one shuffle by ticker and time slot, which splits a hot ticker.
+
+    Only if a single bar outweighs a shuffle partition are its reports reduced before they are shuffled, at the price of
+    a second shuffle. Counting a few hash buckets of the bars is enough to tell.
+    """
+    slotted, bar = reports.withColumn("_slot", floor_time("ts", step)), ("ticker", "_slot")
+    buckets = _BUCKETS_PER_PARTITION * settings.shuffle_partitions(reports.sparkSession)
+    counted = Series.count(slotted.select(F.pmod(F.xxhash64(*bar), F.lit(buckets)).alias("bucket")), ["bucket"])
+    return _bars_by_slot(usable_trades(replace(counted, key=bar).by_key(slotted)))
+
+
+def _bars_by_slot(trades: DataFrame) -> DataFrame:
+    slots = trades.withColumns({"_order": F.struct(*TRADE_ORDER), "ts": F.col("_slot")})
     return slots.groupBy("ticker", "ts").agg(
         F.min_by("price", "_order").alias("open"),
         F.max("price").alias("high"),

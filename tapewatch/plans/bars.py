@@ -17,12 +17,11 @@ from tapewatch.operators.bars import (
     union_intervals,
 )
 from tapewatch.operators.quotes import valid_quotes
-from tapewatch.operators.series import Series
-from tapewatch.operators.trades import resample, usable_trades
+from tapewatch.operators.trades import report_bars
 from tapewatch.schemas import BAR_TABLES, MEASURES
 from tapewatch.sources.keyed_table import KeyedTable, by_month
 from tapewatch.sources.tables import read_bar_tables, read_payloads, read_table, replace_table
-from tapewatch.sources.workspace import materialize, new_folder
+from tapewatch.sources.workspace import materialize, new_folder, scratch_scope
 
 LAST_DELIVERY = 5 * DAY
 
@@ -42,23 +41,18 @@ def bar_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{schemas.BAR}, outcome STRING", ("ticker", "ts"), by_month("ts"))
 
 
-def merge_bars(store: KeyedTable, delivery: DataFrame) -> None:
-    """Merge fetched bars into the store. The latest fetch wins, so an old or repeated delivery changes nothing."""
+def store_history(store: KeyedTable, history: DataFrame) -> None:
+    """Fill the store with the bars that it starts from, as ``kept``. Bars that it already has stay as they are."""
+    store.insert_new(current_bars(history).withColumn("outcome", F.lit("kept")))
 
-    def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        values = F.struct(*MEASURES, "fetched_at", "outcome")
-        old, new = F.col("old"), F.col("new")
-        pairs = stored.select(*store.key, values.alias("old")).join(
-            delivered.select(*store.key, values.alias("new")), list(store.key), "full"
-        )
-        winner = (
-            F.when(old.isNull(), new.withField("outcome", F.lit("inserted")))
-            .when(new["fetched_at"] > old["fetched_at"], new.withField("outcome", F.lit("updated")))
-            .otherwise(old)
-        )
-        return pairs.withColumn("winner", winner).select(*store.key, "winner.*")
 
-    store.upsert(current_bars(delivery).withColumn("outcome", F.lit("kept")), merge)
+def merge_bars(store: KeyedTable, delivery: DataFrame) -> None:
+    """Write the bars that are new or were fetched later. An old or repeated delivery therefore writes nothing."""
+    stored = F.col("stored")
+    with scratch_scope():
+        bars = store.with_stored(materialize(current_bars(delivery)))
+        changes = bars.where(stored.isNull() | (F.col("fetched_at") > stored["fetched_at"]))
+        store.upsert(changes.withColumn("outcome", F.when(stored.isNull(), "inserted").otherwise("updated")))
 
 
 def last_delivery_cut(versions: DataFrame) -> datetime:
@@ -69,8 +63,7 @@ def last_delivery_cut(versions: DataFrame) -> datetime:
 def resample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hourly and daily bars from raw trades. Each longer bar is built from the next shorter ones."""
     trades = F.sum("trades").alias("trades")
-    reports = read_table(spark, data_dir, "trade_ticks")
-    minutes = materialize(resample(usable_trades(Series.count(reports).by_key(reports)), MINUTE))
+    minutes = materialize(report_bars(read_table(spark, data_dir, "trade_ticks"), MINUTE))
     hours = roll_up(minutes, HOUR, trades)
     return union_intervals({"1m": minutes, "1h": hours, "1d": roll_up(hours, DAY, trades)})
 
@@ -110,6 +103,6 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     versions = read_table(spark, data_dir, "daily_bars")
     delivered = F.col("fetched_at") > last_delivery_cut(versions)
     store = bar_store(spark, output or new_folder(spark, "daily-bars"))
-    merge_bars(store, versions.where(~delivered))
+    store_history(store, versions.where(~delivered))
     merge_bars(store, versions.where(delivered))
     return store.read().select(*store.columns)

@@ -23,7 +23,8 @@ _STORED_FEATURES = (
 
 def refresh_daily_features(delivery: DataFrame, path: str) -> DataFrame:
     """Bring the stored lenient features at ``path`` up to date with fetched daily bars, and return the table."""
-    table = KeyedTable(delivery.sparkSession, path, _STORED_FEATURES, ("ticker", "ts"), by_month("ts"))
+    key = ("ticker", "ts")
+    table = KeyedTable(delivery.sparkSession, path, _STORED_FEATURES, key, by_month("ts"), sorted_by=key)
     FeatureTable(table, version="fetched_at", usual_reach=40 * DAY).refresh(clean_prices(delivery))
     return table.read()
 

@@ -1,15 +1,14 @@
 """The hourly detection job: fetch five days of hourly bars, add features, score them and report."""
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import percentage
+from tapewatch.functions.numbers import percentage, rounded_percentage
 from tapewatch.functions.times import DAY, HOUR, floor_time, iso_text, micros, offset_text, parse_time
 from tapewatch.model.detector import Detector
 from tapewatch.model.store import load_model
@@ -25,15 +24,12 @@ from tapewatch.sources.workspace import materialize, new_folder, scratch_scope
 
 RUN_DAYS = 5
 RUN_PERIOD = f"{RUN_DAYS}d"
-ANOMALIES_PER_DOCUMENT = 10_000
 
 RAW_RECORD = "datetime STRING, close DOUBLE, volume BIGINT, ticker STRING"
 FEATURE_RECORD = f"ticker STRING, ts TIMESTAMP, close DOUBLE, volume BIGINT, {ROLLING_FIELDS}"
 SCORED_RECORD = f"{FEATURE_RECORD}, {VERDICT_FIELDS}"
-REPORT = (
-    "run_timestamp STRING, total_data_points BIGINT, anomalies_detected BIGINT, anomaly_rate DOUBLE, "
-    "anomalies ARRAY<STRUCT<ticker STRING, datetime STRING, close DOUBLE, anomaly_score DOUBLE>>"
-)
+REPORT_TOTALS = "run_timestamp STRING, total_data_points BIGINT, anomalies_detected BIGINT, anomaly_rate DOUBLE"
+REPORTED_ANOMALY = "ticker STRING, datetime STRING, close DOUBLE, anomaly_score DOUBLE"
 
 _ALERT = "ticker STRING, ts TIMESTAMP, as_of TIMESTAMP, close DOUBLE, anomaly_score DOUBLE"
 _RESULT = f"{_ALERT}, is_anomaly BOOLEAN, alerted_as_of TIMESTAMP"
@@ -60,8 +56,9 @@ class HourlyRun:
     folder: str
 
     def run(self, versions: DataFrame, detector: Detector, tickers: Tickers = None) -> StageOutput:
-        self.fetch(versions, tickers)
-        self.compute_features()
+        as_of = newest_time(versions)
+        self.fetch(versions, tickers, as_of)
+        self.compute_features(Series.measure(lookback(versions, RUN_PERIOD, as_of)))
         self.detect(detector)
         return self.report()
 
@@ -76,10 +73,10 @@ class HourlyRun:
         time = offset_text("ts", keep_fraction).alias("datetime")
         return self._write("raw", bars.select(time, "close", "volume", "ticker"))
 
-    def compute_features(self) -> StageOutput:
-        """Write the raw records with their lenient features to ``features``."""
+    def compute_features(self, series: Series | None = None) -> StageOutput:
+        """Write the raw records with their lenient features to ``features``. Given ``series``, they are parsed once."""
         bars = self.raw_records().select("ticker", parse_time(F.col("datetime")).alias("ts"), "close", "volume")
-        return self._write("features", with_features(bars, lenient))
+        return self._write("features", with_features(bars, lenient, series))
 
     def detect(self, detector: Detector, features: DataFrame | None = None) -> StageOutput:
         """Score the feature records, or the given ``features``, into ``scored``."""
@@ -87,25 +84,16 @@ class HourlyRun:
         return self._write("scored", scored, anomalies=F.count_if("is_anomaly"))
 
     def report(self, run_time: datetime | None = None) -> StageOutput:
-        """Write the totals and every anomaly to ``report``.
+        """Write every anomaly as a record to ``report/anomalies``, and then one record to ``report/totals``.
 
-        That is one JSON document, or for a large run one per 10,000 anomalies or so, each with the totals.
+        The layout is the same for a run of any size. Both carry the run's time, which tells that they belong together.
         """
-        scored = self.scored_records()
-        total, flagged = scored.agg(F.count("*"), F.count_if("is_anomaly")).first()
-        entry = F.struct("ticker", offset_text("ts").alias("datetime"), "close", "anomaly_score")
-        documents = math.ceil(flagged / ANOMALIES_PER_DOCUMENT)
-        document = [F.pmod(F.xxhash64("ticker", "ts"), F.lit(documents))] if documents > 1 else []
-        lists = scored.where("is_anomaly").groupBy(*document).agg(F.collect_list(entry).alias("anomalies"))
-        report = lists.select(
-            iso_text(F.lit(run_time or datetime.now(UTC))).alias("run_timestamp"),
-            F.lit(total).alias("total_data_points"),
-            F.lit(flagged).alias("anomalies_detected"),
-            F.bround(percentage(F.lit(flagged), F.lit(total)), 2).alias("anomaly_rate"),
-            F.sort_array("anomalies").alias("anomalies"),
-        )
-        write_records(report, f"{self.folder}/report")
-        return _logged(StageOutput(f"{self.folder}/report", total, flagged))
+        stamp, counts = run_stamp(run_time), Observation()
+        scored = self.scored_records().observe(counts, F.count("*").alias("rows"))
+        flagged = write_records(anomaly_entries(scored, stamp), f"{self.folder}/report/anomalies")["rows"]
+        totals = report_totals(F.lit(counts.get["rows"]), F.lit(flagged))
+        write_records(self.spark.range(1, numPartitions=1).select(stamp, *totals), f"{self.folder}/report/totals")
+        return _logged(StageOutput(f"{self.folder}/report", counts.get["rows"], flagged))
 
     def raw_records(self) -> DataFrame:
         return self._read("raw", RAW_RECORD)
@@ -115,7 +103,12 @@ class HourlyRun:
 
     def reported_anomalies(self) -> DataFrame:
         """The report as one row per anomaly beside the totals, or the totals alone if there is none."""
-        return self._read("report", REPORT).select("*", F.inline_outer("anomalies")).drop("anomalies")
+        totals, anomalies = self._read("report/totals", REPORT_TOTALS), self._read("report/anomalies", REPORTED_ANOMALY)
+        record = totals.first()
+        if not record.anomalies_detected:
+            return totals.unionByName(anomalies, allowMissingColumns=True)
+        repeated = (F.lit(record[field.name]).cast(field.dataType).alias(field.name) for field in totals.schema)
+        return anomalies.select(*repeated, "*")
 
     def _read(self, stage: str, schema: str) -> DataFrame:
         return read_records(self.spark, f"{self.folder}/{stage}", schema)
@@ -147,7 +140,22 @@ class RunLedger:
             scored = detector.detect(recent_features(versions, as_of)).withColumns(stamps)
             scored = materialize(scored.select(*self.results.columns))
             self.alerts.insert_new(scored.where("is_anomaly"))
-            self.results.upsert(scored, _latest_verdict_first_alert)
+            self.results.upsert(_latest_verdict_first_alert(self.results.with_stored(scored)))
+
+
+def run_stamp(run_time: datetime | None = None) -> Column:
+    return iso_text(F.lit(run_time or datetime.now(UTC))).alias("run_timestamp")
+
+
+def report_totals(bars: Column, flagged: Column) -> list[Column]:
+    rate = rounded_percentage(flagged, bars).alias("anomaly_rate")
+    return [bars.alias("total_data_points"), flagged.alias("anomalies_detected"), rate]
+
+
+def anomaly_entries(scored: DataFrame, *leading: Column | str) -> DataFrame:
+    """The flagged rows as a report lists them."""
+    time = offset_text("ts").alias("datetime")
+    return scored.where("is_anomaly").select(*leading, "ticker", time, "close", "anomaly_score")
 
 
 def recent_features(versions: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -219,12 +227,7 @@ def _logged(output: StageOutput) -> StageOutput:
     return output
 
 
-def _latest_verdict_first_alert(stored: DataFrame, new: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("as_of", "close", "anomaly_score", "is_anomaly"), F.struct("as_of", "is_new"))
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy("ticker", "ts")
-        .agg(latest.alias("latest"), F.min("alerted_as_of").alias("alerted_as_of"))
-        .select("ticker", "ts", "latest.*", "alerted_as_of")
-    )
+def _latest_verdict_first_alert(rows: DataFrame) -> DataFrame:
+    superseded, verdict = F.col("stored.as_of") > F.col("as_of"), ("as_of", "close", "anomaly_score", "is_anomaly")
+    latest = {name: F.when(superseded, F.col("stored")[name]).otherwise(F.col(name)) for name in verdict}
+    return rows.withColumns(latest | {"alerted_as_of": F.least("alerted_as_of", "stored.alerted_as_of")})

@@ -12,7 +12,7 @@ REPORT_WITHOUT_RUN_TIME = f"""
 WITH bars AS MATERIALIZED ({SCORED_FIVE_DAYS})
 SELECT * FROM (
     SELECT count(*) AS total_data_points, count(*) FILTER (is_anomaly) AS anomalies_detected,
-        round_even(anomalies_detected / nullif(total_data_points, 0) * 100, 2) AS anomaly_rate
+        round_even(10000 * anomalies_detected / nullif(total_data_points, 0), 0) / 100 AS anomaly_rate
     FROM bars)
 LEFT JOIN (SELECT ticker, {_DATETIME}, close, anomaly_score FROM bars WHERE is_anomaly) ON true"""
 

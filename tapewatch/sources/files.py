@@ -16,12 +16,22 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def has_content(self) -> bool:
-        return self.is_file() and self._fs.getFileStatus(self._path).getLen() > 0
+    def is_same(self, other: "SharedPath") -> bool:
+        return self._fs.makeQualified(self._path).equals(other._fs.makeQualified(other._path))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def read_text(self) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.is_file():
+            return ""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, True)
         try:

@@ -1,6 +1,10 @@
-"""Upserts into a partitioned Parquet table, by dynamic partition overwrite."""
+"""Upserts into a partitioned Parquet table that cost what their rows cost.
 
-from collections.abc import Callable
+A changed row is appended to its partition as a later *revision*, and reading picks each key's latest. Once a partition
+has gathered many revisions it is *folded*: rewritten with only the rows that count.
+"""
+
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapewatch.functions.times import HOUR, utc_date, utc_month
+from tapewatch.operators.bars import latest_per_key
+from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.files import SharedPath
 from tapewatch.sources.tables import read_if_present
-from tapewatch.sources.workspace import materialize, scratch_scope
+from tapewatch.sources.workspace import Scratch, materialize, scratch_scope
 
 
 class Partitioning(NamedTuple):
@@ -42,10 +48,11 @@ def by_hash(column: str, buckets: int = 8) -> Partitioning:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain Parquet table with one row per ``key``, for one writer at a time.
+    """A Parquet table that ``read`` shows with one row per ``key``, for one writer at a time.
 
-    A write reads and rewrites only the partitions that its rows fall into. Every write can be repeated
-    without effect, which is what makes a retried job or a replayed micro-batch safe.
+    Null is a key value like any other. Files are sorted by ``sorted_by``, or else by the partitioning's source, so
+    filters on that skip most of a partition. Every write can be repeated without effect on what is read, which is
+    what makes a retried job or a replayed micro-batch safe.
     """
 
     spark: SparkSession
@@ -53,97 +60,123 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     partitioning: Partitioning
+    sorted_by: tuple[str, ...] = ()
+    max_revisions: int = 24
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def exists(self) -> bool:
-        return SharedPath(self.spark, self.path).exists()
-
-    def read(self) -> DataFrame:
-        """The rows with their partition column; none if nothing was written yet."""
-        return read_if_present(self.spark, self.path, self._stored_schema)
+        """Whether any rows were committed. An empty folder, or what a stopped write left in it, does not count."""
+        return bool(self._scan(self.path).inputFiles())
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into. Only the folder names are collected."""
-        folders = [row[0] for row in rows.select(self._partition().cast("string")).distinct().collect()]
-        touched = F.col(self.partitioning.name).cast("string").isin(folders)
-        return self._scan(self.path).where(touched).select(*self.columns)
+    def read(self, within: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows with their partition column. Only partitions that hold revisions are shuffled.
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key, null equal to null, is not stored yet. Their keys must differ."""
-        if not self.exists():
-            self._append(rows)
-            return
+        Before that, rows can be narrowed down by a condition on key and partition columns, and to those that agree
+        with a row of ``among``, a table of some key columns.
+        """
+        rows = self._scan(self.path) if within is None else self._scan(self.path).where(within)
+        revised = self._folders(rows.where("revision > 0"), F.col(self.partitioning.name))
+        if among is not None:
+            wanted = F.struct(*among.columns).alias("_wanted")
+            rows = lookup_join(rows.select("*", wanted), among.select(wanted), ["_wanted"], "left_semi").drop("_wanted")
+        if revised:
+            versions = rows.where(self._in(revised)).fillna(0, "revision")
+            latest = latest_per_key(versions, (self.partitioning.name, *self.key), "revision")
+            rows = rows.where(~self._in(revised)).unionByName(latest)
+        return rows.drop("revision")
+
+    def near(self, rows: DataFrame) -> Column:
+        """The condition that keeps the partitions which ``rows`` fall into. Only folder names are collected."""
+        return self._in(self._folders(rows, self._partition()))
+
+    def with_stored(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
+        """Add the struct ``stored``: the current row with the same key, or null. ``rows`` are read several times.
+
+        Those are sought ``within`` a condition, by default the range that ``rows`` span in the partitioning's source.
+        """
+        self.finish_pending()
+        source, key = self.partitioning.source, F.struct(*self.key).alias("_key")
+        if within is None:
+            within = F.col(source).between(rows.agg(F.min(source)).scalar(), rows.agg(F.max(source)).scalar())
+        stored = self.read(self.near(rows) & within, among=rows.select(*self.key))
+        stored = stored.select(key, F.struct(*self.columns).alias("stored"))
+        return rows.select("*", key).join(stored, "_key", "left").drop("_key")
+
+    def insert_new(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Append the rows whose key is not stored yet. Their keys must differ."""
         with scratch_scope():
-            rows = materialize(rows, self.spark)
-            source = self.partitioning.source
-            near = F.col(source).between(rows.agg(F.min(source)).scalar(), rows.agg(F.max(source)).scalar())
-            self._append(self._without_keys(rows, self.partitions_of(rows).where(near)))
-
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Insert ``rows`` or replace the stored ones with their keys. Their keys must differ.
+            if self.exists():
+                rows = self.with_stored(materialize(rows, self.spark), within).where("stored IS NULL")
+            self._append(rows, F.lit(0))
 
-        For another rule pass ``merge(stored, rows)``, which returns the new content of the touched
-        partitions. Into a new table the rows go as they are.
-        """
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows`` or supersede the stored ones with their keys. Their keys must differ."""
+        self.finish_pending()
         if not self.exists():
-            self._append(rows)
+            self._append(rows, F.lit(0))
             return
-        self.finish_pending()
         with scratch_scope():
-            rows = materialize(rows.select(*self.columns), self.spark)
-            if rows.isEmpty():
-                return
-            stored = self.partitions_of(rows)
-            merged = merge(stored, rows) if merge else self._without_keys(stored, rows).unionByName(rows)
-            # Swapping partitions is not atomic. Their new content is first put beside the table, so that
-            # the next write can complete a swap that was stopped halfway.
-            self._writer(merged).option("partitionOverwriteMode", "static").parquet(self._staged, "overwrite")
-        self._pending.write_text("pending")
+            rows, folder = materialize(rows.select(*self.columns), self.spark), self._partition().cast("string")
+            touched = self._scan(self.path).where(self.near(rows)).groupBy(F.col(self.partitioning.name).cast("string"))
+            revisions = dict(touched.agg(F.zeroifnull(F.max("revision")) + 1).collect())
+            by_folder = F.map_from_arrays(F.lit(["", *revisions]), F.lit([0, *revisions.values()]))
+            self._append(rows, F.zeroifnull(F.try_element_at(by_folder, folder)))
+        if due := [folder for folder, revision in revisions.items() if revision > self.max_revisions]:
+            self.fold(self._in(due))
+
+    def fold(self, partitions: Column | None = None) -> None:
+        """Rewrite partitions, by default those with revisions, so that any Parquet reader sees one row per key."""
+        self.finish_pending()
+        if partitions is None:
+            partitions = self.near(self._scan(self.path).where("revision > 0"))
+        # Swapping partitions is not atomic. Their new content is first put beside the table, so that the next write
+        # can complete a swap that was stopped halfway.
+        staged = Scratch(self.spark, f"{self.path}/_folding")
+        self._writer(self.read(partitions), F.lit(0)).parquet(staged.location)
+        self._pending.write_text(staged.location)
         self.finish_pending()
+        staged.remove()
 
     def finish_pending(self) -> None:
-        """Complete the last upsert if it was stopped. Call it before deriving new rows from stored ones."""
-        if self._pending.has_content():
-            writer = self._sorted_writer(self._scan(self._staged))
+        """Complete the last fold if it was stopped. Call it before deriving new rows from stored ones."""
+        if staged := self._pending.read_text():
+            writer = self._sorted_writer(self._scan(staged))
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
             self._pending.write_text("")
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_upsert/rows"
-
     @property
     def _pending(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_upsert/state")
+        return SharedPath(self.spark, f"{self.path}/_folding/pending")
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(path)
+        name, data_type, *_ = self.partitioning
+        return read_if_present(self.spark, path, f"{self.schema}, revision INT, {name} {data_type}")
 
     def _partition(self) -> Column:
-        return self.partitioning.of(F.col(self.partitioning.source)).alias(self.partitioning.name)
+        return self.partitioning.of(F.col(self.partitioning.source))
+
+    def _folders(self, rows: DataFrame, partition: Column) -> list[str]:
+        return [folder for (folder,) in rows.select(partition.cast("string")).distinct().collect()]
 
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others, [rows[name].eqNullSafe(others[name]) for name in self.key], "left_anti")
+    def _in(self, folders: Collection[str]) -> Column:
+        return F.col(self.partitioning.name).cast("string").isin(folders)
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, revision: Column) -> None:
         with scratch_scope():
             # A stateful stream hands over its batches in a session that cannot rebalance.
             if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
                 rows = materialize(rows, self.spark)
-            self._writer(rows).parquet(self.path, "append")
+            self._writer(rows, revision).parquet(self.path, "append")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, revision: Column) -> DataFrameWriter:
         """Rebalancing merges small partitions into one file each and splits large ones over many tasks."""
-        placed = rows.select(*self.columns, self._partition())
-        return self._sorted_writer(placed.hint("rebalance", self.partitioning.name))
+        name = self.partitioning.name
+        placed = rows.select(*self.columns, revision.alias("revision"), self._partition().alias(name))
+        return self._sorted_writer(placed.hint("rebalance", name))
 
     def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
-        name = self.partitioning.name
-        return placed.sortWithinPartitions(name, self.partitioning.source).write.partitionBy(name)
+        name, order = self.partitioning.name, self.sorted_by or (self.partitioning.source,)
+        return placed.sortWithinPartitions(name, *order).write.partitionBy(name)

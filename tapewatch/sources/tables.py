@@ -33,9 +33,17 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread(rows) if _leaves_cores_idle(rows) else rows
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: an ``id`` that follows from its path and time, that time, its ``body`` and its ``path``."""
+    return spark.read.format("binaryFile").load(path).selectExpr(
+        "xxhash64(path, modificationTime) AS id", "modificationTime", "CAST(content AS STRING) AS body", "path"
+    )
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``. By default all that are there form the first batch."""
-    reader = spark.readStream.schema(schema)
+    # Spark would otherwise pass over a new file whose time lies a week before that of the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():

@@ -19,11 +19,11 @@ from tapewatch.sources.files import SharedPath
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class _Scratch(SharedPath):
+class Scratch(SharedPath):
     """A newly named folder for one intermediate result: the only kind of path this library removes."""
 
-    def __init__(self, spark: SparkSession):
-        self.location = new_folder(spark, "scratch")
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self.location = f"{parent}/scratch-{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
         super().__init__(spark, self.location)
 
     def remove_when_done(self) -> None:
@@ -36,7 +36,7 @@ class _Scratch(SharedPath):
         self._fs.delete(self._path, True)
 
 
-_scope: ContextVar[list[_Scratch] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The files last until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = spark or rows.sparkSession
-    scratch = _Scratch(spark)
+    scratch = Scratch(spark)
     with settings.defaults(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(scratch.location)
     scratch.remove_when_done()
@@ -75,7 +75,7 @@ def materialize_by(rows: DataFrame, key: str) -> DataFrame:
     Spark keeps track of buckets for catalog tables only. The entry is dropped again once the scan is planned.
     """
     spark, table = rows.sparkSession, f"tapewatch_{uuid.uuid4().hex}"
-    scratch = _Scratch(spark)
+    scratch = Scratch(spark)
     buckets = min(settings.shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     rows.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=scratch.location, compression="zstd")
     scratch.remove_when_done()
@@ -88,7 +88,7 @@ def materialize_by(rows: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so a long-lived job leaves no trail."""
-    made: list[_Scratch] = []
+    made: list[Scratch] = []
     token = _scope.set(made)
     try:
         yield

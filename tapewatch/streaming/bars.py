@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.times import MINUTE, floor_time
+from tapewatch.functions.times import MINUTE, floor_time, in_slots
 from tapewatch.operators.bars import newest_bars
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quotes import encode_quotes
@@ -39,7 +39,7 @@ def last_published_table(spark: SparkSession, run: Run) -> KeyedTable:
 def start_trade_bars(reports: DataFrame, sink: str, run: Run) -> StreamingQuery:
     """Keep minute bars of a stream of trade reports in ``bars`` under the folder ``sink``.
 
-    Each trade is stored once in ``trades``, and the minutes that a batch touches are rebuilt from there. So a
+    Each trade is stored once in ``trades``, and only the minutes that a batch touches are read and rebuilt. So a
     repeated report counts once and a late one counts in its own minute, however late either comes.
     """
     spark = reports.sparkSession
@@ -49,9 +49,11 @@ def start_trade_bars(reports: DataFrame, sink: str, run: Run) -> StreamingQuery:
     def rebuild(batch: DataFrame, _: int) -> None:
         if trades.exists():
             delivered = materialize(usable_trades(batch))
-            trades.insert_new(delivered)
             touched = delivered.select("ticker", minute).distinct()
-            nearby = trades.partitions_of(delivered).select("*", minute)
+            starts = [start for (start,) in touched.select(F.unix_micros("minute")).distinct().collect()]
+            in_minutes = in_slots("ts", starts, MINUTE)
+            trades.insert_new(delivered, in_minutes)
+            nearby = trades.read(trades.near(delivered) & in_minutes).select("*", minute)
             concerned = lookup_join(nearby, touched, touched.columns, "left_semi")
         else:
             trades.insert_new(usable_trades(batch))

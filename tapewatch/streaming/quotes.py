@@ -34,8 +34,9 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def latest_quote_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A batch changes most tickers anyway, so this table is folded at once and suits any Parquet reader."""
     schema = f"ticker STRING, message_id BIGINT, event_time TIMESTAMP, {MEASURE_FIELDS}, quotes BIGINT"
-    return KeyedTable(spark, path, schema, ("ticker",), by_hash("ticker"))
+    return KeyedTable(spark, path, schema, ("ticker",), by_hash("ticker"), max_revisions=0)
 
 
 def start_quote_log(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.times import DAY
+from tapewatch.functions.times import DAY, HOUR
 from tapewatch.model.detector import Detector
 from tapewatch.model.store import load_model
 from tapewatch.operators.bars import clean_prices
@@ -12,7 +12,7 @@ from tapewatch.operators.quotes import valid_quotes
 from tapewatch.operators.refresh import FeatureTable
 from tapewatch.operators.requests import OK, check_requests, predictions, with_scores
 from tapewatch.schemas import REQUEST, ROLLING_FIELDS, VERDICT_FIELDS
-from tapewatch.sources.keyed_table import KeyedTable, by_date
+from tapewatch.sources.keyed_table import KeyedTable, by_date, by_hour
 from tapewatch.sources.tables import spread_stream, stream_table, table_path
 from tapewatch.sources.topic import stored_topic
 from tapewatch.sources.workspace import materialize, new_folder
@@ -27,12 +27,17 @@ _PREDICTION = (
 
 def scored_bar_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"ticker STRING, ts TIMESTAMP, {_SCORED_FIELDS}, fetched_at TIMESTAMP"
-    return KeyedTable(spark, path, schema, ("ticker", "ts"), by_date("ts"))
+    return KeyedTable(spark, path, schema, ("ticker", "ts"), by_date("ts"), sorted_by=("ticker", "ts"))
 
 
 def scored_quote_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = f"ticker STRING, event_time TIMESTAMP, {_SCORED_FIELDS}, message_id BIGINT"
-    return KeyedTable(spark, path, schema, ("ticker", "event_time"), by_date("event_time"))
+    schema, key = f"ticker STRING, event_time TIMESTAMP, {_SCORED_FIELDS}, message_id BIGINT", ("ticker", "event_time")
+    return KeyedTable(spark, path, schema, key, by_hour("event_time"), sorted_by=key)
+
+
+def quote_scores(spark: SparkSession, path: str, detector: Detector) -> FeatureTable:
+    """The table at ``path`` as one that scores what it is given. Quotes come once a minute, so an hour is history."""
+    return FeatureTable(scored_quote_table(spark, path), "message_id", HOUR, detector.detect)
 
 
 def prediction_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -52,7 +57,7 @@ def start_bar_scoring(versions: DataFrame, detector: Detector, sink: str, run: R
 
 def start_quote_scoring(messages: DataFrame, detector: Detector, sink: str, run: Run) -> StreamingQuery:
     """Keep one scored row per ticker and event time in the table at ``sink``; the greatest message id counts."""
-    scored = FeatureTable(scored_quote_table(messages.sparkSession, sink), "message_id", DAY, detector.detect)
+    scored = quote_scores(messages.sparkSession, sink, detector)
     quotes = valid_quotes(messages).select(*scored.inputs)
     return run.each_batch(quotes, lambda batch, _: scored.refresh(materialize(batch)))
 
@@ -84,7 +89,7 @@ def stream_score_quotes(spark: SparkSession, data_dir: str, output: str | None =
     run, sink = Run(f"{folder}/checkpoint"), f"{folder}/quotes"
     messages = stored_topic(data_dir).subscribe(spark, run.checkpoint)
     start_quote_scoring(messages, load_model(spark, data_dir), sink, run).awaitTermination()
-    return scored_quote_table(spark, sink).read().drop("message_id", "date")
+    return scored_quote_table(spark, sink).read().drop("message_id", "hour")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

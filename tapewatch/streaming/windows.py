@@ -20,7 +20,7 @@ WINDOW_STATS = (
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The latest statistics of every window. Only recent windows change, so a batch rewrites an hour or two."""
+    """The latest statistics of every window."""
     return KeyedTable(spark, path, WINDOW_STATS, ("ticker", "window_start"), by_hour("window_start"))
 
 

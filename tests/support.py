@@ -1,6 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -34,10 +34,10 @@ def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
-    """Run DuckDB SQL over the standard tables in a folder."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = schemas.TABLES) -> pd.DataFrame:
+    """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tapewatch import schemas
-from tapewatch.functions.times import DAY, HOUR, MINUTE
+from tapewatch.functions.times import DAY, HOUR, MINUTE, in_slots
 from tapewatch.operators.bars import bar_fault, for_tickers, lookback
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import group_quantiles, quantile
@@ -99,6 +99,13 @@ def test_a_bar_fails_for_its_first_fault(spark):
     assert {tuple(row)[:-1]: row.reason for row in faults} == cases
 
 
+@pytest.mark.parametrize("minutes", [[], [5], [9, 3, 4, 700], range(0, 900, 3)])
+def test_a_slot_condition_keeps_the_slots_and_little_else(spark, minutes):
+    times = spark.range(1000).selectExpr("id", "timestamp(60 * id + 59) AS ts")
+    kept = {row.id for row in times.where(in_slots("ts", [60_000_000 * each for each in minutes], MINUTE)).collect()}
+    assert kept == set(minutes) or len(minutes) > 100 and set(minutes) < kept < set(range(max(minutes) + 1))
+
+
 def test_vendor_exports_become_bars(spark, tmp_path):
     # A made-up export.
     export = "Date,Close,Volume,Dividends\n2025-01-10 09:30:00-05:00,1.5,12.9,0\n2025-01-13,,7,0\n"

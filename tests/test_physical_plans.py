@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tapewatch.catalog import standard_jobs
+from tapewatch.functions.times import MINUTE
+from tapewatch.operators.trades import report_bars
+from tapewatch.sources.workspace import materialize
 from tests.support import TINY_LIMITS, configured
 
 JOBS = standard_jobs()
@@ -39,6 +42,16 @@ def test_trades_become_bars_with_features_in_one_shuffle(plan_of):
     assert plan_of("unusual_volume_hours")[0].count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("minutes", "shuffles"), [(1000, 1), (1, 2)], ids=["hot ticker", "hot bar"])
+def test_a_hot_tickers_trades_are_shuffled_once_unless_one_bar_is_hot(spark, capsys, minutes, shuffles):
+    columns = "-id trade_id", "'A' ticker", f"timestamp(id % {minutes} * 60) ts", "1D price", "1L volume"
+    with configured(spark, TINY_LIMITS):
+        bars = report_bars(materialize(spark.range(5000).selectExpr(*columns)), MINUTE)
+    bars.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert [row.trades for row in bars.collect()] == [5000 // minutes] * minutes
+
+
 def test_the_lookback_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(ts,", plan_of("ticker_analysis")[1])
 

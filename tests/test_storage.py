@@ -1,20 +1,31 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.functions.times import DAY
 from tapewatch.operators.features import bar_features
-from tapewatch.plans.bars import bar_store, merge_bars, union_bar_history
+from tapewatch.plans.bars import (
+    bar_store,
+    daily_bars_upsert,
+    last_delivery_cut,
+    merge_bars,
+    store_history,
+    union_bar_history,
+)
+from tapewatch.plans.bars_sql import DAILY_BARS_UPSERT
 from tapewatch.plans.features import refresh_daily_features
 from tapewatch.plans.quality import validate_bars
 from tapewatch.sources.json_records import read_records, write_records
 from tapewatch.sources.keyed_table import KeyedTable, by_date
+from tapewatch.sources.tables import read_table
 from tapewatch.sources.workspace import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, at, bar, frame, records
+from tests.support import assert_same_rows, at, bar, frame, records, run_sql
 
 START = at("2024-01-01")
 NOTES = "ts TIMESTAMP, name STRING, note STRING"
@@ -36,11 +47,26 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).glob("*=*/*.parquet"))
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, notes):
-    before = data_files(notes.path)
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_upsert_writes_only_its_own_rows(spark, notes):
     for _ in range(2):
+        before = data_files(notes.path)
         notes.upsert(frame(spark, [(START, None, "new"), (START + 2 * DAY, "a", "new")], NOTES))
         assert contents(notes) == [(1, "a", "old"), (1, None, "new"), (2, "a", "old"), (3, "a", "new")]
+        assert before < data_files(notes.path) and rows_in(data_files(notes.path) - before) == 2
+
+
+def test_a_much_revised_partition_is_folded_and_no_staged_copy_remains(spark, notes):
+    before, table = data_files(notes.path), replace(notes, max_revisions=2)
+    for note, stored_rows in (("first", 4), ("second", 5), ("third", 3), (None, 4)):
+        table.upsert(frame(spark, [(START, "a", note)], NOTES))
+        assert contents(table) == [(1, "a", note), (1, None, "old"), (2, "a", "old")]
+        assert rows_in(set(Path(table.path).rglob("*.parquet"))) == stored_rows
+    table.fold()
+    assert spark.read.parquet(table.path).count() == 3
     assert [path.parent.name for path in before & data_files(notes.path)] == ["date=2024-01-02"]
 
 
@@ -51,10 +77,10 @@ def test_insert_new_leaves_stored_keys_alone(spark, notes):
 
 
 def test_an_upsert_stopped_while_swapping_partitions_loses_nothing(spark, notes, monkeypatch):
-    finish = KeyedTable.finish_pending
+    finish, notes = KeyedTable.finish_pending, replace(notes, max_revisions=0)
 
     def stop_halfway(table: KeyedTable) -> None:
-        if Path(table.path, "_upsert/state").exists():
+        if Path(table.path, "_folding/pending").exists():
             frame(spark, [], NOTES).write.mode("overwrite").parquet(f"{table.path}/date=2024-01-01")
             raise OSError("stopped")
 
@@ -73,11 +99,25 @@ def test_merging_the_same_or_an_older_delivery_changes_no_row(spark, tmp_path):
     history = [bar("A", START, 1.0, 1, fetch=5), bar("A", START + DAY, 2.0, 2, fetch=5)]
     delivery = [bar("A", START + DAY, None, None, fetch=9), bar("B", START, 3.0, 3, fetch=9)] * 2
     older = [bar("A", START, 7.0, 7, fetch=1), bar("B", START, 7.0, 7, fetch=1)]
-    merge_bars(store, frame(spark, history, schemas.BAR))
+    store_history(store, frame(spark, history, schemas.BAR))
     for rows in (delivery, delivery, older):
         merge_bars(store, frame(spark, rows, schemas.BAR))
         stored = [(row["close"], row["outcome"]) for row in records(store.read(), "ticker", "ts")]
         assert stored == [(1.0, "kept"), (None, "updated"), (3.0, "inserted")]
+        assert rows_in(data_files(store.path)) == 4
+
+
+@pytest.mark.parametrize("left_behind", ["an empty folder", "uncommitted files", "half a commit", "a finished run"])
+def test_the_upsert_job_gives_the_same_rows_whatever_an_earlier_run_left(spark, small_dir, tmp_path, left_behind):
+    versions = read_table(spark, small_dir, "daily_bars")
+    if left_behind == "uncommitted files":
+        versions.write.parquet(f"{tmp_path}/_temporary/0/_temporary/attempt/month=2024-01-01")
+    elif left_behind == "half a commit":
+        history = versions.where((F.col("fetched_at") <= last_delivery_cut(versions)) & (F.col("ts") < START))
+        store_history(bar_store(spark, str(tmp_path)), history)
+    elif left_behind == "a finished run":
+        daily_bars_upsert(spark, small_dir, str(tmp_path))
+    assert_same_rows(daily_bars_upsert(spark, small_dir, str(tmp_path)), run_sql(DAILY_BARS_UPSERT, small_dir))
 
 
 def test_a_refreshed_table_equals_a_run_over_everything(spark, either_plan, tmp_path):
@@ -116,6 +156,30 @@ def test_a_refresh_leaves_unaffected_months_untouched(spark, tmp_path):
     assert {file.parent.name for file in before ^ data_files(path)} == {"month=2024-02-01"}
 
 
+def test_scattered_corrections_write_only_the_rows_that_depend_on_them(spark, tmp_path):
+    path, tickers = str(tmp_path / "features"), "ABCDEFGHIJKL"
+    history = [bar(ticker, START + day * DAY, 1.0 + day, day) for ticker in tickers for day in range(365)]
+    refresh_daily_features(frame(spark, history, schemas.BAR), path)
+    before = data_files(path)
+    corrections = [bar(ticker, START + 30 * month * DAY, 9.0, 9, fetch=1) for month, ticker in enumerate(tickers)]
+    stored = refresh_daily_features(frame(spark, corrections, schemas.BAR), path)
+    assert before < data_files(path) and rows_in(data_files(path) - before) == 20 * len(corrections)
+    expected = bar_features(frame(spark, history + corrections, schemas.BAR))
+    assert_same_rows(stored.select(*expected.columns), expected, exact=True)
+
+
+def test_a_refresh_that_committed_only_its_first_rows_is_completed_by_the_rerun(spark, tmp_path, monkeypatch):
+    path, upsert = str(tmp_path / "features"), KeyedTable.upsert
+    rows = [*(bar("A", START + day * DAY, 1.0 + day, day) for day in range(60)), bar("A", START + 29 * DAY, 9.0, 9, 1)]
+    refresh_daily_features(frame(spark, rows[:-1], schemas.BAR), path)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", lambda table, new: upsert(table, new.where(F.col("ts") < at("2024-02-01"))))
+        refresh_daily_features(frame(spark, rows[-1:], schemas.BAR), path)
+    stored = refresh_daily_features(frame(spark, rows[-1:], schemas.BAR), path)
+    expected = bar_features(frame(spark, rows, schemas.BAR))
+    assert_same_rows(stored.select(*expected.columns), expected, exact=True)
+
+
 def test_reruns_replace_the_bar_table_and_checked_bars_add_up_to_it(spark, rough_dir, tmp_path):
     counts = [union_bar_history(spark, rough_dir, f"{tmp_path}/bars").count() for _ in range(2)]
     faulty = validate_bars(spark, rough_dir, f"{tmp_path}/checked").count()
