@@ -3,7 +3,8 @@
 Either kind delivers ``schemas.MESSAGE`` rows, so the jobs do not know which one they read.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +12,45 @@ from pyspark.sql import functions as F
 
 from tapewatch import schemas
 from tapewatch.sources.files import SharedPath
-from tapewatch.sources.tables import spread_stream, stream_files, table_path
+from tapewatch.sources.tables import read_if_present, replace_table, spread_stream, stream_files, table_path
 
 Position = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_TASK_BITS = 20
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class path."""
+    """Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class path.
+
+    ``options`` go to the connector as they are, for example ``{"kafka.security.protocol": "SASL_SSL"}``. They may
+    hold secrets, so they are left out when a topic is printed.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "earliest") -> DataFrame:
         """The messages as a stream. ``start`` counts on a first start only; Spark keeps the offsets."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+        options = self._connection | {"subscribe": self.name, "startingOffsets": start}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the text column ``message`` as unkeyed UTF-8 messages."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         values = messages.select(F.encode("message", "UTF-8").alias("value"))
-        values.write.format("kafka").options(**options).save()
+        values.write.format("kafka").options(**self._connection | {"topic": self.name}).save()
+
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages; every delivery adds files."""
+    """Parquet files of messages, for one publisher at a time. Every delivery adds files."""
 
     path: str
     files_per_batch: int | None = None
@@ -52,44 +62,54 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "earliest") -> DataFrame:
         """The messages as a stream. ``latest`` passes over the files that are there on a first start."""
         stream = stream_files(spark, self.path, schemas.MESSAGE, self.files_per_batch)
-        if (joined_after := self._joined_after(spark, checkpoint, start)) is not None:
-            stream = stream.where(F.unix_micros("_metadata.file_modification_time") > joined_after)
+        if passed_over := self._passed_over(spark, checkpoint, start):
+            stream = stream.where(f"xxhash64(_metadata.file_path) NOT IN ({', '.join(map(str, passed_over))})")
         return spread_stream(stream, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Store the text column ``message`` as unkeyed UTF-8 messages that arrive now."""
-        now = F.current_timestamp()
+        """Store the text column ``message`` as unkeyed UTF-8 messages that arrive now, with ids above all earlier."""
+        row_in_task = F.monotonically_increasing_id() % 2**33
+        number = F.shiftleft(row_in_task, _TASK_BITS) + F.spark_partition_id() + 1
         messages.select(
-            F.xxhash64("message", now).alias("message_id"),
-            now.alias("arrived_at"),
+            (self._newest_id(messages.sparkSession) + number).alias("message_id"),
+            F.current_timestamp().alias("arrived_at"),
             F.encode("message", "UTF-8").alias("value"),
         ).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.MESSAGE).parquet(self.path)
-
-    def _joined_after(self, spark: SparkSession, checkpoint: str, start: Position) -> int | None:
-        """The time of the newest file that the subscriber passed over, kept with its checkpoint."""
-        note = f"{checkpoint}/joined_after"
+        return read_if_present(spark, self.path, schemas.MESSAGE)
+
+    def _newest_id(self, spark: SparkSession) -> int:
+        """The greatest id so far, or 0. A note of the last answer lets the scan skip the files up to that."""
+        note = SharedPath(spark, f"{self.path}/_newest_id")
+        known = int(note.read_text() or 0)
+        newest = self.read(spark).where(F.col("message_id") > known).agg(F.max("message_id")).first()[0] or known
+        note.write_text(str(newest))
+        return newest
+
+    def _passed_over(self, spark: SparkSession, checkpoint: str, start: Position) -> list[int]:
+        """Hashes of the paths that were there when the subscriber joined. The paths are kept with its checkpoint."""
+        note = f"{checkpoint}/passed_over"
         if start == "latest" and not SharedPath(spark, f"{checkpoint}/metadata").exists():
-            newest = F.max(F.unix_micros("_metadata.file_modification_time")).alias("micros")
-            self.read(spark).agg(newest).write.mode("overwrite").json(note)
+            files = spark.read.schema(schemas.MESSAGE).parquet(self.path).select("_metadata.file_path")
+            replace_table(files.distinct(), note)
         if not SharedPath(spark, note).exists():
-            return None
-        return spark.read.schema("micros BIGINT").json(note).first().micros
+            return []
+        paths = spark.read.schema("file_path STRING").parquet(note)
+        return [path for (path,) in paths.select(F.xxhash64("file_path")).collect()]
 
 
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
     """``kafka://host:port[,host:port]/topic`` names a Kafka topic; anything else is a message folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, kafka_options or {})
 
 
 def stored_topic(data_dir: str) -> FolderTopic:

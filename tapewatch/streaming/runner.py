@@ -4,14 +4,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapewatch import settings
 from tapewatch.sources.workspace import scratch_scope
 
 # Given in place of a sink's path, this prints the rows.
 CONSOLE = "console"
 
-_ALL_ROWS = 2**31 - 2
+# A backlog is one batch, so that none of it is late, and all its windows are state at once. RocksDB holds them on
+# disk rather than on the heap, and checkpoints only their changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -21,10 +31,6 @@ class Run:
     checkpoint: str
     every: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -34,13 +40,23 @@ class Run:
             with scratch_scope():
                 handle(rows, batch_id)
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(scoped))
+        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(scoped))
 
     def to_console(self, stream: DataFrame, mode: str = "append") -> StreamingQuery:
-        """Print every row in full. This is for watching a small feed; give a large one a table."""
-        writer = stream.writeStream.outputMode(mode).format("console")
-        return self.start(writer.options(truncate=False, numRows=_ALL_ROWS))
+        """Print every row in full, as a line of JSON. Rows are fetched a partition at a time, never a whole batch."""
+
+        def show(rows: DataFrame, _: int) -> None:
+            for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+                print(line)
+
+        return self.each_batch(stream, show, mode)
 
     def to_files(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet table through Spark's file sink, which takes each batch exactly once."""
-        return self.start(stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        return self._start(stream, stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+
+    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        """State goes to RocksDB unless the session, or the checkpoint being resumed, names another store."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        with settings.defaults(stream.sparkSession, _STATE_STORE):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
