@@ -4,15 +4,23 @@ On its own the built-in ignores whatever follows the first value, takes single q
 into a string. Here a text must be exactly one JSON value. The only extensions are the bare ``NaN``,
 ``Infinity`` and ``-Infinity`` that Python senders write.
 
-The parser's own limits apply: a text with over 1,000 levels of nesting, 1,000 digits in a number or 50,000
-characters in a key is unreadable. What a repeated key means is left open.
+Keys, strings and numbers may have any length. Only nesting beyond 1,000 levels, which would overflow the parser's
+stack, makes a text unreadable. What a repeated key means is left open.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
+_ANY_LENGTH = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+    "maxNumLen": _ANY_LENGTH,
+    "maxStringLen": _ANY_LENGTH,
+}
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY_CHARS = 25_000
+_LONG_KEY = rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}}){{{_LONG_KEY_CHARS},}}+"(?=\s*+:)'
 _FOREIGN_INFINITY = r"INF|\+Infinity"
 _COULD_BE_ANOTHER_TYPE = r"^([-0-9\[{]|true|false|NaN|Infinity)"
 
@@ -27,7 +35,7 @@ def with_document(
     # The text goes into an envelope that ends with its hash. The parser gets as far as that seal, with a
     # single value in the list, only if the text is neither cut off nor followed by anything.
     seal = F.hash(text)
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"values":['), _short_keys(text), F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, f"values ARRAY<{data_type}>, seal INT, mismatch STRING", _OPTIONS)
     outside_strings = F.regexp_replace(text, _STRING_TOKEN, "")
     foreign = (text.contains("INF") | text.contains("+Inf")) & outside_strings.rlike(_FOREIGN_INFINITY)
@@ -53,3 +61,10 @@ def string_value(variant: Column) -> Column:
 
 def is_number(variant: Column) -> Column:
     return F.schema_of_variant(variant).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+
+
+def _short_keys(text: Column) -> Column:
+    """Blank the well-formed keys that are too long for the parser. No declared field has such a name."""
+    up_to_long_key = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING_TOKEN})*+){_LONG_KEY}'
+    blanked = F.regexp_replace(text, up_to_long_key, '$1""')
+    return F.when(F.octet_length(text) > 2 * _LONG_KEY_CHARS, blanked).otherwise(text)

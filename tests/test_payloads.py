@@ -1,9 +1,9 @@
 """JSON validation, compared with Python's own parser. All payloads are made up, many deliberately corrupted."""
 
 import json
-import math
 import random
 import re
+import sys
 from datetime import UTC, datetime
 
 import pytest
@@ -24,7 +24,9 @@ ODD_VALUES = [
     *('""', '" "', '"12.5"', '"-3"', '"1e3"', '"1,200"', '" 7"', '"NaN"', '"null"', '"true"', '"[]"', '"INFY"'),
     *('"\\u00e9\\n\\"x\\\\"', '"é市場"', '"bad \\x escape"', '"raw\ttab"', "'single'"),
     *("[]", "{}", "[1]", '{"a": [1, {"b": null}]}', "[1,]", "[1,,2]", '{"a" 1}', '"2025-01-10 09:30:00-05:00"'),
+    *("1." + "5" * 1200, "9" * 1200, "-0." + "0" * 60_000 + "1"),
 ]
+LONG_KEYS = ["k" * 60_000, '\\"🙂\\u00e9' * 30_000, "k" * 60_000 + "\\x", "k" * 60_000 + "\t"]
 
 
 def variations(template: str, sound: list[str]) -> list[str]:
@@ -34,6 +36,7 @@ def variations(template: str, sound: list[str]) -> list[str]:
     texts += [template % (*sound[:i], odd, *sound[i + 1 :]) for i in range(len(sound)) for odd in ODD_VALUES]
     texts += [whole + tail for tail in (" x", ",", "}", "]", whole, f",{whole}", "\n1", ',"a":1', "/**/", "\0")]
     texts += [f"[{whole}]", f"\ufeff{whole}", whole.upper(), whole.replace('"', "'"), json.dumps(whole)]
+    texts += [whole.replace('"note"', f'"{key}": ["{key}"], "{key}2"') for key in LONG_KEYS]
     texts += [whole[:length] for length in range(len(whole))]
     rng = random.Random(3)
     for _ in range(3000):
@@ -50,7 +53,7 @@ def load(text: str | bytes | None):
 
 
 def finite_number(value) -> float | None:
-    return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+    return float(value) if type(value) in (int, float) and abs(value) <= sys.float_info.max else None
 
 
 def instant(value) -> datetime | None:
