@@ -1,47 +1,67 @@
 """One model per ticker. The models are rows of a table, grown and applied in tasks and never collected.
 
-A models folder holds ``forests``, with each ticker's scaler and its nodes as arrays, and ``thresholds``.
+A models folder holds ``thresholds`` and ``fitted``. The part ``trees`` of that has one narrow row per tree, of about
+two kilobytes, and the part ``scores`` has the training scores that were worked out while the trees were at hand.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapewatch.model.detector import Detector, Scorer, matrix, prediction
-from tapewatch.model.forest import NODE_COLUMNS, Forest, Nodes, grow_trees
+from tapewatch.model.forest import Forest, Nodes, grow_trees
 from tapewatch.model.scaler import Scaler, fit_scalers
 from tapewatch.model.store import ModelError
-from tapewatch.model.training import FEWEST_TRAINING_ROWS, ForestSettings, draw_pool, pool_matrix, scale_thresholds
+from tapewatch.model.training import (
+    FEWEST_TRAINING_ROWS,
+    ForestSettings,
+    draw_pool,
+    pool_matrix,
+    pool_size,
+    scale_thresholds,
+)
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import group_quantiles
 from tapewatch.schemas import FEATURES
 from tapewatch.settings import max_group_rows, shuffle_partitions
-from tapewatch.sources.tables import replace_table
+from tapewatch.sources.files import SharedPath
+from tapewatch.sources.tables import read_if_present, replace_table
 from tapewatch.sources.workspace import materialize
 
+_NODE_ARRAYS = {"node_no": np.int32, "size": np.int32, "feature_idx": np.int8, "threshold": np.float64}
+_TREE = (
+    "tree_id INT, mean ARRAY<DOUBLE>, scale ARRAY<DOUBLE>, "
+    "node_no ARRAY<INT>, size ARRAY<INT>, feature_idx ARRAY<TINYINT>, threshold ARRAY<DOUBLE>"
+)
+_SCORE = "ts TIMESTAMP, close DOUBLE, ticker_rows BIGINT, anomaly_score DOUBLE"
 _TABLES = {
-    "forests": (
-        "ticker STRING, mean ARRAY<DOUBLE>, scale ARRAY<DOUBLE>, sample_size BIGINT, tree_id ARRAY<BIGINT>, "
-        "node_no ARRAY<BIGINT>, depth ARRAY<BIGINT>, size ARRAY<BIGINT>, feature_idx ARRAY<BIGINT>, "
-        "threshold ARRAY<DOUBLE>"
-    ),
-    "thresholds": "ticker STRING, score_offset DOUBLE, contamination DOUBLE, bar_interval STRING",
+    "trees": ("fitted/part=trees", _TREE),
+    "scores": ("fitted/part=scores", _SCORE),
+    "thresholds": ("thresholds", "score_offset DOUBLE, contamination DOUBLE, bar_interval STRING"),
 }
-_SCORED = "ticker STRING, ts TIMESTAMP, close DOUBLE, ticker_rows BIGINT, anomaly_score DOUBLE"
 
 
 def train_per_ticker(
     rows: DataFrame, folder: str, bar_interval: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Fit and save a model for every ticker with enough complete feature rows, and label those rows."""
-    rows = materialize(rows.select("ticker", "ts", *FEATURES))
+    """Fit and save a model for every ticker with enough complete feature rows, and label those rows.
+
+    A ticker is grown and scored in one pass, unless it has more rows than its trees can draw from.
+    """
+    spark, rows = rows.sparkSession, materialize(rows.select("ticker", "ts", *FEATURES))
     scalers = materialize(fit_scalers(rows, ["ticker"]).withColumnRenamed("training_rows", "ticker_rows"))
     sizes = scalers.select("ticker", "ticker_rows")
-    counted = lookup_join(rows, sizes, ["ticker"])
-    forests = replace_table(_grow_forests(counted, scalers, settings), f"{folder}/forests")
-    scored = materialize(_score(counted, forests.join(sizes, "ticker")))
+    fitted = _grow_forests(lookup_join(rows, sizes, ["ticker"]), scalers, settings)
+    replace_table(fitted, f"{folder}/fitted", ("part",), cluster=False)
 
+    scored = _read(spark, folder, "scores")
+    sampled = sizes.where(F.col("ticker_rows") > pool_size(settings.n_trees, settings.sample_size))
+    if not sampled.isEmpty():
+        scored = scored.unionByName(materialize(_score(rows, sampled, folder)))
     offsets = group_quantiles(scored, ["ticker"], "anomaly_score", settings.contamination, "score_offset")
     facts = {"contamination": F.lit(settings.contamination), "bar_interval": F.lit(bar_interval)}
     thresholds = replace_table(offsets.withColumns(facts), f"{folder}/thresholds")
@@ -52,24 +72,26 @@ def detect_per_ticker(rows: DataFrame, folder: str) -> DataFrame:
     """Score feature rows with their tickers' saved models. Without a model or a close the verdict is null."""
     rows = materialize(rows.select("ticker", "ts", *FEATURES))
     sizes = materialize(rows.groupBy("ticker").agg(F.count("*").alias("ticker_rows")))
-    forests, thresholds = (_read(rows.sparkSession, folder, name) for name in _TABLES)
-    scored = _score(lookup_join(rows, sizes, ["ticker"]), forests.join(sizes, "ticker"))
-    return _label(scored, thresholds).drop("ticker_rows")
+    return _label(_score(rows, sizes, folder), _read(rows.sparkSession, folder, "thresholds")).drop("ticker_rows")
 
 
 def load_ticker_model(spark: SparkSession, folder: str, ticker: str) -> Detector:
     """One ticker's model, ready for any of the scoring jobs."""
-    forest, threshold = (
-        _read(spark, folder, name).where(F.col("ticker") == ticker).limit(1).toArrow() for name in _TABLES
+    trees, threshold = (
+        _read(spark, folder, name).where(F.col("ticker") == ticker).toArrow() for name in ("trees", "thresholds")
     )
-    if not forest.num_rows or not threshold.num_rows:
+    if not trees.num_rows or not threshold.num_rows:
         raise ModelError(f"There is no model for {ticker!r} in {folder}")
-    mean, scale, nodes, sample_size = _unpack(forest)
+    mean, scale, nodes, sample_size = _unpack(trees)
     return Detector(Scorer(Scaler(mean, scale), nodes, sample_size), **threshold.drop("ticker").to_pylist()[0])
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(_TABLES[name]).parquet(f"{folder}/{name}")
+    """A part without rows has no folder, so only ``fitted`` itself has to be there."""
+    if not SharedPath(spark, f"{folder}/fitted").exists():
+        raise ModelError(f"There are no models in {folder}")
+    path, fields = _TABLES[name]
+    return read_if_present(spark, f"{folder}/{path}", f"ticker STRING, {fields}")
 
 
 def _label(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -78,39 +100,45 @@ def _label(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _grow_forests(counted: DataFrame, scalers: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Each task sees a ticker's bounded pool of rows, however long its history is."""
+    """Each task sees a ticker's bounded pool of rows, however long its history is. A whole history is also scored."""
     n_trees, sample_size, seed = settings.n_trees, settings.sample_size, settings.seed
+    schema = StructType.fromDDL(f"part STRING, ticker STRING, {_TREE}, {_SCORE}")
+    nothing, most_rows = to_arrow_schema(schema).empty_table(), pool_size(n_trees, sample_size)
 
     def grow(pool: pa.Table, scaler: pa.Table) -> pa.Table:
-        nodes = grow_trees(pool_matrix(pool), np.arange(n_trees), sample_size, np.random.default_rng(seed))
-        nodes = scale_thresholds(nodes, scaler["mean"][0].as_py(), scaler["scale"][0].as_py())
-        arrays = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in nodes.items()}
-        described = {name: scaler[name] for name in ("ticker", "mean", "scale")}
-        return pa.table({**described, "sample_size": [min(sample_size, len(pool))], **arrays})
-
-    enough = F.col("ticker_rows") >= FEWEST_TRAINING_ROWS
-    pools = draw_pool(counted.where(enough), F.col("ticker_rows"), n_trees, sample_size, F.lit(seed))
-    return _cogroup(pools, scalers.where(enough), "ticker").applyInArrow(grow, _TABLES["forests"])
-
-
-def _score(counted: DataFrame, forests: DataFrame) -> DataFrame:
-    """Deal a ticker's rows into chunks of bounded size and send its model to each of them."""
-
-    def score(rows: pa.Table, forest: pa.Table) -> pa.Table:
-        scores = pa.nulls(len(rows), pa.float64())
-        if len(rows) and len(forest):
-            mean, scale, nodes, sample_size = _unpack(forest)
-            x = (matrix(rows.select(FEATURES).columns) - mean) / scale
-            scores = pa.array(Forest(nodes, sample_size).scores(x), mask=np.isnan(x).any(axis=1))
-        # Times arrive labelled with the session's zone but have to go back labelled UTC.
-        ts = rows["ts"].cast(pa.timestamp("us", "UTC"))
-        kept = rows.select(["ticker", "close", "ticker_rows"])
-        return kept.add_column(1, "ts", ts).append_column("anomaly_score", scores)
-
-    chunks = F.ceil(F.col("ticker_rows") / max_group_rows(counted.sparkSession))
-    dealt = counted.withColumn("chunk", F.pmod(F.xxhash64("ts"), chunks))
-    copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    return _cogroup(dealt, copies, "ticker", "chunk").applyInArrow(score, _SCORED)
+        (facts,), parts = scaler.to_pylist(), {"trees": nothing.drop("part")}
+        if len(pool) >= FEWEST_TRAINING_ROWS:
+            nodes = grow_trees(pool_matrix(pool), np.arange(n_trees), sample_size, np.random.default_rng(seed))
+            parts["trees"] = _pack(scale_thresholds(nodes, facts["mean"], facts["scale"]), scaler)
+        if facts["ticker_rows"] <= most_rows:
+            parts["scores"] = _scores(pool, parts["trees"])
+        named = (rows.append_column("part", pa.repeat(name, len(rows))) for name, rows in parts.items())
+        return pa.concat_tables([nothing, *named], promote_options="default").combine_chunks()
+
+    pools = draw_pool(counted, F.col("ticker_rows"), n_trees, sample_size, F.lit(seed))
+    return _cogroup(pools, scalers, "ticker").applyInArrow(grow, schema)
+
+
+def _score(rows: DataFrame, sizes: DataFrame, folder: str) -> DataFrame:
+    """Deal the rows of the tickers in ``sizes`` into chunks of bounded size, and send a model to each of its chunks."""
+    trees = _read(rows.sparkSession, folder, "trees")
+    rows, trees = (lookup_join(side, sizes, ["ticker"]) for side in (rows, trees))
+    chunks = F.ceil(F.col("ticker_rows") / max_group_rows(rows.sparkSession))
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("ts"), chunks))
+    copies = trees.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    return _cogroup(dealt, copies, "ticker", "chunk").applyInArrow(_scores, f"ticker STRING, {_SCORE}")
+
+
+def _scores(rows: pa.Table, trees: pa.Table) -> pa.Table:
+    scores = pa.nulls(len(rows), pa.float64())
+    if len(rows) and len(trees):
+        mean, scale, nodes, sample_size = _unpack(trees)
+        x = (matrix(rows.select(FEATURES).columns) - mean) / scale
+        scores = pa.array(Forest(nodes, sample_size).scores(x), mask=np.isnan(x).any(axis=1))
+    # Times arrive labelled with the session's zone but have to go back labelled UTC.
+    ts = rows["ts"].cast(pa.timestamp("us", "UTC"))
+    kept = rows.select(["ticker", "close", "ticker_rows"])
+    return kept.add_column(1, "ts", ts).append_column("anomaly_score", scores)
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *key: str):
@@ -121,6 +149,20 @@ def _cogroup(left: DataFrame, right: DataFrame, *key: str):
     return left.cogroup(right)
 
 
-def _unpack(forest: pa.Table) -> tuple[list[float], list[float], Nodes, int]:
-    nodes = {name: forest[name][0].values.to_numpy() for name in NODE_COLUMNS}
-    return forest["mean"][0].as_py(), forest["scale"][0].as_py(), nodes, forest["sample_size"][0].as_py()
+def _pack(nodes: Nodes, scaler: pa.Table) -> pa.Table:
+    """One row per tree, with its nodes in order. Depths follow from the node numbers and are not stored."""
+    order = np.lexsort((nodes["node_no"], nodes["tree_id"]))
+    offsets = np.append(0, np.bincount(nodes["tree_id"]).cumsum())
+    trees = scaler.select(["ticker", "mean", "scale"]).take(np.zeros(len(offsets) - 1, int))
+    for name, number in _NODE_ARRAYS.items():
+        values = pa.array(nodes[name][order].astype(number), from_pandas=True)
+        trees = trees.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return trees.append_column("tree_id", pa.array(range(len(trees)), pa.int32()))
+
+
+def _unpack(trees: pa.Table) -> tuple[list[float], list[float], Nodes, int]:
+    """The scaler, the nodes and the sample size, which is the size of any root."""
+    nodes = {name: pc.list_flatten(trees[name]).to_numpy() for name in _NODE_ARRAYS}
+    nodes["tree_id"] = np.repeat(trees["tree_id"].to_numpy(), pc.list_value_length(trees["node_no"]).to_numpy())
+    nodes["depth"] = np.frexp(nodes["node_no"])[1] - 1
+    return trees["mean"][0].as_py(), trees["scale"][0].as_py(), nodes, int(nodes["size"][0])

@@ -1,5 +1,6 @@
 """The model folder: the Parquet tables ``model_scaler``, ``model_nodes`` and ``model_meta``."""
 
+from collections.abc import Collection
 from functools import reduce
 
 import numpy as np
@@ -36,8 +37,7 @@ def save_model(spark: SparkSession, detector: Detector, folder: str) -> None:
     scorer = detector.scorer
     facts = (detector.bar_interval, scorer.n_trees, scorer.sample_size, detector.contamination, detector.score_offset)
     meta = _frame(spark, "model_meta", [[fact] for fact in facts])
-    if SharedPath(spark, table_path(folder, "model_meta")).exists():
-        _write(meta.limit(0), folder, "model_meta")
+    _withdraw_threshold(meta, folder)
     save_scaler(spark, scorer.scaler, folder)
     is_leaf = _leaf_mask(scorer.nodes)
     nodes = [
@@ -48,6 +48,29 @@ def save_model(spark: SparkSession, detector: Detector, folder: str) -> None:
     _write(meta, folder, "model_meta")
 
 
+def copy_model(spark: SparkSession, source: str, folder: str) -> None:
+    """Replace the model in ``folder`` by the one in ``source``, table by table and in the order of ``save_model``."""
+    refuse_same_folder(spark, source, folder)
+    tables = model_tables(spark, source)
+    _withdraw_threshold(tables["model_meta"], folder)
+    for name, rows in tables.items():
+        replace_table(rows, table_path(folder, name))
+
+
+def refuse_same_folder(spark: SparkSession, saved: str, new: str) -> None:
+    """Guard a job that is meant to leave the ``saved`` model as it is."""
+    if SharedPath(spark, saved).is_same(SharedPath(spark, new)):
+        raise ModelError(f"{new} holds the saved model; choose another folder for the new one")
+
+
+def model_tables(spark: SparkSession, folder: str, names: Collection[str] = _PARTS) -> dict[str, DataFrame]:
+    """The tables of the model in ``folder`` by name, unchecked but for being there."""
+    for name in names:
+        if not SharedPath(spark, table_path(folder, name)).exists():
+            raise ModelError(f"The model's {_PARTS[name]} is missing: there is no {table_path(folder, name)}")
+    return {name: read_table(spark, folder, name) for name in names}
+
+
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     """Read and check only the scaler in ``folder``."""
     return _scaler_of(_collect(spark, folder, ["model_scaler"]), folder)
@@ -69,10 +92,7 @@ def load_model(spark: SparkSession, folder: str) -> Detector:
 
 def _collect(spark: SparkSession, folder: str, names: list[str]) -> pa.Table:
     """The named tables stacked, so that one Spark job reads them all and one limit guards their size."""
-    for name in names:
-        if not SharedPath(spark, table_path(folder, name)).exists():
-            raise ModelError(f"The model's {_PARTS[name]} is missing: there is no {table_path(folder, name)}")
-    tables = (read_table(spark, folder, name) for name in names)
+    tables = model_tables(spark, folder, names).values()
     stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
     rows = stacked.coalesce(1).limit(MAX_NODES + 1).toArrow()
     if rows.num_rows > MAX_NODES:
@@ -100,6 +120,11 @@ def _is_whole(nodes: Nodes, n_trees: int) -> bool:
     return 0 < n_trees == len(trees) and np.isin(needed, address).all()
 
 
+def _withdraw_threshold(meta: DataFrame, folder: str) -> None:
+    if SharedPath(meta.sparkSession, table_path(folder, "model_meta")).exists():
+        _write(meta.limit(0), folder, "model_meta")
+
+
 def _frame(spark: SparkSession, name: str, columns: list) -> DataFrame:
     schema = StructType.fromDDL(schemas.TABLES[name])
     return spark.createDataFrame(pa.table(list(map(pa.array, columns)), schema.fieldNames()), schema)

@@ -20,7 +20,7 @@ from tapewatch.model.detector import MAX_NODES, Detector, Scorer, matrix
 from tapewatch.model.forest import NODE_COLUMNS, Nodes, grow_trees
 from tapewatch.model.scaler import Scaler, fit_scalers
 from tapewatch.operators.bars import union_all
-from tapewatch.operators.quantiles import quantile
+from tapewatch.operators.quantiles import stored_with_quantile
 from tapewatch.schemas import FEATURES
 from tapewatch.sources.workspace import materialize
 
@@ -60,8 +60,8 @@ def train(rows: DataFrame, bar_interval: str, settings: ForestSettings = ForestS
     """Fit one model on complete feature rows, all tickers pooled, and label those rows with it."""
     rows = materialize(rows)
     scorer = fit_seeded_scorers(rows, [settings.seed], settings)[settings.seed]
-    scored = materialize(rows.withColumn("anomaly_score", scorer.score()))
-    offset = quantile(scored, "anomaly_score", settings.contamination)
+    scored = rows.withColumn("anomaly_score", scorer.score())
+    scored, offset = stored_with_quantile(scored, "anomaly_score", settings.contamination)
     detector = Detector(scorer, offset, settings.contamination, bar_interval)
     return Trained(detector, detector.label(scored))
 
@@ -105,14 +105,15 @@ def fit_scorers(row_sets: Sequence[DataFrame], seeds: Sequence[int], settings: F
     return fitted
 
 
-def draw_pool(rows: DataFrame, available: Column, n_trees: int, sample_size: int, salt: Column) -> DataFrame:
-    """A uniform sample of the ``available`` rows, with room for every tree to draw different ones.
+def pool_size(n_trees: int, sample_size: int) -> int:
+    """Room for every tree to draw different rows. The margin keeps a pool above one tree's sample beyond any doubt."""
+    return (n_trees + 1) * sample_size + 1024
 
-    Its size depends on the forest alone. The margin keeps it above one tree's sample beyond any doubt.
-    """
-    wanted = (n_trees + 1) * sample_size + 1024
+
+def draw_pool(rows: DataFrame, available: Column, n_trees: int, sample_size: int, salt: Column) -> DataFrame:
+    """A uniform sample of about ``pool_size`` of the ``available`` rows, or all of them if they are no more."""
     draw = F.shiftrightunsigned(F.xxhash64(salt, "ticker", "ts"), 11) / float(1 << 53)
-    return rows.withColumn("draw", draw).where(F.col("draw") * available < wanted)
+    return rows.withColumn("draw", draw).where(F.col("draw") * available < pool_size(n_trees, sample_size))
 
 
 def pool_matrix(pool: pa.Table) -> np.ndarray:

@@ -13,7 +13,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tapewatch import settings
@@ -30,7 +30,17 @@ SKETCH_ACCURACY = 10_000
 def quantile(rows: DataFrame, value: str, q: float) -> float | None:
     """The quantile of a column's non-null values. ``rows`` are read several times; only bins are collected."""
     values = _values(rows, (), value)
-    inside, low, high = values.agg(*_extent()).first()
+    return _search(values, q, *values.agg(*_extent()).first())
+
+
+def stored_with_quantile(rows: DataFrame, value: str, q: float) -> tuple[DataFrame, float | None]:
+    """``materialize`` and ``quantile`` together, which saves the pass that finds the values' range."""
+    extent = Observation()
+    stored = materialize(rows.observe(extent, *_extent(value)))
+    return stored, _search(_values(stored, (), value), q, **extent.get)
+
+
+def _search(values: DataFrame, q: float, inside: int, low: float | None, high: float | None) -> float | None:
     position, next_above = (inside - 1) * q, high
     while inside and low < high:
         ranged = values.withColumns({"low": F.lit(low), "high": F.lit(high)})
@@ -85,8 +95,8 @@ def _values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return rows.select(*by, F.col(value).alias(_VALUE)).dropna(subset=_VALUE)
 
 
-def _extent() -> list[Column]:
-    return [F.count("*").alias("inside"), F.min(_VALUE).alias("low"), F.max(_VALUE).alias("high")]
+def _extent(value: str = _VALUE) -> list[Column]:
+    return [F.count(value).alias("inside"), F.min(value).alias("low"), F.max(value).alias("high")]
 
 
 def _histogram(ranged: DataFrame, by: Sequence[str]) -> DataFrame:

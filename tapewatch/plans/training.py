@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import MINUTE, add_months, period_start
 from tapewatch.model.per_ticker import detect_per_ticker, train_per_ticker
 from tapewatch.model.scaler import fit_scaler
-from tapewatch.model.store import load_model, save_model, save_scaler
+from tapewatch.model.store import load_model, refuse_same_folder, save_model, save_scaler
 from tapewatch.model.training import ForestSettings, fit_scorers, fit_seeded_scorers, train
-from tapewatch.operators.bars import lookback, newest_time, union_all
+from tapewatch.operators.bars import Tickers, for_tickers, lookback, newest_time, union_all
 from tapewatch.operators.features import WARMUP_ROWS, bar_features, is_complete, strict, trade_bar_features
 from tapewatch.operators.joins import lookup_join
 from tapewatch.operators.quantiles import group_quantiles
@@ -56,9 +56,10 @@ def train_and_save(
     bar_interval: str = "1d",
     period: str = TRAINING_PERIOD,
     settings: ForestSettings = ForestSettings(),
+    tickers: Tickers = None,
 ) -> tuple[DataFrame, TrainingReport]:
     """Train on a fetched bar table and replace the model in the folder. Returns the labelled rows and counts."""
-    recent = lookback(versions, period)
+    recent = for_tickers(lookback(versions, period), tickers)
     series = Series.measure(recent)
     detector, labelled = train(bar_features(recent, strict, series).where(is_complete()), bar_interval, settings)
     save_model(versions.sparkSession, detector, model_folder)
@@ -194,6 +195,7 @@ def walk_forward_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a new model beside the saved one, and compare their verdicts on the last five days of hourly bars."""
     folder = output or new_folder(spark, "candidate-model")
+    refuse_same_folder(spark, data_dir, folder)
     train_and_save(read_table(spark, data_dir, "daily_bars"), folder)
     saved, new = load_model(spark, data_dir), load_model(spark, folder)
     hours = recent_features(read_table(spark, data_dir, "hourly_bars")).dropna(subset="close")

@@ -9,15 +9,16 @@ from tapewatch.functions.numbers import population_deviation
 from tapewatch.functions.times import utc_date
 from tapewatch.model.forest import EULER_GAMMA
 from tapewatch.model.inspection import convergence, node_traffic
-from tapewatch.model.store import load_model, load_scaler, save_model
+from tapewatch.model.store import copy_model, load_model, load_scaler, model_tables, save_model
 from tapewatch.model.training import ForestSettings
 from tapewatch.operators.features import bar_features
-from tapewatch.operators.quantiles import SKETCH_ACCURACY, quantile
+from tapewatch.operators.joins import lookup_join
+from tapewatch.operators.quantiles import SKETCH_ACCURACY, stored_with_quantile
 from tapewatch.plans.dashboard import period_features
 from tapewatch.plans.training import training_rows
 from tapewatch.schemas import FEATURES
 from tapewatch.sources.tables import read_table
-from tapewatch.sources.workspace import materialize, new_folder
+from tapewatch.sources.workspace import new_folder
 
 FLAGGED_SHARE = ForestSettings.contamination
 
@@ -26,8 +27,7 @@ def calibrate_threshold(spark: SparkSession, data_dir: str, output: str | None =
     """Save a copy of the model whose threshold flags 5% of today's training rows, and count the flags."""
     detector = load_model(spark, data_dir)
     rows = training_rows(read_table(spark, data_dir, "daily_bars"))
-    scores = materialize(rows.select(detector.scorer.score().alias("score")))
-    offset = quantile(scores, "score", FLAGGED_SHARE)
+    scores, offset = stored_with_quantile(rows.select(detector.scorer.score().alias("score")), "score", FLAGGED_SHARE)
     if offset is not None:
         recalibrated = replace(detector, score_offset=offset, contamination=FLAGGED_SHARE)
         save_model(spark, recalibrated, output or new_folder(spark, "recalibrated-model"))
@@ -93,18 +93,17 @@ def forest_size_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_export_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Package the saved model as one folder, load that, and list its splits in the features' own units."""
     folder = output or new_folder(spark, "exported-model")
-    save_model(spark, load_model(spark, data_dir), folder)
-    loaded = load_model(spark, folder)
-    position, size = F.col("feature_idx").cast("int"), F.col("size")
-    name, mean, scale = (F.get(F.lit(list(values)), position) for values in (FEATURES, *loaded.scorer.scaler))
+    copy_model(spark, data_dir, folder)
+    scaler, nodes, meta = model_tables(spark, folder).values()
+    size, is_inner = F.col("size"), F.col("feature_idx").isNotNull() & F.col("threshold").isNotNull()
     unbuilt_depth = F.when(size > 2, 2 * (F.ln(size - 1) + EULER_GAMMA) - 2 * (size - 1) / size).otherwise(size - 1)
-    return read_table(spark, folder, "model_nodes").select(
+    return lookup_join(nodes, scaler, ["feature_idx"], "left").select(
         "tree_id",
         "node_no",
         "depth",
         "size",
-        name.alias("feature"),
-        (mean + scale * F.col("threshold")).alias("raw_threshold"),
-        F.when(position.isNull(), F.col("depth") + unbuilt_depth).alias("path_length"),
-        F.lit(loaded.score_offset).alias("score_offset"),
+        F.when(is_inner, F.col("feature")).alias("feature"),
+        (F.col("mean") + F.col("scale") * F.col("threshold")).alias("raw_threshold"),
+        F.when(~is_inner, F.col("depth") + unbuilt_depth).alias("path_length"),
+        meta.select("score_offset").scalar().alias("score_offset"),
     )

@@ -1,18 +1,18 @@
 """What the jobs write, and the jobs whose results involve a clock or a sketch."""
 
 import json
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tapewatch import schemas
 from tapewatch.functions.times import DAY, HOUR
+from tapewatch.model.store import ModelError, load_model
 from tapewatch.operators.bars import newest_time
 from tapewatch.operators.quotes import QUOTE_FIELDS, valid_quotes
 from tapewatch.operators.trades import trading_within
 from tapewatch.plans import (
-    anomalies,
     bars,
     dashboard,
     feed,
@@ -22,8 +22,10 @@ from tapewatch.plans import (
     publishing_sql,
     records,
     shared_sql,
+    training,
     upkeep,
 )
+from tapewatch.sources.json_records import write_records
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topic import FolderTopic
 from tests.support import as_pandas, assert_same_rows, at, bar, frame, run_sql
@@ -33,29 +35,35 @@ def documents(folder: Path) -> list[dict]:
     return [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
 
 
-def test_the_hourly_run_reports_in_one_document_and_replaces_the_last_run(spark, small_dir, rough_dir, tmp_path):
+def test_the_hourly_run_reports_every_anomaly_and_replaces_the_last_run(spark, small_dir, rough_dir, tmp_path):
     hourly.hourly_detection_run(spark, small_dir, str(tmp_path))
     started = datetime.now(UTC)
     report = hourly.hourly_detection_run(spark, rough_dir, str(tmp_path))
     assert_same_rows(report.drop("run_timestamp"), run_sql(hourly_sql.REPORT_WITHOUT_RUN_TIME, rough_dir))
-    (document,) = documents(tmp_path / "report")
-    assert started < at(document["run_timestamp"]) < datetime.now(UTC)
-    assert len(document["anomalies"]) == document["anomalies_detected"] > 0
+    (totals,) = documents(tmp_path / "report/totals")
+    assert started < at(totals["run_timestamp"]) < datetime.now(UTC)
+    assert len(documents(tmp_path / "report/anomalies")) == totals["anomalies_detected"] > 0
     for stage in ("raw", "features", "scored"):
-        assert len(documents(tmp_path / stage)) == document["total_data_points"]
+        assert len(documents(tmp_path / stage)) == totals["total_data_points"]
 
 
-def test_a_stage_can_be_retried_alone_and_a_long_report_is_split(
-    spark, rough_dir, rough_detector, tmp_path, monkeypatch
-):
+@pytest.mark.parametrize(("flagged", "rate"), [(0, 0.0), (3, 0.01), (10, 0.02), (30_000, 75.0)])
+def test_the_report_has_one_layout_at_every_size(spark, tmp_path, flagged, rate):
+    scored = spark.range(40_000).selectExpr("'A' AS ticker", "timestamp(id) AS ts", f"id < {flagged} AS is_anomaly")
+    write_records(scored, f"{tmp_path}/scored")
+    hourly.HourlyRun(spark, str(tmp_path)).report(at("2025-03-14"))
+    (totals,), anomalies = (documents(tmp_path / "report" / part) for part in ("totals", "anomalies"))
+    assert list(totals.values()) == ["2025-03-14T00:00:00.000000", 40_000, flagged, rate]
+    assert list(map(list, anomalies)) == [["run_timestamp", "ticker", "datetime", "close", "anomaly_score"]] * flagged
+
+
+def test_a_stage_can_be_retried_alone(spark, rough_dir, rough_detector, tmp_path):
     hourly.hourly_fetch_records(spark, rough_dir, str(tmp_path))
     job = hourly.HourlyRun(spark, str(tmp_path))
     job.compute_features()
     scored = job.detect(rough_detector)
-    monkeypatch.setattr(hourly, "ANOMALIES_PER_DOCUMENT", 5)
     assert job.detect(rough_detector) == scored
     assert job.report() == (f"{tmp_path}/report", scored.rows, scored.anomalies)
-    assert len(documents(tmp_path / "report")) > 1
     assert_same_rows(
         job.reported_anomalies().drop("run_timestamp"), run_sql(hourly_sql.REPORT_WITHOUT_RUN_TIME, rough_dir)
     )
@@ -149,26 +157,25 @@ def test_sketched_ticker_counts_are_close(spark, data_dir):
     assert found.tickers.to_dict() == pytest.approx(tickers.nunique().to_dict(), rel=0.03)
 
 
-def test_events_are_matched_to_flags_of_their_symbol_or_the_market(spark):
-    flagged = {("A", 3), ("A", 7), ("B", 7)}
-    days = [
-        (ticker, at(f"2025-01-{day:02}T05:00"), -day / 16, (ticker, day) in flagged)
-        for ticker in "AB"
-        for day in range(1, 11)
-    ]
-    scored = frame(spark, days, "ticker STRING, ts TIMESTAMP, anomaly_score DOUBLE, is_anomaly BOOLEAN")
-    # Made-up events.
-    events = [("crash", None, 7, 7), ("earnings", "A", 2, 3), ("rumour", "B", 2, 3), ("unlisted", "Z", 2, 3)]
-    events = [(name, ticker, date(2025, 1, start), date(2025, 1, end)) for name, ticker, start, end in events]
-    matched = anomalies.match_events(
-        scored, frame(spark, events, "event STRING, ticker STRING, start_date DATE, end_date DATE")
-    )
-    assert {row.event: tuple(row)[4:] for row in matched.collect()} == {
-        "crash": (2, 2, date(2025, 1, 7), -7 / 16, 100.0, 1 / 18 * 100, True),
-        "earnings": (2, 1, date(2025, 1, 3), -3 / 16, 50.0, 12.5, True),
-        "rumour": (2, 0, None, -3 / 16, 0.0, 12.5, False),
-        "unlisted": (0, 0, None, None, None, None, False),
-    }
+def test_the_recalibrated_copy_loads_and_flags_its_share(spark, small_dir, detector, tmp_path):
+    counts = upkeep.calibrate_threshold(spark, small_dir, str(tmp_path)).first()
+    copy, rows = load_model(spark, str(tmp_path)), training.training_rows(read_table(spark, small_dir, "daily_bars"))
+    assert copy.score_offset == counts.new_offset != detector.score_offset
+    assert copy.detect(rows).where("is_anomaly").count() == counts.flagged_after
+
+
+def test_an_exported_model_scores_like_the_original_and_needs_all_its_parts(spark, small_dir, detector, tmp_path):
+    with pytest.raises(ModelError, match="scaler is missing"):
+        upkeep.model_export_reload(spark, str(tmp_path))
+    upkeep.model_export_reload(spark, small_dir, str(tmp_path))
+    features = hourly.recent_features(read_table(spark, small_dir, "hourly_bars"))
+    assert_same_rows(load_model(spark, str(tmp_path)).detect(features), detector.detect(features), exact=True)
+
+
+@pytest.mark.parametrize("job", [upkeep.model_export_reload, training.retrain_and_compare])
+def test_jobs_that_leave_the_saved_model_alone_refuse_its_folder(spark, tmp_path, job):
+    with pytest.raises(ModelError, match="choose another folder"):
+        job(spark, str(tmp_path), f"file://{tmp_path}/")
 
 
 def test_a_trade_belongs_to_every_bar_whose_hour_holds_it(spark, either_plan):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewatch import schemas
-from tapewatch.functions.times import DAY
+from tapewatch.functions.times import DAY, period_start
 from tapewatch.model.per_ticker import detect_per_ticker, load_ticker_model, train_per_ticker
 from tapewatch.model.store import ModelError, load_model
-from tapewatch.model.training import ForestSettings, draw_pool, train
+from tapewatch.model.training import ForestSettings, draw_pool, pool_size, train
+from tapewatch.operators.bars import newest_time
 from tapewatch.operators.features import bar_features
 from tapewatch.plans import shared_sql, training
 from tapewatch.sources.tables import read_table
@@ -151,6 +152,30 @@ def test_each_ticker_gets_its_own_loadable_model(spark, small_dir, tmp_path):
         load_ticker_model(spark, f"{tmp_path}/all", "single")
 
 
+def test_trees_are_stored_in_narrow_rows_and_a_long_history_is_scored_from_them(spark, tmp_path):
+    settings = ForestSettings(n_trees=4)
+    rows = frame(spark, [*few_rows("long", pool_size(4, 256) + 1), *few_rows("short", 300)], COMPLETE_ROWS)
+    labelled = train_per_ticker(rows, str(tmp_path), "1d", settings).drop("training_rows")
+    assert labelled.dropna().count() == rows.count()
+    assert_same_rows(detect_per_ticker(rows, str(tmp_path)), labelled, exact=True)
+    trees = spark.read.parquet(f"{tmp_path}/fitted/part=trees").collect()
+    assert len(trees) == 8 and max(len(tree.node_no) for tree in trees) < 512
+
+
+def test_the_held_out_month_does_not_leak_into_training(spark, small_dir, tmp_path):
+    versions = read_table(spark, small_dir, "daily_bars")
+    held_out = F.col("ts") > period_start(newest_time(versions), "1mo")
+    altered = versions.withColumn("close", F.col("close") * F.when(held_out, 3).otherwise(1))
+    altered.write.parquet(f"{tmp_path}/altered/daily_bars.parquet")
+    judged = as_pandas(training.per_ticker_holdout(spark, small_dir, f"{tmp_path}/first"))
+    training.per_ticker_holdout(spark, f"{tmp_path}/altered", f"{tmp_path}/second")
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{run}/fitted/part=scores") for run in ("first", "second")))
+
+    seen = as_pandas(training.training_rows(versions.where(~held_out)))
+    for ticker, own in judged.dropna().merge(as_pandas(bar_features(versions)), on=[*KEY, "close"]).groupby("ticker"):
+        assert gap(own.anomaly_score, seen[seen.ticker == ticker], own) < 0.03
+
+
 def test_held_out_days_are_judged_by_their_own_symbols_model(spark, small_dir, tmp_path):
     judged = training.per_ticker_holdout(spark, small_dir, str(tmp_path))
     month = run_sql(shared_sql.closes("daily_bars", "1 month"), small_dir)
