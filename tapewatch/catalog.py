@@ -17,6 +17,8 @@ def standard_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in iter_modules(package.__path__, f"{package.__name__}."):
+            if found.name.endswith("_sql"):
+                continue
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)
                 is_job = list(signature.parameters) in _SIGNATURES and signature.return_annotation is DataFrame

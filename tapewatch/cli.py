@@ -15,13 +15,14 @@ from tapewatch.functions.times import MINUTE, PERIODS
 from tapewatch.model.store import load_model
 from tapewatch.model.training import ForestSettings
 from tapewatch.operators.bars import for_tickers, newest_time
-from tapewatch.plans import bars, dashboard, features, hourly, publishing, serving, training
+from tapewatch.plans import bars, dashboard, events, features, hourly, imports, publishing, records, serving, training
 from tapewatch.session import build_session
+from tapewatch.sources.json_records import read_record_files
 from tapewatch.sources.tables import stream_files
-from tapewatch.sources.topic import open_topic
-from tapewatch.sources.vendor import read_vendor_csv
+from tapewatch.sources.topic import Topic, open_topic
+from tapewatch.sources.vendor import read_exports, read_vendor_csv
+from tapewatch.streaming import alerts, quotes, scoring, windows
 from tapewatch.streaming import bars as live_bars
-from tapewatch.streaming import quotes, scoring, windows
 from tapewatch.streaming.runner import Run
 
 Args = argparse.Namespace
@@ -35,6 +36,14 @@ _OPTIONS = {
     "trades": {"required": True, "help": "Parquet table of trade reports"},
     "requests": {"required": True, "help": "Parquet table of scoring requests"},
     "topic": {"required": True, "help": "kafka://host:port/topic, or a message folder"},
+    "alert-topic": {"required": True, "help": "where to send alerts, given like --topic"},
+    "kafka-option": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("KEY", "VALUE"),
+        "help": "a further option of Spark's Kafka connector, such as kafka.security.protocol SSL",
+    },
+    "events": {"required": True, "help": "Parquet table of known events"},
     "model": {"required": True, "help": "model folder"},
     "output": {"required": True, "help": "folder to write to"},
     "save": {"help": "write the result to this new Parquet table instead of showing its first rows"},
@@ -87,6 +96,9 @@ def _add_batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     hourly_run = command("hourly", _hourly, "bars model output tickers")
     hourly_run.add_argument("--stages", nargs="+", choices=_HOURLY_STAGES, default=_HOURLY_STAGES)
     command("alert", _alert, "bars model output")
+    file_reports = command("file-reports", _file_reports, "model output")
+    file_reports.add_argument("--files", required=True, help="a JSON array of hourly records, or a folder of them")
+    command("review-events", _review_events, "bars events model output")
 
     analyze = command("analyze", _analyze, "bars model output tickers")
     analyze.add_argument("--period", choices=dashboard.SELECTABLE_PERIODS, default=dashboard.DEFAULT_PERIOD)
@@ -99,10 +111,15 @@ def _add_batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     import_bars.add_argument("--csv", required=True, help="a vendor's CSV export, or a folder of them")
     import_bars.add_argument("--ticker", help="the symbol, if the export does not name it")
 
+    import_exports = command("import-exports", _import_exports, "output")
+    given = import_exports.add_mutually_exclusive_group(required=True)
+    given.add_argument("--exports", help="Parquet table of stored exports")
+    given.add_argument("--csv", nargs=3, metavar=("PATH", "TICKER", "INTERVAL"), help="one symbol's CSV files")
+
     command("merge-bars", _merge_bars, "bars output")
     command("refresh-features", _refresh_features, "bars output")
     command("answer", _answer, "requests model output")
-    publish = command("publish", _publish, "bars topic tickers")
+    publish = command("publish", _publish, "bars topic kafka-option tickers")
     publish.add_argument("--backfill", action="store_true", help="send every bar, stamped with its own time")
 
 
@@ -110,8 +127,8 @@ def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     def stream(name: str, handler: Handler, options: str, summary: str | None = None) -> argparse.ArgumentParser:
         return command(name, handler, f"{options} checkpoint every once", summary)
 
-    def subscriber(name: str, handler: Handler, start: str, options: str = "", summary: str | None = None) -> None:
-        added = stream(name, handler, f"topic sink {options}", summary)
+    def subscriber(name: str, handler: Handler, start: str, options: str = "sink", summary: str | None = None) -> None:
+        added = stream(name, handler, f"topic kafka-option {options}", summary)
         added.add_argument("--start", choices=("earliest", "latest"), default=start, help="position on a first start")
 
     sliding_stats = partial(windows.start_window_stats, slide=MINUTE)
@@ -125,11 +142,13 @@ def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
         ("latest-quotes", quotes.start_latest_quotes, "earliest", "Keep every symbol's current quote."),
     ):
         subscriber(name, partial(_follow_topic, job), start, summary=summary)
-    subscriber("score-quotes", _score_quotes, "earliest", "model")
+    subscriber("score-quotes", _score_quotes, "earliest", "model sink")
+    subscriber("quote-alerts", _quote_alerts, "earliest", "model alert-topic")
     stream("score-bars", _score_bars, "bars model sink")
     stream("score-requests", _score_requests, "requests model sink")
     stream("trade-bars", _trade_bars, "trades sink")
-    stream("publish-live", _publish_live, "bars topic tickers").set_defaults(every=live_bars.PUBLISHING_INTERVAL)
+    publish_live = stream("publish-live", _publish_live, "bars topic kafka-option tickers")
+    publish_live.set_defaults(every=live_bars.PUBLISHING_INTERVAL)
 
 
 def _run_job(spark: SparkSession, args: Args) -> None:
@@ -143,8 +162,8 @@ def _run_job(spark: SparkSession, args: Args) -> None:
 def _train(spark: SparkSession, args: Args) -> None:
     """Train the model and replace the one in the model folder."""
     settings = ForestSettings(args.trees, args.sample_size, args.contamination, args.seed)
-    versions = for_tickers(_bars(spark, args), args.tickers)
-    labelled, _ = training.train_and_save(versions, args.model, args.interval, args.period, settings)
+    versions = _bars(spark, args)
+    labelled, _ = training.train_and_save(versions, args.model, args.interval, args.period, settings, args.tickers)
     _deliver(labelled, args)
 
 
@@ -168,6 +187,18 @@ def _alert(spark: SparkSession, args: Args) -> None:
     hourly.RunLedger(spark, args.output).record_run(versions, load_model(spark, args.model), newest_time(versions))
 
 
+def _file_reports(spark: SparkSession, args: Args) -> None:
+    """Finish the hourly detection from hand-off files, with one report per file."""
+    records.report_files(read_record_files(spark, args.files), load_model(spark, args.model), args.output)
+
+
+def _review_events(spark: SparkSession, args: Args) -> None:
+    """Hold the model's flags against a calendar of known events, and show the outcome by kind of event."""
+    calendar = spark.read.schema(schemas.TABLES["market_events"]).parquet(args.events)
+    review = events.review_events(_bars(spark, args), load_model(spark, args.model), calendar)
+    review.save(args.output)["by_kind"].show(truncate=False)
+
+
 def _analyze(spark: SparkSession, args: Args) -> None:
     """Write the tables behind the dashboard and show the first headline figures."""
     analysis = dashboard.analyze(_bars(spark, args), load_model(spark, args.model), args.tickers, args.period)
@@ -180,10 +211,16 @@ def _history(spark: SparkSession, args: Args) -> None:
 
 
 def _import_bars(spark: SparkSession, args: Args) -> None:
-    """Append a vendor's CSV export to a table of fetched bars."""
+    """Append a CSV file with at least a time, closes and volumes to a table of fetched bars; any fault stops it."""
     read_vendor_csv(spark, args.csv, args.ticker).write.mode("append").parquet(args.output)
 
 
+def _import_exports(spark: SparkSession, args: Args) -> None:
+    """Merge a vendor's CSV exports into a bar table, and quarantine the files and lines that cannot be read."""
+    stored = spark.read.schema(schemas.TABLES["vendor_exports"])
+    imports.import_exports(read_exports(spark, *args.csv) if args.csv else stored.parquet(args.exports), args.output)
+
+
 def _merge_bars(spark: SparkSession, args: Args) -> None:
     """Merge new and corrected bars into a stored history."""
     bars.merge_bars(bars.bar_store(spark, args.output), _bars(spark, args))
@@ -203,21 +240,27 @@ def _answer(spark: SparkSession, args: Args) -> None:
 def _publish(spark: SparkSession, args: Args) -> None:
     """Publish each symbol's newest minute bar as a quote."""
     if args.backfill:
-        publishing.publish_history(for_tickers(_bars(spark, args), args.tickers), open_topic(args.topic))
+        publishing.publish_history(for_tickers(_bars(spark, args), args.tickers), _topic(args))
     else:
-        publishing.publish_newest(_bars(spark, args), open_topic(args.topic), args.tickers)
+        publishing.publish_newest(_bars(spark, args), _topic(args), args.tickers)
 
 
 def _follow_topic(job: Callable[..., StreamingQuery], spark: SparkSession, args: Args) -> StreamingQuery:
-    return job(spark, open_topic(args.topic), args.sink, _stream_run(args), args.start)
+    return job(spark, _topic(args), args.sink, _stream_run(args), args.start)
 
 
 def _score_quotes(spark: SparkSession, args: Args) -> StreamingQuery:
     """Score quotes as they arrive."""
-    messages = open_topic(args.topic).subscribe(spark, args.checkpoint, args.start)
+    messages = _topic(args).subscribe(spark, args.checkpoint, args.start)
     return scoring.start_quote_scoring(messages, load_model(spark, args.model), args.sink, _stream_run(args))
 
 
+def _quote_alerts(spark: SparkSession, args: Args) -> StreamingQuery:
+    """Publish an alert whenever a symbol starts to look anomalous."""
+    topics, detector = (_topic(args), _topic(args, args.alert_topic)), load_model(spark, args.model)
+    return alerts.start_quote_alerts(spark, *topics, detector, _stream_run(args), args.start)
+
+
 def _score_bars(spark: SparkSession, args: Args) -> StreamingQuery:
     """Score bars as they arrive."""
     versions = stream_files(spark, args.bars, schemas.BAR)
@@ -238,13 +281,17 @@ def _trade_bars(spark: SparkSession, args: Args) -> StreamingQuery:
 def _publish_live(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep publishing each symbol's newest bar as minute bars arrive."""
     versions, run = for_tickers(stream_files(spark, args.bars, schemas.BAR), args.tickers), _stream_run(args)
-    return live_bars.start_publisher(versions, open_topic(args.topic), run.checkpoint, run.every)
+    return live_bars.start_publisher(versions, _topic(args), run.checkpoint, run.every)
 
 
 def _bars(spark: SparkSession, args: Args) -> DataFrame:
     return spark.read.schema(schemas.BAR).parquet(args.bars)
 
 
+def _topic(args: Args, address: str | None = None) -> Topic:
+    return open_topic(address or args.topic, dict(args.kafka_option or ()))
+
+
 def _stream_run(args: Args) -> Run:
     return Run(args.checkpoint, None if args.once else args.every)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import percentage, relative_change, sample_deviation
+from tapewatch.functions.numbers import relative_change, sample_deviation
 from tapewatch.functions.times import HOUR, MINUTE, utc_date
 from tapewatch.model.store import load_model
 from tapewatch.operators.features import bar_features, is_spike, last_known, lenient, trade_bar_features
@@ -15,9 +15,9 @@ from tapewatch.operators.trades import trading_within
 from tapewatch.plans.dashboard import anomaly_counts
 from tapewatch.plans.hourly import recent_features
 from tapewatch.sources.tables import read_table
-from tapewatch.sources.workspace import materialize
 
 TOP_PLACES = 10
+SHARP_DEVIATION = 0.05
 FORWARD_HORIZONS = (1, 5, 20)
 
 
@@ -75,48 +75,30 @@ def forward_returns(scored: DataFrame, series: Series, horizons: Sequence[int] =
     )
 
 
-def match_events(scored: DataFrame, events: DataFrame) -> DataFrame:
-    """Check flags against known events: unique ``event`` names with ``ticker``, ``start_date`` and ``end_date``.
+def deviation_runs(scored: DataFrame, series: Series) -> DataFrame:
+    """Runs of two or more bars whose close lies over 5% to one side of its rolling average.
 
-    An event without a ticker concerns the whole market. It counts as ``detected`` if its bars are flagged at
-    least twice as often as is usual for the same ticker, or market, over all other days.
+    The bars of a run share the last bar before them that was not on their side.
     """
-    days = materialize(
-        scored.dropna(subset="anomaly_score")
-        .withColumn("date", utc_date("ts"))
-        .groupingSets([["ticker", "date"], ["date"]], "ticker", "date")
-        .agg(
-            F.count("*").alias("bars"),
-            F.count_if("is_anomaly").alias("flagged"),
-            F.min("anomaly_score").alias("lowest_score"),
-        )
-    )
-    # Structs compare null equal to null, so the market's rows find each other.
-    scope = F.struct("ticker").alias("scope")
-    days = days.select(scope, "date", "bars", "flagged", "lowest_score")
-    dates = F.explode(F.sequence("start_date", "end_date")).alias("date")
-    during = (
-        events.select("event", scope, dates)
-        .join(days, ["scope", "date"])
-        .groupBy("event")
-        .agg(
-            F.sum("bars").alias("scored_bars"),
-            F.sum("flagged").alias("anomalies"),
-            F.min(F.when(F.col("flagged") > 0, F.col("date"))).alias("first_flagged"),
-            F.min("lowest_score").alias("lowest_score"),
-        )
-    )
-    overall = days.groupBy("scope").agg(F.sum("bars").alias("bars"), F.sum("flagged").alias("flagged"))
-    matched = events.select("*", scope).join(overall, "scope", "left").join(during, "event", "left")
-    rate = percentage("anomalies", "scored_bars")
-    usual_rate = percentage(F.col("flagged") - F.col("anomalies"), F.col("bars") - F.col("scored_bars"))
-    return matched.fillna(0, ["scored_bars", "anomalies"]).select(
-        *events.columns,
-        *during.columns[1:],
-        rate.alias("anomaly_rate"),
-        usual_rate.alias("usual_rate"),
-        ((F.col("anomalies") > 0) & (rate >= 2 * F.zeroifnull(usual_rate))).alias("detected"),
+    deviation, side = relative_change("close", "rolling_avg_close"), F.col("side")
+    sharp_side = F.when(F.round(F.abs(deviation), 9) > SHARP_DEVIATION, F.signum(deviation)).otherwise(0).cast("int")
+
+    def before_run(window: WindowSpec) -> dict[str, Column]:
+        not_above, not_below = (last_known(F.when(side != other, F.col("ts")), window) for other in (1, -1))
+        return {"last_other": F.when(side == 1, not_above).otherwise(not_below)}
+
+    bars = scored.select("ticker", "ts", "is_anomaly", deviation.alias("deviation"), sharp_side.alias("side"))
+    sharp = series.with_columns(series.reusable(bars), before_run, 0, anchors=[side != 1, side != -1]).where(side != 0)
+    runs = sharp.groupBy("ticker", "side", "last_other").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("bars"),
+        F.when(side == 1, "above").otherwise("below").alias("direction"),
+        (side * F.max(F.abs("deviation"))).alias("peak_deviation"),
+        F.count_if("is_anomaly").alias("anomalies"),
+        F.min(F.when(F.col("is_anomaly"), F.col("ts"))).alias("first_flag_ts"),
     )
+    return runs.where("bars > 1").drop("side", "last_other")
 
 
 def score_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +122,11 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes(*scored_history(spark, data_dir))
 
 
+def price_deviation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sharp departures of the price from its rolling average that last several days, and the flags within them."""
+    return deviation_runs(*scored_history(spark, data_dir))
+
+
 def anomaly_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moves 1, 5 and 20 days after flagged days beside those after normal days."""
     return forward_returns(*scored_history(spark, data_dir))

@@ -60,3 +60,17 @@ SELECT bar.ticker, bar.ts, anomaly_score, count(trade_id) AS trades,
 FROM ({SCORED_FIVE_DAYS}) bar LEFT JOIN ({TRADES}) trade
     ON trade.ticker = bar.ticker AND trade.ts >= bar.ts AND trade.ts < bar.ts + INTERVAL 1 HOUR
 WHERE is_anomaly GROUP BY bar.ticker, bar.ts, anomaly_score"""
+
+PRICE_DEVIATION_RUNS = f"""
+WITH sided AS (
+    SELECT *, close / nullif(rolling_avg_close, 0) - 1 AS deviation,
+        if(round(abs(deviation), 9) > 0.05, if(deviation > 0, 'above', 'below'), NULL) AS direction
+    FROM ({SCORED_HISTORY}))
+SELECT ticker, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS bars, direction,
+    arg_max(deviation, abs(deviation)) AS peak_deviation, count(*) FILTER (is_anomaly) AS anomalies,
+    min(ts) FILTER (is_anomaly) AS first_flag_ts
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts)
+        - row_number() OVER (PARTITION BY ticker, direction ORDER BY ts) AS run
+    FROM sided)
+WHERE direction IS NOT NULL GROUP BY ticker, direction, run HAVING bars > 1"""

@@ -1,15 +1,44 @@
 """Reworking stored hand-off files of earlier hourly fetches."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapewatch.model.detector import Detector
+from tapewatch.model.store import load_model
 from tapewatch.operators.features import lenient, with_features
-from tapewatch.operators.record_files import accepted_records, check_files, rejected_files
+from tapewatch.operators.joins import lookup_join
+from tapewatch.operators.record_files import REJECTED_STATUSES, accepted_records, check_files, rejected_files
 from tapewatch.operators.series import Series
-from tapewatch.sources.json_records import read_records, write_records
+from tapewatch.plans.hourly import anomaly_entries, report_totals, run_stamp
+from tapewatch.sources.json_records import replace_records
 from tapewatch.sources.tables import read_payloads, replace_table
 from tapewatch.sources.workspace import materialize, new_folder
 
 
+def report_files(files: DataFrame, detector: Detector, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Finish each hand-off file as a run of its own, and return the reports with one row per anomaly.
+
+    Under ``folder``, this replaces ``scored``, ``report/anomalies`` and ``report/totals``, which has one record per
+    file, with the file's ``path`` if ``files`` have one. A rejected file has no totals and goes to ``quarantine``.
+    """
+    checked, stamp = _checked(files, folder), run_stamp(run_time)
+    scored = replace_records(detector.detect(_features(checked)), f"{folder}/scored")
+    entries = anomaly_entries(scored, stamp, "file_id", "record_no")
+    anomalies = replace_records(entries, f"{folder}/report/anomalies").drop("run_timestamp")
+
+    is_sound = ~F.col("status").isin(*REJECTED_STATUSES)
+    counts = report_totals(F.when(is_sound, F.col("records")), F.when(is_sound, F.zeroifnull("count")))
+    names = [name for name in ("file_id", "path") if name in files.columns]
+    totals = checked.join(anomalies.groupBy("file_id").count(), "file_id", "left")
+    totals = replace_records(totals.select(stamp, *names, "status", *counts), f"{folder}/report/totals")
+
+    without_anomalies = totals.where(F.zeroifnull("anomalies_detected") == 0)
+    listed = lookup_join(anomalies, totals, ["file_id"])
+    return without_anomalies.unionByName(listed, allowMissingColumns=True)
+
+
 def validate_record_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each hand-off file's status and record counts, and quarantine the unusable ones."""
     folder = output or new_folder(spark, "record-files")
@@ -21,9 +50,22 @@ def validate_record_files(spark: SparkSession, data_dir: str, output: str | None
 def record_file_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lenient features of every sound hand-off file as JSON records; other files are quarantined."""
     folder = output or new_folder(spark, "record-features")
-    checked = materialize(check_files(read_payloads(spark, data_dir, "record_files")))
+    checked = _checked(read_payloads(spark, data_dir, "record_files"), folder)
+    return replace_records(_features(checked), f"{folder}/features")
+
+
+def record_file_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every stored hand-off file and write its run report; a file without anomalies shows its totals alone."""
+    files, folder = read_payloads(spark, data_dir, "record_files"), output or new_folder(spark, "record-reports")
+    return report_files(files, load_model(spark, data_dir), folder).drop("run_timestamp")
+
+
+def _checked(files: DataFrame, folder: str) -> DataFrame:
+    checked = materialize(check_files(files))
     replace_table(rejected_files(checked), f"{folder}/quarantine")
+    return checked
+
+
+def _features(checked: DataFrame) -> DataFrame:
     records = accepted_records(checked)
-    features = with_features(records, lenient, Series.measure(records, ("file_id", "ticker"), ("ts", "record_no")))
-    write_records(features, f"{folder}/features")
-    return read_records(spark, f"{folder}/features", features.schema)
+    return with_features(records, lenient, Series.measure(records, ("file_id", "ticker"), ("ts", "record_no")))

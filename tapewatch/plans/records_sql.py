@@ -1,6 +1,6 @@
 """The results of ``records`` in DuckDB SQL."""
 
-from tapewatch.plans.shared_sql import field, json_string, lenient_features, readable_time
+from tapewatch.plans.shared_sql import field, json_string, lenient_features, readable_time, scored
 
 
 def _usable(name: str) -> str:
@@ -43,3 +43,11 @@ RECORD_FILE_FEATURES = lenient_features(
     key="file_id, ticker",
     order="ts, record_no",
 )
+
+RECORD_FILE_REPORTS = f"""
+SELECT file_id, status, if(status IN ('ok', 'empty'), records, NULL) AS total_data_points,
+    if(total_data_points IS NULL, NULL, count(record_no) OVER (PARTITION BY file_id)) AS anomalies_detected,
+    round_even(10000 * anomalies_detected / nullif(total_data_points, 0), 0) / 100 AS anomaly_rate,
+    record_no, ticker, strftime(ts, '%Y-%m-%d %H:%M:%S+00:00') AS datetime, close, anomaly_score
+FROM ({VALIDATE_RECORD_FILES})
+    LEFT JOIN (SELECT * FROM ({scored(RECORD_FILE_FEATURES)}) WHERE is_anomaly) USING (file_id)"""

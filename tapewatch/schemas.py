@@ -27,6 +27,8 @@ TABLES = {
     "record_files": "file_id BIGINT, written_at TIMESTAMP, body STRING",
     "scoring_requests": REQUEST,
     "watchlist": "ticker STRING, added_at TIMESTAMP",
+    "market_events": "event_id BIGINT, event STRING, kind STRING, ticker STRING, start_date DATE, end_date DATE",
+    "vendor_exports": "export_id BIGINT, exported_at TIMESTAMP, ticker STRING, bar_interval STRING, body STRING",
     "model_scaler": "feature_idx BIGINT, feature STRING, mean DOUBLE, scale DOUBLE",
     "model_nodes": "tree_id BIGINT, node_no INT, depth INT, size INT, feature_idx BIGINT, threshold DOUBLE",
     "model_meta": (

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewatch.sources.tables import read_whole_files
+
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -23,3 +25,14 @@ def write_records(rows: DataFrame, path: str, **totals: Column) -> dict[str, int
 def read_records(spark: SparkSession, path: str, schema: StructType | str, arrays: bool = False) -> DataFrame:
     """Read JSON lines, or with ``arrays`` files that each hold one array. A damaged record is an error."""
     return spark.read.schema(schema).options(mode="FAILFAST", multiLine=arrays, **_TIMES).json(path)
+
+
+def replace_records(rows: DataFrame, path: str) -> DataFrame:
+    """``write_records``, returning what reads back."""
+    write_records(rows, path)
+    return read_records(rows.sparkSession, path, rows.schema)
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Hand-off files on disk, each one JSON array, in the layout of the table ``record_files`` plus their ``path``."""
+    return read_whole_files(spark, path).toDF("file_id", "written_at", "body", "path")

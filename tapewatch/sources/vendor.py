@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import finite
 from tapewatch.functions.times import parse_time
 from tapewatch.schemas import PRICES
+from tapewatch.sources.tables import read_whole_files
 
 _TIME_NAMES = ("ts", "datetime", "date")
 _DATE_ONLY = r"^\d{4}-\d\d-\d\d\z"
 
 
+def read_exports(spark: SparkSession, path: str, ticker: str, bar_interval: str) -> DataFrame:
+    """One symbol's CSV files, unparsed, in the layout of the table ``vendor_exports``."""
+    files = read_whole_files(spark, path).drop("path").toDF("export_id", "exported_at", "body")
+    return files.withColumns({"ticker": F.lit(ticker), "bar_interval": F.lit(bar_interval)})
+
+
 def read_vendor_csv(spark: SparkSession, path: str, ticker: str | None = None) -> DataFrame:
     """CSV exports that share one header line, as a bar table."""
     return normalize_bars(spark.read.options(header=True, enforceSchema=False).csv(path), ticker)

@@ -1,9 +1,13 @@
+import json
 import re
 
 import pytest
 
+from tapewatch import schemas
 from tapewatch.catalog import standard_jobs
 from tapewatch.cli import main
+from tapewatch.functions.times import DAY
+from tests.support import at, bar, frame
 
 
 def run(command: str) -> None:
@@ -23,7 +27,7 @@ def test_train_then_detect_analyze_and_answer(spark, small_dir, tmp_path, caplog
     run(f"hourly --bars {hourly} --model {model} --output {tmp_path}/hourly")
     run(f"alert --bars {hourly} --model {model} --output {tmp_path}/ledger")
     alerts = spark.read.parquet(f"{tmp_path}/ledger/alerts").count()
-    assert spark.read.json(f"{tmp_path}/hourly/report").first().anomalies_detected == alerts
+    assert spark.read.json(f"{tmp_path}/hourly/report/totals").first().anomalies_detected == alerts
 
     run(f"analyze --bars {daily} --model {model} --output {tmp_path}/dashboard --period 3mo")
     snapshot = spark.read.parquet(f"{tmp_path}/dashboard/snapshot").first()
@@ -46,6 +50,35 @@ def test_import_then_publish_and_follow_the_topic(spark, tmp_path):
     assert [row.rolling_avg_close for row in spark.read.parquet(f"{tmp_path}/window-stats").collect()] == [2.0]
 
 
+def test_a_delisted_symbol_is_trained_on_the_same_period_as_all_others(spark, tmp_path, caplog):
+    days = [at("2024-01-01") + day * DAY for day in range(300)]
+    rows = [*(bar("OLD", ts, 1.0 + n % 7, n) for n, ts in enumerate(days)), bar("NEW", at("2025-07-18"), 1.0, 1)]
+    frame(spark, rows, schemas.BAR).write.parquet(f"{tmp_path}/bars")
+    run(f"train --bars {tmp_path}/bars --model {tmp_path}/model --trees 2 --period 1y --tickers OLD")
+    assert "Read 100 rows of 1 tickers" in caplog.text
+
+
+def test_hand_off_files_on_disk_each_get_a_report(spark, small_dir, tmp_path):
+    # Made-up records, one far outside all others, and a file that is deliberately cut off.
+    hours = [{"datetime": f"2025-01-10 1{n}:30:00", "close": c, "ticker": "A"} for n, c in enumerate([30, 30.5, 9e4])]
+    (tmp_path / "in").mkdir()
+    for name, body in {"sound": json.dumps(hours, indent=1), "empty": "[]", "cut": json.dumps(hours)[:-9]}.items():
+        (tmp_path / "in" / name).write_text(body)
+    for _ in range(2):
+        run(f"file-reports --files {tmp_path}/in --model {small_dir} --output {tmp_path}/out")
+    totals = spark.read.json(f"{tmp_path}/out/report/totals").orderBy("path")
+    found = [tuple(row) for row in totals["status", "total_data_points", "anomaly_rate"].collect()]
+    assert found == [("unreadable", None, None), ("empty", 0, None), ("ok", 3, 33.33)]
+    assert [row.record_no for row in spark.read.json(f"{tmp_path}/out/report/anomalies").collect()] == [2]
+
+
+def test_an_event_table_is_reviewed(spark, small_dir, tmp_path):
+    daily, events = f"{small_dir}/daily_bars.parquet", f"{small_dir}/market_events.parquet"
+    run(f"review-events --bars {daily} --events {events} --model {small_dir} --output {tmp_path}")
+    counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("by_event", "quarantine")]
+    assert sum(counts) == spark.read.parquet(events).count()
+
+
 def test_a_named_job_can_be_run_and_saved(spark, small_dir, tmp_path):
     run(f"run ticker_coverage --data {small_dir} --save {tmp_path}/coverage")
     assert "daily_count" in spark.read.parquet(f"{tmp_path}/coverage").columns

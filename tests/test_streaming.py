@@ -1,11 +1,14 @@
 """Streams fed delivery by delivery, with a stop between any two. All messages are made up."""
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock, call
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -14,12 +17,13 @@ from pyspark.sql import functions as F
 from tapewatch import schemas
 from tapewatch.functions.times import MINUTE, iso_text
 from tapewatch.operators.quotes import valid_quotes
+from tapewatch.plans.publishing import publish_history
 from tapewatch.sources.keyed_table import KeyedTable
 from tapewatch.sources.tables import read_if_present, read_table, stream_files
 from tapewatch.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from tapewatch.streaming import bars, bars_sql, quotes, quotes_sql, scoring, scoring_sql, windows
+from tapewatch.streaming import alerts, alerts_sql, bars, bars_sql, quotes, quotes_sql, scoring, scoring_sql, windows
 from tapewatch.streaming.runner import CONSOLE, Run
-from tests.support import assert_same_rows, at, bar, frame, records, run_sql
+from tests.support import assert_same_rows, at, bar, configured, frame, records, run_sql
 
 # Deliveries of (time, close). The third is behind the watermark while its window is open; the fifth is too late.
 DELIVERIES = [[("10:00", 100), ("10:01", 102)], [("10:06", 110)], [("10:02", 104)], [("10:08", 112)], [("10:03", 999)]]
@@ -102,6 +106,40 @@ def test_joining_at_the_newest_message_shows_every_later_update(spark, feed):
     ]
 
 
+@pytest.mark.parametrize("file_time", [1_000_000, 1], ids=["equal", "older"])
+def test_a_delivery_after_joining_counts_whatever_its_file_time(spark, feed, file_time):
+    seen = set()
+    for close, modified in ((1, 1_000_000), (2, file_time)):
+        feed.send([("10:00", close)])
+        (file,) = set(Path(feed.topic.path).glob("*.parquet")) - seen
+        os.utime(file, (modified, modified))
+        seen.add(file)
+        feed.drain(quotes.start_quote_log, "latest")
+    assert [row.line[-19:] for row in spark.read.parquet(feed.sink).collect()] == [" 2.0 | Volume: None"]
+
+
+def test_a_republished_bar_always_wins(spark, feed):
+    starts = [at("2025-03-13T14:00") + minute * MINUTE for minute in range(200)]
+    for close in (1.0, 3.0, 2.0):
+        publish_history(frame(spark, [bar("A", start, close, 1) for start in starts], schemas.BAR), feed.topic)
+    sent = records(valid_quotes(feed.topic.read(spark)), "message_id")
+    assert [row["close"] for row in sent] == [1.0] * 200 + [3.0] * 200 + [2.0] * 200
+    assert len({row["message_id"] for row in sent}) == 600
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_in_rocksdb_unless_the_session_names_another_store(spark, feed, chosen):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    choice = {key: f"org.apache.spark.sql.execution.streaming.state.{chosen}"} if chosen else {}
+    feed.send(DELIVERIES[0])
+    with configured(spark, choice):
+        query = windows.start_window_stats(spark, feed.topic, feed.sink, feed.run, "earliest")
+        query.awaitTermination()
+        assert spark.conf.get(key, None) == choice.get(key)
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)
+
+
 def test_the_window_table_holds_the_last_update_and_drops_late_quotes(spark, feed):
     for prices in (DELIVERIES[0] + DELIVERIES[1], DELIVERIES[2] + DELIVERIES[3], DELIVERIES[4]):
         feed.send(prices)
@@ -147,11 +185,10 @@ def test_the_log_resumes_without_losing_or_repeating_a_line(spark, feed):
     ]
 
 
-def test_the_console_takes_every_row(spark, feed):
+def test_the_console_takes_every_row(spark, feed, capsys):
     feed.send([(f"10:{minute:02}", minute) for minute in range(30)])
-    query = quotes.start_quote_log(spark, feed.topic, CONSOLE, feed.run)
-    query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 30
+    quotes.start_quote_log(spark, feed.topic, CONSOLE, feed.run).awaitTermination()
+    assert sorted(json.loads(line)["message_id"] for line in capsys.readouterr().out.splitlines()) == list(range(30))
 
 
 def test_the_archive_keeps_late_quotes_and_no_copies(spark, feed, in_two_deliveries, rough_dir):
@@ -191,6 +228,45 @@ def test_quote_scores_continue_across_batches(spark, feed, in_two_deliveries, ro
     assert_same_rows(scoring.scored_quote_table(spark, feed.sink).read().select(*expected.columns), expected)
 
 
+def test_one_new_quote_writes_one_row_however_many_are_stored(spark, feed, detector):
+    stored_rows = []
+    for prices in ([(f"{hour}:{minute:02}", minute) for hour in (10, 11) for minute in range(59)], [("11:59", 7)]):
+        feed.send(prices)
+        messages = feed.topic.subscribe(spark, feed.run.checkpoint)
+        scoring.start_quote_scoring(messages, detector, feed.sink, feed.run).awaitTermination()
+        stored_rows.append({file: pq.read_metadata(file).num_rows for file in Path(feed.sink).rglob("*.parquet")})
+    before, after = stored_rows
+    assert before.items() < after.items() and [after[file] for file in after.keys() - before.keys()] == [1]
+
+
+def test_alerts_are_those_of_the_backlog_and_reach_the_topic(spark, rough_dir, tmp_path):
+    sent = alerts.stream_quote_alerts(spark, rough_dir, str(tmp_path))
+    assert_same_rows(sent.drop("message"), run_sql(alerts_sql.ALERTS_WITHOUT_MESSAGE, rough_dir))
+    rows = records(sent, "message")
+    for row in rows:
+        message = json.loads(row["message"])
+        assert at(message.pop("timestamp")) == row["event_time"]
+        assert message == {name: row[name] for name in ("ticker", "close", "anomaly_score")}
+    received = records(FolderTopic(f"{tmp_path}/topic").read(spark), "value")
+    assert rows and [row["value"].decode() for row in received] == [row["message"] for row in rows]
+
+
+def test_the_quiet_period_continues_across_batches_and_a_failed_send_loses_no_alert(spark, feed, detector, monkeypatch):
+    destination, flags_all = FolderTopic(feed.sink), replace(detector, score_offset=0.0)
+
+    def drain() -> list[str]:
+        alerts.start_quote_alerts(spark, feed.topic, destination, flags_all, feed.run).awaitTermination()
+        return sorted(json.loads(row.value)["timestamp"][11:16] for row in destination.read(spark).collect())
+
+    feed.send([("10:00", 1), ("10:03", 2)])
+    assert drain() == ["10:00"]
+    feed.send([("10:00", 3), ("10:08", 4), ("10:14", 5), ("09:00", 6)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="unreachable"):
+        patch.setattr(FolderTopic, "publish", Mock(side_effect=OSError("unreachable")))
+        drain()
+    assert drain() == drain() == ["09:00", "10:00", "10:14"]
+
+
 def test_a_live_job_takes_file_after_file_and_leaves_no_scratch_tables(spark, feed, detector):
     for close in (10, 20, 60):
         feed.send([(f"10:{close // 10:02}", close)])
@@ -251,6 +327,20 @@ def test_topic_addresses():
         open_topic("kafka://one:9092")
 
 
+def test_kafka_options_reach_the_source_and_the_sink(spark):
+    # A made-up secret.
+    options = {"kafka.security.protocol": "SSL", "kafka.ssl.key.password": "not-a-password"}
+    topic, session, messages = open_topic("kafka://one:9092/quotes", options), Mock(), Mock()
+    topic.subscribe(session, "unused", "latest")
+    topic.publish(messages)
+    connection = options | {"kafka.bootstrap.servers": "one:9092"}
+    reading = call.format("kafka").options(**connection, subscribe="quotes", startingOffsets="latest").load()
+    writing = call.format("kafka").options(**connection, topic="quotes").save()
+    session.readStream.assert_has_calls(reading.call_list())
+    messages.select.return_value.write.assert_has_calls(writing.call_list())
+    assert "password" not in repr(topic)
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     rows = [(b"{}", partition, offset, at("2025-03-13")) for offset in range(3) for partition in range(3)]
     messages = from_kafka_records(frame(spark, rows, "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"))
