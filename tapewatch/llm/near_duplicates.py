@@ -4,6 +4,8 @@
 2. Within a bucket, the collision-corrected estimate discards pairs that are clearly not similar enough.
    The texts connected by the other pairs form *families*.
 3. Only the texts of families are fetched again, and their full shingle sets decide which are linked.
+
+Shared boilerplate can fill a bucket with texts that are not similar. Such buckets are thinned out exactly beforehand.
 """
 
 import math
@@ -14,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.llm import hyperminhash
@@ -29,6 +31,8 @@ from tapewatch.sources.workspace import materialize
 # An estimate must lie this many standard errors below the threshold for a pair to go unverified.
 _ESTIMATE_MARGIN = 5
 _SHINGLES_AT_ONCE = 4096
+# A bucket of more tiles than this is worth another scan of the corpus to thin it out.
+_CROWDED_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -64,13 +68,20 @@ class NearDuplicates:
         kept = self._labelled(docs).where("kept")
         return unnest(kept.where("alone").unionByName(kept.where("NOT alone").dropDuplicates(["component"])))
 
+    @property
+    def _similarity(self) -> "_Similarity":
+        return _Similarity(self.shingle_words, Fraction(self.threshold).limit_denominator(10**6))
+
     def _labelled(self, docs: DataFrame) -> DataFrame:
-        similarity = _Similarity(self.shingle_words, self.threshold)
+        similarity = self._similarity
         texts = distinct_texts(docs, text_udf(similarity.sketch, "n_shingles BIGINT, registers BINARY"))
         texts, nested = texts.where("n_shingles > 0"), nest(docs, digest=digest("text"))
-        sketches = texts.select("node", "n_shingles", "registers")
-        families = _with_roots(similar_components(self._buckets(texts), sketches, similarity.estimator))
-        relatives = self._fetch(nested, texts.join(families.withColumnRenamed("component", "group"), "node"))
+        members = self._thinned(self._buckets(texts), texts, nested).withColumn("load", F.lit(1 / self.tile_rows))
+        families = similar_components(members, texts.select("node", "n_shingles", "registers"), similarity.estimator)
+
+        load = F.greatest(F.least(F.col("n_bytes") / self.tile_bytes, F.lit(0.5)), F.lit(1 / self.tile_rows))
+        relatives = texts.join(_with_roots(families), "node").withColumns({"group": F.col("component"), "load": load})
+        relatives = _with_text(relatives, ["group", "load"], nested)
         linked = similar_components(relatives.drop("text"), relatives.select("node", "text"), similarity.verifier)
 
         doc_id, unlinkable = F.col("row.doc_id"), F.col("n_shingles").isNull()
@@ -94,16 +105,32 @@ class NearDuplicates:
             return list_array(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
 
         bands = texts.select("node", F.explode_outer(band_keys("registers")).alias("key"))
-        buckets = bands.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
-        members = lookup_join(bands, materialize(buckets.where("size > 1").drop("size")), ["key"])
-        return materialize(members.select("group", "node").distinct()).withColumn("load", F.lit(1 / self.tile_rows))
-
-    def _fetch(self, nested: DataFrame, relatives: DataFrame) -> DataFrame:
-        """Each family member with its text, taken from its first copy, and its share of a tile."""
-        load = F.greatest(F.least(F.col("n_bytes") / self.tile_bytes, F.lit(0.5)), F.lit(1 / self.tile_rows))
-        wanted = materialize(relatives.select("digest", "first_id", "group", "node", load.alias("load")))
-        found = join_nested(nested, wanted, ["digest"], "inner").where("row.doc_id <=> first_id")
-        return materialize(found.select("group", "node", "load", "row.text").dropDuplicates(["node"]))
+        members = lookup_join(bands, materialize(_groups(bands).where("size > 1").drop("size")), ["key"])
+        return materialize(members.select("group", "node").distinct())
+
+    def _thinned(self, members: DataFrame, texts: DataFrame, nested: DataFrame) -> DataFrame:
+        """Move the distinctive texts of crowded buckets into small groups, by prefix filtering, which loses no pair.
+
+        With shingles ordered by how many crowded texts have them, similar texts share one among their first few: one
+        more than a text may lack. Where all of those are rare, the text need only meet the others that have them.
+        """
+        sizes = members.groupBy("group").count()
+        crowded = materialize(sizes.where(F.col("count") > _CROWDED_TILES * self.tile_rows).select("group"))
+        if crowded.isEmpty():
+            return members
+        in_crowds, elsewhere = (lookup_join(members, crowded, ["group"], how) for how in ("left_semi", "left_anti"))
+        crowd = _with_text(texts.join(in_crowds, "node", "left_semi"), ["n_shingles"], nested)
+        shingles = text_udf(self._similarity.shingles, "ARRAY<BIGINT>")("text")
+        threshold, size = self._similarity.threshold, F.col("n_shingles")
+        prefix = size - F.ceil(size * threshold.numerator / threshold.denominator) + 1
+        uses = crowd.select("node", prefix.alias("prefix"), F.explode_outer(shingles).alias("key"))
+
+        rare = lookup_join(uses, materialize(_groups(uses).where(F.col("size") <= self.tile_rows)), ["key"])
+        rare = rare.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("size", "key")))
+        rare = materialize(rare.where("place = prefix OR place < prefix AND size > 1"))
+        staying = in_crowds.join(rare.where("place = prefix"), "node", "left_anti")
+        regrouped = rare.where("size > 1").select("group", "node")
+        return materialize(elsewhere.unionByName(staying).unionByName(regrouped).distinct())
 
 
 @dataclass(frozen=True)
@@ -111,7 +138,11 @@ class _Similarity:
     """What tasks do with texts: sketch them, and compare them by estimate or by their full sets."""
 
     shingle_words: int
-    threshold: float
+    threshold: Fraction
+
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        sets = self._shingle_sets(texts)
+        return list_array(np.concatenate(sets).view(np.int64), offsets_of([len(each) for each in sets]))
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         sets = self._shingle_sets(texts)
@@ -131,7 +162,7 @@ class _Similarity:
         return plausible
 
     def verifier(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        texts, ratio = batch["text"], Fraction(self.threshold).limit_denominator(10**6)
+        texts, ratio = batch["text"], self.threshold
         sets = [shingles for rows in slices(byte_lengths(texts)) for shingles in self._shingle_sets(texts[rows])]
         sizes = np.array([len(shingles) for shingles in sets])
 
@@ -146,6 +177,18 @@ class _Similarity:
         return [_sorted_set(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
 
 
+def _groups(uses: DataFrame) -> DataFrame:
+    """For each ``key``, how many nodes use it, and a ``group`` number that depends only on which they are."""
+    return uses.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
+
+
+def _with_text(texts: DataFrame, columns: list[str], nested: DataFrame) -> DataFrame:
+    """Store some distinct texts' ``node`` and ``columns`` together with the ``text``, taken from its first copy."""
+    wanted = materialize(texts.select("digest", "first_id", "node", *columns))
+    found = join_nested(nested, wanted, ["digest"], "inner").where("row.doc_id <=> first_id")
+    return materialize(found.select("node", *columns, "row.text").dropDuplicates(["node"]))
+
+
 def _with_roots(components: DataFrame) -> DataFrame:
     roots = components.select("component").distinct()
     return components.unionByName(roots.withColumn("node", F.col("component")))

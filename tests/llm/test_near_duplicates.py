@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapewatch.llm import hyperminhash
+from tapewatch.llm import hyperminhash, near_duplicates
 from tapewatch.llm.arrays import mixed, offsets_of
 from tapewatch.llm.components import LINK, connected_components
 from tapewatch.llm.linking import similar_components
@@ -91,6 +91,21 @@ def test_components_equal_those_of_all_pairs(spark, finder):
     assert [row["n_shingles"] for row in rows] == [len(plain.shingles(text, finder.shingle_words)) for text in texts]
 
 
+def test_pages_of_one_template_are_not_all_compared_but_their_near_copies_are_found(spark, monkeypatch):
+    def spy(members, *others):
+        largest.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
+        return similar_components(members, *others)
+
+    template, largest = prose(1, 150), []
+    pages = [f"{prose(seed, 30)} {template}" for seed in range(2, 400)]
+    texts = [*pages, *(edited(page, seed, seed % 8) for seed, page in enumerate(pages[:24]))]
+    texts += [f"{prose(-words, words)} {template}" for words in (3, 9, 20, 24)]
+    monkeypatch.setattr(near_duplicates, "similar_components", spy)
+    rows = records(NearDuplicates(3, 0.85, tile_rows=4).label(documents(spark, texts)))
+    expected = plain.component_ids(dict(enumerate(texts)), 3, "0.85")
+    assert {row["doc_id"]: row["component_id"] for row in rows} == expected and largest[0] <= 32
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (22, 19, 1002, 851))]
     rows = records(NearDuplicates(3, 0.85).label(documents(spark, texts)))
