@@ -125,10 +125,14 @@ def _share_of_limit(distance: Column, limit: float, histogram: str) -> Column:
 
 
 def _vocabularies(docs: DataFrame) -> DataFrame:
-    """Per language, the ``common`` words that most documents use, in that order, and how many use the first."""
+    """Per language, the ``common`` words that most documents use, in that order, and how many use the first.
+
+    Documents with the very same short words count once, so that copies of one page cannot dictate a vocabulary.
+    """
     short_words = F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{COMMON_WORD_CHARS}}}+(?!\S)"), 0)
-    uses = docs.where("lang != ''").select("lang", F.explode_outer(F.array_distinct(short_words)).alias("word"))
-    counts = uses.groupBy("lang", "word").agg(F.count("word").alias("documents")).where("documents > 0")
+    lists = docs.where("lang != ''").select("lang", F.array_join(F.array_distinct(short_words), " ").alias("list"))
+    uses = lists.distinct().select("lang", F.explode_outer(F.split("list", " ")).alias("word")).where("word != ''")
+    counts = uses.groupBy("lang", "word").agg(F.count("*").alias("documents"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
     common = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORD_BINS[-1])
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]

@@ -44,7 +44,7 @@ def test_prose_of_any_language_stays_and_junk_goes_without_python(spark, either_
     clean += [(prose(50, 300, "de"), "en"), (prose(51, 300, "de"), None), (prose(52, 300, "fi"), "fi")]
     menu = " | ".join(word for word in prose(53, 300).split() if len(word) > 5)
     junk = [menu, prose(54).upper(), prose(55).replace(" ", "$$$ "), " ".join(map(str, range(5000, 5100)))]
-    labelled = [*clean, *((text, "en") for text in junk), *[(menu, "en")] * 60]
+    labelled = [*clean, *((text, "en") for text in junk), *[(menu, "en"), (prose(56, 400).upper(), "de")] * 60]
     docs = frame(spark, [(n, text, lang, "web", 0) for n, (text, lang) in enumerate(labelled)], TABLES["documents"])
     monkeypatch.setattr(quality_rules, "materialize", explained)
     kept = explained(DivergenceRules().filter(materialize(docs)))
