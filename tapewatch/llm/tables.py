@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.llm.bpe import BytePairCoder
 from tapewatch.sources.tables import table_path
 
+# Narrower stored numbers are widened as they are read.
 TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
