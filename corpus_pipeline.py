@@ -5,6 +5,8 @@ return the columns of their input. Null ids, languages and sources, repeated row
 are handled as each operator's own docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tapewatch.llm.near_duplicates import NearDuplicates
 from tapewatch.llm.quality_rules import DivergenceRules
 from tapewatch.llm.repeats import RepeatedPassages
 from tapewatch.llm.tables import multilingual_coder, read_corpus_table
+from tapewatch.session import build_session
 from tapewatch.sources.workspace import materialize
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new Parquet table for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
