@@ -19,7 +19,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,14 +118,18 @@ class ChatFormatter:
     section_turns: int = 1024
     part_chars: int = 1024 * 1024
 
+    def section(self) -> Column:
+        """The section that a row's turn number falls into."""
+        return F.coalesce(F.floor(F.col("turn") / self.section_turns), F.lit(2**63 - 1)).alias("section")
+
     def format(self, turns: DataFrame) -> DataFrame:
         """Per part its ``transcript``, its counts of turns, and its ``loss_spans``.
 
-        Those are the ranges [start, end) of code points that hold the texts of the trained roles.
+        Those are the ranges [start, end) of code points that hold the texts of the trained roles. The parts of a
+        section come out of one task, together and in order.
         """
-        section = F.coalesce(F.floor(F.col("turn") / self.section_turns), F.lit(2**63 - 1)).alias("section")
         contents = or_empty("role").alias("role"), or_empty("text").alias("text")
-        turns = in_small_batches(turns).select("conv_id", section, "turn", *contents)
+        turns = in_small_batches(turns).select("conv_id", self.section(), "turn", *contents)
         schema = StructType([turns.schema[0], *StructType.fromDDL(_PART)])
         arrow_schema, writer = to_arrow_schema(schema), _PartWriter(self.template, self.trained_roles, self.part_chars)
 

@@ -79,7 +79,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chat_format(turns: DataFrame) -> DataFrame:
-    """Format conversations and read them back: digests of each one's parsed turns and of the text under its mask."""
+    """Format conversations and read them back: digests of each one's parsed turns and of the text under its mask.
+
+    Only the conversations that were spread over several sections are shuffled a second time, to bring them together.
+    """
     formatter, schema = ChatFormatter(), StructType.fromDDL(_CONVERSATION_REPORT)
     template, arrow_schema = formatter.template, to_arrow_schema(schema)
 
@@ -88,8 +91,11 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
         reports = ({"conv_id": conv_id, **_digests(parts, template)} for conv_id, parts in conversations)
         return record_batches(reports, arrow_schema, size=lambda report: 256)
 
-    parts = formatter.format(turns).repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return parts.mapInArrow(read_back, schema)
+    spread = materialize(turns.where(formatter.section() != 0).select(F.struct("conv_id").alias("key")).distinct())
+    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    short, long = (formatter.format(lookup_join(keyed, spread, ["key"], how)) for how in ("left_anti", "left_semi"))
+    long = long.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return short.mapInArrow(read_back, schema).unionByName(long.mapInArrow(read_back, schema))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
