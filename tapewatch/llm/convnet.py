@@ -7,13 +7,14 @@ over the embeddings, each keeps its strongest response in the whole text, and a
 
 import math
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from tapewatch.llm.arrays import mixed, offsets_of, owners, ranges, sigmoid
+from tapewatch.llm.arrays import mixed, offsets_of, ranges, sigmoid
 from tapewatch.llm.words import WHITE_SPACE, Words
 
 FILTER_WIDTHS = (1, 2, 3)
@@ -158,21 +159,26 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     few telling words of a long text. The first dimension therefore starts from this count. A text that seems full of
     telling words, as each of a crowd of near copies does, is then counted again with less weight.
     """
-    positives = [np.unique(text[text != _PADDING]) for text, label in zip(texts, labels) if label]
-    negative = np.zeros(_PADDING + 1, np.float32)
-    for text in compress(texts, labels == 0):
-        negative[text] += 1
-    rows, uses = np.unique(np.concatenate(positives), return_inverse=True)
-    users = owners(offsets_of([len(each) for each in positives]))
-    share = (len(uses) + 1) / (len(uses) + negative.sum(dtype=float) + 2)
-
-    telling = _purity(np.bincount(uses), negative[rows], share)
-    weights = _TELLING_ROWS / np.maximum(np.bincount(users, telling[uses]), _TELLING_ROWS)
+    positives = list(compress(texts, labels == 1))
+    positive, negative = _uses(positives, repeat(1)), _uses(compress(texts, labels == 0), repeat(1))
+    rows, share = np.flatnonzero(positive), (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
     evidence = np.zeros(_PADDING + 1, np.float32)
-    evidence[rows] = _purity(np.bincount(uses, weights[users]), negative[rows], share)
+    evidence[rows] = _purity(positive[rows], negative[rows], share)
+
+    weights = [_TELLING_ROWS / max(evidence[np.unique(text)].sum(), _TELLING_ROWS) for text in positives]
+    evidence[rows] = _purity(_uses(positives, weights)[rows], negative[rows], share)
     return evidence
 
 
+def _uses(texts: Iterable[np.ndarray], weights: Iterable[float]) -> np.ndarray:
+    """For each embedding row, the total weight of the texts that use it, however often."""
+    totals = np.zeros(_PADDING + 1)
+    for text, weight in zip(texts, weights):
+        totals[text] += weight
+    totals[_PADDING] = 0
+    return totals
+
+
 def _purity(positive: np.ndarray, negative: np.ndarray, share: float) -> np.ndarray:
     """How far the positive uses exceed their usual ``share``, faded out where chance among so many rows would do."""
     seen = positive + negative
