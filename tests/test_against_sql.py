@@ -22,13 +22,16 @@ WITH_SPREAD_PLANS = [
     "anomaly_trade_drilldown",
     "calibrate_threshold",
     "daily_features_strict",
+    "evaluate_event_detection",
     "hourly_run_history",
     "lookback_cut_effect",
     "missing_trading_days",
+    "price_deviation_runs",
     "quote_change_since_close",
     "stale_quote_runs",
     "tick_anomaly_summary",
     "tick_features",
+    "unexplained_anomalies",
     "volume_spike_reversals",
     "watchlist_bar_history",
     "window_stats_after_late_drop",
@@ -39,11 +42,14 @@ WITH_EMPTY_CASES = [
     "anomaly_trade_drilldown",
     "calibrate_threshold",
     "daily_bars_upsert",
+    "evaluate_event_detection",
     "forest_node_traffic",
     "forest_size_convergence",
     "hourly_results_upsert",
+    "import_vendor_bars",
     "incremental_feature_refresh",
     "record_file_features",
+    "record_file_reports",
     "score_requests",
     "stream_closed_windows",
     "stream_score_quotes",
