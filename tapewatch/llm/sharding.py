@@ -15,7 +15,9 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch import settings
 from tapewatch.llm.columns import let, nest, uniform, unnest
+from tapewatch.llm.numbering import numbered
 from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
 
@@ -81,19 +83,27 @@ class HashTree:
         """Add ``shard`` and ``slot``, the row's place in a reproducible shuffle of its shard, gapless from 0.
 
         Rows that are equal in ``key`` and ``tie_break`` take consecutive slots. Slots are numbered within blocks of
-        the shuffle and offset by the counts of the blocks before, so no task holds a whole shard.
+        the shuffle and offset by the counts of the blocks before, so no task holds a whole shard. A block that is
+        crowded with the rows of one key is itself numbered across tasks.
         """
         order = F.struct(F.xxhash64(key, *tie_break).alias("hash"), F.struct(key, *tie_break).alias("values"))
-        block_bits = (rows.count() // len(self.shards)).bit_length() // 2 + 1
+        total = rows.count()
+        block_bits = (total // len(self.shards)).bit_length() // 2 + 1
         nested = nest(rows, shard=self.shard_of(F.col(key)), order=order)
         nested = nested.withColumn("block", F.shiftright("order.hash", 64 - block_bits))
 
         counts = nested.groupBy("shard", "block").count()
         before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
-        offsets = materialize(counts.select("shard", "block", before.alias("before")))
+        crowded = F.col("count") > settings.hot_key_rows(rows.sparkSession, total)
+        offsets = materialize(counts.select("shard", "block", before.alias("before"), crowded.alias("crowded")))
         placed = lookup_join(nested, offsets, ["shard", "block"], "left", salt_by=["order"])
         within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order")) - 1
-        return unnest(placed.withColumn("slot", F.col("before") + within), ["shard", "slot"])
+        if offsets.where("crowded").isEmpty():
+            placed = placed.withColumn("place", within)
+        else:
+            crowds = numbered(placed.where("crowded"), ["shard", "block"], ["order"])
+            placed = placed.where("NOT crowded").withColumn("place", within).unionByName(crowds)
+        return unnest(placed.withColumn("slot", F.col("before") + F.col("place")), ["shard", "slot"])
 
     def write(self, rows: DataFrame, path: str, key: str = "doc_id") -> None:
         """Write a new Parquet table with a folder per shard, whose files hold consecutive slots in name order."""

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewatch.llm.sharding import HashTree, Shard
-from tests.llm.samples import listed, odd_rows, passed_through
-from tests.support import as_pandas, assert_same_rows
+from tests.llm.samples import listed, odd_rows, passed_through, with_clashing_columns
+from tests.support import TINY_LIMITS, as_pandas, assert_same_rows, configured
 
 KEYS = 30_000
 
@@ -48,6 +48,16 @@ def test_slots_are_gapless_and_do_not_depend_on_partitioning(spark, either_plan)
     assert_same_rows(tree.assign(rows.repartition(7)), assigned)
 
 
+def test_a_key_with_a_third_of_the_rows_gets_the_same_slots_when_it_is_split(spark):
+    ids = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id"
+    rows, tree = with_clashing_columns(spark.range(1500).selectExpr(ids, "id % 2 AS variant")), HashTree.even(3)
+    with configured(spark, TINY_LIMITS):
+        split = tree.assign(rows, tie_break=["variant"])
+    whole = tree.assign(rows, tie_break=["variant"])
+    assert len(split.inputFiles()) > len(whole.inputFiles())
+    assert listed(split.orderBy("shard", "slot")) == listed(whole.orderBy("shard", "slot"))
+
+
 def test_odd_rows_each_get_a_slot_without_python(odd_docs, no_docs, capsys):
     assigned = HashTree.even(8).assign(odd_docs, tie_break=["text"])
     rows = listed(assigned)
