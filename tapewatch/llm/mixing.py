@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.llm.columns import join_nested, nest, uniform, unnest
+from tapewatch.llm.columns import digest, join_nested, nest, uniform, unnest
+from tapewatch.llm.numbering import numbered
 from tapewatch.llm.words import word_count
 from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
@@ -31,7 +32,8 @@ class Mixture:
     again among the others. The draws depend on ``seed``, id and size alone, so reruns agree however rows are dealt.
 
     The null source is a source of its own, and comes last. A document of size 0, as with a null or empty text, gets
-    no copies. Rows that tie in rank, as repeated rows do, count separately but are sampled together or not at all.
+    no copies. Rows that tie in rank, as repeated rows do, count separately: where the sample fills up among them, it
+    takes only as many as it has room for, in the order of their texts' digests.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -62,8 +64,9 @@ class Mixture:
         units = materialize(nested.drop("row"))
         designs = materialize(_designs(self._targets(_sources(units))))
         cuts = _cuts(lookup_join(units, designs, ["stratum"]))
-        planned = join_nested(nested, materialize(designs.join(cuts, "stratum", "left")), ["stratum"])
-        sampled = F.zeroifnull((_rank() <= F.col("cut")).cast("int"))
+        tie_break = [digest("row.text")] if "text" in docs.columns else []
+        planned = _with_sample(nested, materialize(designs.join(cuts, "stratum", "left")), tie_break)
+        sampled = F.zeroifnull(F.col("sampled").cast("int"))
         copies = F.when(F.col("size") > 0, F.col("certain") + sampled).otherwise(0).cast("int")
         return unnest(planned.withColumn("copies", copies), ["size", "source_size", "target", "copies"])
 
@@ -130,7 +133,9 @@ def _rank() -> Column:
 
 
 def _cuts(units: DataFrame) -> DataFrame:
-    """For each source, the rank up to which its documents come nearest to the size of its sample.
+    """For each source, the ``cut``: the rank up to which its documents come nearest to the size of its sample.
+
+    Where only some of the rows that tie at the cut fit in, ``quota`` says how many.
 
     Ranks are summed in about as many blocks as the square root of their count, and only the block in which the sample
     fills up is sorted. No task holds a whole source.
@@ -145,10 +150,22 @@ def _cuts(units: DataFrame) -> DataFrame:
     last_blocks = blocks.where((wanted > 0) & (wanted < size)).select("stratum", "block", "wanted")
 
     ties = lookup_join(ranked.select("stratum", "block", "rank", "size"), last_blocks, ["stratum", "block"])
-    ties = ties.groupBy("stratum", "wanted", "rank").agg(F.sum(size).alias("size"))
+    ties = ties.groupBy("stratum", "wanted", "rank").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
     ties = ties.withColumn("wanted", wanted - _sum_before(size, by_source.orderBy("rank")))
-    taken = blocks.where(wanted >= size).drop("block").unionByName(ties.where(2 * wanted >= size))
-    return taken.groupBy("stratum").agg(F.max(rank).alias("cut"))
+    fitting = F.round(F.try_divide(wanted * F.col("rows"), size))
+    ties = ties.where(fitting > 0).withColumn("quota", F.when(fitting < F.col("rows"), fitting))
+    taken = blocks.where(wanted >= size).unionByName(ties, allowMissingColumns=True)
+    return taken.groupBy("stratum").agg(F.max(rank).alias("cut"), F.max("quota").alias("quota"))
+
+
+def _with_sample(nested: DataFrame, plans: DataFrame, tie_break: Sequence[Column]) -> DataFrame:
+    """Join each document to its source's plan, and say whether it is ``sampled``."""
+    planned = join_nested(nested, plans, ["stratum"]).withColumn("sampled", _rank() <= F.col("cut"))
+    if plans.where("quota IS NOT NULL").isEmpty():
+        return planned
+    contested = F.col("quota").isNotNull() & _rank().eqNullSafe(F.col("cut"))
+    queue = numbered(planned.where(contested), ["stratum"], tie_break)
+    return planned.where(~contested).unionByName(queue.withColumn("sampled", F.expr("place < quota")).drop("place"))
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:

@@ -52,13 +52,29 @@ def test_the_sample_is_the_lowest_pareto_ranks_however_rows_are_dealt(spark, eit
     assert (rows.copies - 1).groupby(rows.worth).mean().tolist() == pytest.approx([0.2, 0.4, 0.6], abs=0.03)
 
 
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(NULL)"], ids=["repeated row", "null ids"])
+def test_rows_that_tie_are_split_to_meet_the_target(spark, doc_id):
+    docs = spark.range(3000).selectExpr(f"if(id < 2900, {doc_id}, id) AS doc_id", "'web' AS source", "10L AS tokens")
+    rows = as_pandas(Mixture((1,), total=1.5).allocate(docs, size=F.col("tokens")))
+    assert rows.copies.value_counts().to_dict() == {1: 1500, 2: 1500}
+
+
+def test_a_tie_is_split_by_the_digests_of_the_texts(spark):
+    docs = spark.range(100).selectExpr("1L AS doc_id", "'web' AS source", "concat('text ', id) AS text").repartition(3)
+    expected = sorted((f"text {number}" for number in range(100)), key=plain.sha256)[:30]
+    assert sorted(row["text"] for row in listed(Mixture((1,), total=0.3).mix(docs))) == sorted(expected)
+
+
 def test_odd_rows_are_allocated_and_repeated_as_planned(odd_docs):
     mixture = Mixture((5, 2, 1))
     rows = listed(mixture.allocate(odd_docs))
     assert len(rows) == len(odd_rows()) and passed_through(rows, ["size", "target", "copies"])
     assert all(row["size"] == len(plain.words(row["text"])) and 0 <= row["copies"] <= 3 for row in rows)
     assert {row["copies"] for row in rows if not row["size"]} == {0}
-    assert len({row["copies"] for row in rows if row["doc_id"] == 5}) == 1
+    for source in {row["source"] for row in rows}:
+        own = [row for row in rows if row["source"] == source]
+        missed = sum(row["size"] * row["copies"] for row in own) - own[0]["target"]
+        assert abs(missed) <= max(row["size"] for row in own) / 2
 
     mixed = mixture.mix(odd_docs)
     expected = Counter((row["doc_id"], row["text"]) for row in rows for _ in range(row["copies"]))
