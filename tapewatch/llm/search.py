@@ -102,9 +102,11 @@ def _tile_search(k: int, exclude_self: bool) -> Callable[[tuple, pa.Table, pa.Ta
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
+    """One row per id. It is picked before the rows are dealt, so that a repeated id cannot swell a tile."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"ARRAY<{number}>"))
     finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite)
+    usable = rows.where(F.col("vec_id").isNotNull() & finite)
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _own(count: int) -> Column:
@@ -116,14 +118,13 @@ def _each(count: int) -> Column:
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors as rows of ``width`` numbers."""
+    """The ids in ascending order, and their vectors as rows of ``width`` numbers."""
+    rows = rows.sort_by("vec_id")
     lists, ids = rows["embedding"].combine_chunks(), rows["vec_id"].to_numpy()
     values = lists.flatten().to_numpy()
     vectors = np.zeros((len(ids), width), values.dtype)
     vectors[np.arange(width) < list_lengths(lists)[:, None]] = values
-    order = np.lexsort(vectors.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    ids, firsts = np.unique(ids[order], return_index=True)
-    return ids, vectors[order[firsts]]
+    return ids, vectors
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

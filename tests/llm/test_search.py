@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tapewatch.llm.search import TopKSearch
+from tapewatch.sources.workspace import materialize
 from tests.llm import plain
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame
@@ -34,6 +35,14 @@ def test_odd_vectors_take_no_part_or_are_padded(spark):
     assert hits(TopKSearch(shard_rows=2), rows, rows) == plain.top_k(usable, usable, 20)
 
 
+def test_a_repeated_id_is_reduced_before_the_rows_are_dealt_to_tiles(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr("tapewatch.llm.search.materialize", lambda rows: dealt.append(rows) or materialize(rows))
+    rows = spark.range(3000).selectExpr("least(id, 2) AS vec_id", "array(id + 1) AS embedding")
+    assert hits(TopKSearch(1), rows, rows) == [(0, 1, 2, 3), (1, 1, 2, 6), (2, 1, 1, 6)]
+    assert [side.count() for side in dealt] == [3, 3]
+
+
 def test_large_integers_stay_exact_up_to_the_limit_of_a_long(spark):
     query = frame(spark, [(0, [2**30, 1])], INTEGERS)
     candidates = frame(spark, [(1, [2**30, 0]), (2, [2**30, 1]), (3, [2**62, 0]), (4, [-(2**63), 0])], INTEGERS)
