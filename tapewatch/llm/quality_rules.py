@@ -49,9 +49,9 @@ class DivergenceRules:
     distance alone may go up to its limit; together, their squared shares of the limits may add up to 1.
 
     A document is held against the language whose common words it uses most: its own ``lang``, or one of the eight
-    largest. So a wrong or null ``lang`` does no harm. References are kept for up to ``max_languages`` languages of at
-    least ``min_reference_texts``. The words of a rarer language are not compared, and without any reference the base
-    rules decide alone. Each distinct text counts once towards a reference, and repeated rows get the same verdict.
+    largest. So a wrong or null ``lang`` does no harm. Every language of at least ``min_reference_texts`` gets its own
+    references, however many there are. The words of a rarer language are not compared, and without any reference the
+    base rules decide alone. Each distinct text counts once towards a reference, and repeated rows get the same verdict.
     Null and empty texts fail the base rules.
     """
 
@@ -62,7 +62,6 @@ class DivergenceRules:
     min_compared_chars: int = 100
     min_compared_words: int = 25
     min_reference_texts: int = 10
-    max_languages: int = 1000
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """A report of ``doc_id``, ``MEASURES``, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance``.
@@ -82,13 +81,12 @@ class DivergenceRules:
         docs = docs.select("doc_id", or_empty("lang").alias("lang"), or_empty("text").alias("text"))
         words, characters = F.col("n_words"), _total(F.col("characters"))
         base_failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
-        known = _vocabularies(docs).where(F.col("documents") >= self.min_reference_texts)
-        known = known.orderBy(F.desc("documents"), "lang").limit(self.max_languages).drop("documents").collect()
-        profiles = materialize(_profiles(docs, dict(known))).withColumn("base_failed", base_failed)
+        vocabularies = materialize(_vocabularies(docs).where(F.col("documents") >= self.min_reference_texts))
+        profiles = materialize(_profiles(docs, vocabularies)).withColumn("base_failed", base_failed)
 
         references = materialize(self._references(profiles.where(~base_failed)))
         char_distance = F.when(characters >= self.min_compared_chars, jensen_shannon("characters", "usual_characters"))
-        comparable = (words >= self.min_compared_words) & F.col("lang").isin("", *dict(known))
+        comparable = (words >= self.min_compared_words) & ~F.col("rare_language")
         word_distance = F.when(comparable, jensen_shannon("words", "usual_words"))
         compared = lookup_join(profiles, references, ["language"], "left")
         compared = compared.withColumns({"char_distance": char_distance, "word_distance": word_distance})
@@ -139,12 +137,18 @@ def _vocabularies(docs: DataFrame) -> DataFrame:
     return common.groupBy("lang").agg(in_order.alias("common"), F.max("documents").alias("documents"))
 
 
-def _profiles(docs: DataFrame, vocabularies: Mapping[str, list[str]]) -> DataFrame:
-    """The measures and histograms of each document, computed within its row. The largest languages come first."""
-    tokens, listed = F.col("tokens"), sorted({word for common in vocabularies.values() for word in common})
-    split = docs.withColumn("tokens", words_of("text"))
-    split = split.withColumn("listed", F.filter(tokens, lambda word: word.isin(listed)))
-    split = split.withColumn("fit", _best_fit(F.col("listed"), F.col("lang"), vocabularies))
+def _profiles(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """The measures and histograms of each document, computed within its row.
+
+    The vocabularies of the few major languages are part of the plan, and a document's own is joined to it.
+    """
+    major = dict(vocabularies.orderBy(F.desc("documents"), "lang").select("lang", "common").take(_MAJOR_LANGUAGES))
+    tokens, major_words = F.col("tokens"), sorted({word for common in major.values() for word in common})
+    further = F.filter("common", lambda word: ~word.isin(major_words))
+    own = vocabularies.select("lang", F.struct("lang", "common").alias("own"), further.alias("further_words"))
+    split = lookup_join(docs, own, ["lang"], "left", salt_by=["doc_id"]).withColumn("tokens", words_of("text"))
+    listed = F.filter(tokens, lambda word: word.isin(major_words) | F.array_contains("further_words", word))
+    split = split.withColumn("listed", listed).withColumn("fit", _best_fit(F.col("listed"), F.col("own"), major))
     measured = split.withColumns(
         {
             "digest": digest("text"),
@@ -158,19 +162,20 @@ def _profiles(docs: DataFrame, vocabularies: Mapping[str, list[str]]) -> DataFra
     )
     word_chars = _total("classes").cast("int")
     derived = {
+        "rare_language": (F.col("lang") != "") & F.col("own").isNull(),
         "word_chars": word_chars,
         "n_symbols": F.col("classes")[CHARACTER_CLASSES.index(SYMBOLS)],
         "characters": F.concat("classes", F.array(F.length("text") - word_chars)),
     }
     measures = (F.col(name).cast("long") for name in MEASURES)
-    return measured.withColumns(derived).select("doc_id", "lang", "language", "digest", *measures, *_BINS)
+    languages = "lang", "language", "rare_language"
+    return measured.withColumns(derived).select("doc_id", *languages, "digest", *measures, *_BINS)
 
 
-def _best_fit(words: Column, lang: Column, vocabularies: Mapping[str, list[str]]) -> Column:
+def _best_fit(words: Column, own: Column, major: Mapping[str, list[str]]) -> Column:
     """Of the own and the major vocabularies, the first of which the most words occur; null if there is none."""
-    entries = [{"lang": name, "common": common} for name, common in vocabularies.items()]
-    known = F.from_json(F.lit(json.dumps(entries)), _VOCABULARIES)
-    candidates = F.concat(F.filter(known, lambda entry: entry["lang"] == lang), F.slice(known, 1, _MAJOR_LANGUAGES))
+    entries = [{"lang": name, "common": common} for name, common in major.items()]
+    candidates = F.concat(F.array_compact(F.array(own)), F.from_json(F.lit(json.dumps(entries)), _VOCABULARIES))
 
     def best(used: Column) -> Column:
         def rated(entry: Column, place: Column) -> Column:

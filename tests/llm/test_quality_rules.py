@@ -52,6 +52,17 @@ def test_prose_of_any_language_stays_and_junk_goes_without_python(spark, either_
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_each_of_very_many_languages_gets_its_own_references(spark):
+    def text(doc_id: int, filler: str) -> str:
+        return " ".join(f"{filler} longword{doc_id}x{place}" for place in range(20))
+
+    languages = [f"{number:04}" for number in range(1200)]
+    labelled = [(lang, lang) for lang in languages for _ in range(2)] + [(lang, "123456") for lang in languages]
+    rows = [(doc_id, text(doc_id, filler), lang, "web", 0) for doc_id, (lang, filler) in enumerate(labelled)]
+    found = records(DivergenceRules(min_reference_texts=1).assess(frame(spark, rows, TABLES["documents"])))
+    assert [row["kept"] for row in found] == [lang == filler for lang, filler in labelled]
+
+
 def test_distances_count_only_from_their_minimum_lengths(spark):
     texts = [" ".join("ABCDEFGHIJKLMNOPQRSTUV"), prose(0, 24), *map(prose, range(1, 20))]
     rows = records(DivergenceRules().assess(documents(spark, texts)))[:3]
