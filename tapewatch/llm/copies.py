@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch import settings
 from tapewatch.llm.columns import digest, in_small_batches, or_empty
+from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
 
 
@@ -26,3 +28,17 @@ def distinct_texts(docs: DataFrame, summarize: Callable[[str], Column]) -> DataF
     )
     node = F.monotonically_increasing_id().alias("node")
     return materialize(texts.select("digest", node, "n_bytes", "copies", "first_id", "summary.*"))
+
+
+def without_crowds(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``digest`` of documents, safe to shuffle by digest given their ``distinct_texts``.
+
+    Of a text with more copies than a task should take, a single row with the ``first_id`` is left.
+    """
+    rows = docs.select("doc_id", "text", digest("text").alias("digest"))
+    crowds = texts.where(F.col("copies") > settings.max_group_rows(docs.sparkSession)).select("digest", "first_id")
+    if crowds.isEmpty():
+        return rows
+    crowds = materialize(crowds)
+    firsts = lookup_join(rows, crowds, ["digest"]).where("doc_id <=> first_id").select(rows.columns).distinct()
+    return firsts.unionByName(lookup_join(rows, crowds, ["digest"], "left_anti"))

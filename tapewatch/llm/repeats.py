@@ -29,7 +29,7 @@ from tapewatch.llm.arrays import (
     whole_groups,
 )
 from tapewatch.llm.columns import digest, join_nested, nest, or_empty, text_udf, unnest
-from tapewatch.llm.copies import distinct_texts
+from tapewatch.llm.copies import distinct_texts, without_crowds
 from tapewatch.llm.suffix_sort import suffix_ranks
 from tapewatch.sources.workspace import materialize
 
@@ -100,7 +100,7 @@ class RepeatedPassages:
         orders = pieces.join(shared, "anchor").groupBy("node").agg(F.collect_list(order).alias("orders"))
         orders = materialize(orders.join(texts.select("node", "digest", "first_id"), "node"))
 
-        originals = docs.select("doc_id", "text", digest("text").alias("text_digest"))
+        originals = without_crowds(docs, texts).withColumnRenamed("digest", "text_digest")
         wanted = originals.join(orders.hint("shuffle_hash"), F.expr("text_digest = digest AND doc_id <=> first_id"))
         return wanted.select("node", "text", "orders").mapInArrow(_Windows(self.min_bytes).copy_pieces, _PIECE)
 

@@ -6,13 +6,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tapewatch.llm.anchors import Anchoring
+from tapewatch.llm.copies import distinct_texts, without_crowds
 from tapewatch.llm.repeats import RepeatedPassages
 from tapewatch.llm.suffix_sort import suffix_ranks
 from tests.llm import plain
 from tests.llm.samples import documents, edited, listed, odd_rows, passed_through, prose
-from tests.support import records
+from tests.support import TINY_LIMITS, configured, frame, records
 
 REPETITIVE = st.lists(st.sampled_from([b"a" * 19, b"ab" * 12, b"a", b"b", b"\0", b"\xff"]), max_size=30).map(b"".join)
 
@@ -47,6 +49,16 @@ def test_spans_equal_those_of_counting_every_window(spark, either_plan, length):
     assert_marked_as_by_counting(listed(RepeatedPassages(length).mark(documents(spark, texts))), length)
 
 
+def test_a_row_that_is_repeated_very_often_is_fetched_once(spark):
+    page = prose(1, 80)
+    rows = [(1, page)] * 200 + [(2, page), (3, f"{prose(2, 10)}{page[100:400]}"), (4, prose(3, 80))]
+    docs = frame(spark, rows, "doc_id BIGINT, text STRING")
+    with configured(spark, TINY_LIMITS):
+        fetched = without_crowds(docs, distinct_texts(docs, lambda text: F.struct(F.length(text).alias("chars"))))
+        assert [row["doc_id"] for row in records(fetched)] == [1, 3, 4]
+        assert_marked_as_by_counting(listed(RepeatedPassages().mark(docs)), 200)
+
+
 def test_a_match_needs_the_full_length_within_one_document(spark):
     first, second, third = ("".join(random.Random(seed).choices("abcdef", k=200)) for seed in range(3))
     texts = [f"<{first}>", f"[{first}]", f"<{second[1:]}>", f"[{second[1:]}]", third, third[:100], third[100:]]
