@@ -66,7 +66,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
     classifier = ToxicityClassifier.fit(lookup_join(docs, labels, ["doc_id"], salt_by=["doc_id"]))
     scored = materialize(classifier.score(docs).select("doc_id", "lang", "score"))
-    thresholds = LanguageThresholds.calibrate(scored.join(labels, "doc_id"))
+    thresholds = LanguageThresholds.calibrate(lookup_join(scored, labels, ["doc_id"]))
     return thresholds.flag(scored).select(*_predictions(held_out), "threshold", "flagged")
 
 
@@ -125,7 +125,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown_shard = HashTree.even(SHARDS + 1).shard_of(F.col("doc_id"))
-    return HashTree.even(SHARDS).assign(manifest).withColumn("grown_shard", grown_shard)
+    placed = HashTree.even(SHARDS).assign(manifest, tie_break=["size", "text_crc32"])
+    return placed.withColumn("grown_shard", grown_shard)
 
 
 def strip_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,9 @@ def _fold(folds: int) -> Column:
 
 
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label")).dropna()
+    """Each id's labels once, so that an id that is repeated in both tables does not multiply in a join."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+    return materialize(labels.dropna().distinct())
 
 
 def _predictions(held_out: Column) -> list[Column | str]:
