@@ -125,7 +125,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown_shard = HashTree.even(SHARDS + 1).shard_of(F.col("doc_id"))
-    placed = HashTree.even(SHARDS).assign(manifest, tie_break=["size", "text_crc32"])
+    placed = HashTree.even(SHARDS).assign(materialize(manifest), tie_break=["size", "text_crc32"])
     return placed.withColumn("grown_shard", grown_shard)
 
 
