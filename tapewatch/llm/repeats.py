@@ -31,6 +31,7 @@ from tapewatch.llm.arrays import (
 from tapewatch.llm.columns import digest, join_nested, nest, or_empty, text_udf, unnest
 from tapewatch.llm.copies import distinct_texts, without_crowds
 from tapewatch.llm.suffix_sort import suffix_ranks
+from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
 
 _PIECE = "bucket BIGINT, partial BOOLEAN, node BIGINT, place BIGINT, content BINARY"
@@ -91,13 +92,20 @@ class RepeatedPassages:
         return materialize(texts.join(found, "node", "left").select("digest", spans).where(F.size("spans") > 0))
 
     def _shared_pieces(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pieces whose anchor occurs more than once, each in a bucket of bounded size."""
+        """The pieces whose anchor occurs more than once, each in a bucket of bounded size.
+
+        A crowded anchor's pieces are dealt into its parts where they lie, so no shuffle brings them all together.
+        """
         pieces = texts.select("node", F.inline(F.arrays_zip("anchors", "places"))).toDF("node", "anchor", "place")
         parts = F.ceil(F.col("count") / settings.max_group_rows(docs.sparkSession)).alias("parts")
         shared = materialize(pieces.groupBy("anchor").count().where("count > 1").select("anchor", parts))
-        bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("node", "place"), F.col("parts")))
-        order = F.struct(bucket.alias("bucket"), (F.col("parts") > 1).alias("partial"), "place")
-        orders = pieces.join(shared, "anchor").groupBy("node").agg(F.collect_list(order).alias("orders"))
+        pieces = lookup_join(pieces, shared.where("parts > 1"), ["anchor"], "left").fillna(1, "parts")
+        pieces = pieces.withColumn("part", F.pmod(F.xxhash64("node", "place"), F.col("parts")))
+        buckets = shared.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        pieces = pieces.join(buckets, ["anchor", "part"], "left_semi")
+
+        order = F.struct(F.xxhash64("anchor", "part").alias("bucket"), (F.col("parts") > 1).alias("partial"), "place")
+        orders = pieces.groupBy("node").agg(F.collect_list(order).alias("orders"))
         orders = materialize(orders.join(texts.select("node", "digest", "first_id"), "node"))
 
         originals = without_crowds(docs, texts).withColumnRenamed("digest", "text_digest")

@@ -1,14 +1,15 @@
 import os
+from collections.abc import Callable, Iterator
 
 import hypothesis
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tapewatch.llm.bpe import BytePairCoder
 from tapewatch.llm.tables import TABLES, multilingual_coder
 from tapewatch.sources.workspace import materialize
 from tests.llm.samples import odd_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import configured, frame
 
 hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None, max_examples=200)
 hypothesis.settings.load_profile("repeatable")
@@ -34,3 +35,12 @@ def no_docs(spark) -> DataFrame:
 @pytest.fixture(scope="session")
 def coder() -> BytePairCoder:
     return multilingual_coder()
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys) -> Iterator[Callable[[], str]]:
+    """Gives the plans of all that was stored so far. As with large tables, Spark broadcasts nothing unasked."""
+    start = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: rows.explain("formatted") or start(self, rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda: capsys.readouterr().out

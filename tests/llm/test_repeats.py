@@ -8,11 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tapewatch import settings
 from tapewatch.llm.anchors import Anchoring
 from tapewatch.llm.copies import distinct_texts, without_crowds
 from tapewatch.llm.repeats import RepeatedPassages
 from tapewatch.llm.suffix_sort import suffix_ranks
 from tests.llm import plain
+from tests.llm.plans import shuffled_join_keys
 from tests.llm.samples import documents, edited, listed, odd_rows, passed_through, prose
 from tests.support import TINY_LIMITS, configured, frame, records
 
@@ -59,6 +61,13 @@ def test_a_row_that_is_repeated_very_often_is_fetched_once(spark):
         assert_marked_as_by_counting(listed(RepeatedPassages().mark(docs)), 200)
 
 
+def test_the_pieces_of_a_widespread_passage_are_split_before_they_are_shuffled(spark, stored_plans):
+    docs = documents(spark, [f"{prose(seed, 9)} {prose(1, 70)}" for seed in range(2, 70)])
+    with configured(spark, {settings.MAX_GROUP_ROWS: "20"}):
+        assert_marked_as_by_counting(listed(RepeatedPassages().mark(docs)), 200)
+    assert {keys for keys in shuffled_join_keys(stored_plans()) if "anchor" in keys} == {("anchor", "part")}
+
+
 def test_a_match_needs_the_full_length_within_one_document(spark):
     first, second, third = ("".join(random.Random(seed).choices("abcdef", k=200)) for seed in range(3))
     texts = [f"<{first}>", f"[{first}]", f"<{second[1:]}>", f"[{second[1:]}]", third, third[:100], third[100:]]
