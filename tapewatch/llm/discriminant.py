@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.arrays import byte_lengths, equal_runs, flat_bytes, mixed, offsets_of, owners, sigmoid, slices
+from tapewatch.llm.arrays import equal_runs, flat_bytes, list_array, mixed, offsets_of, owners, sigmoid
 from tapewatch.llm.columns import in_small_batches, text_udf
 from tapewatch.llm.words import WHITE_SPACE, Words
 
@@ -45,6 +45,15 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.arcsin(np.sqrt(np.hstack([byte_shares, word_shares]))), np.log1p(n_words)])
 
 
+def statistics_of(text: Column | str) -> Column:
+    """The ``STATISTICS`` of a text as an array, which can be stored and joined in its place."""
+
+    def statistics(texts: pa.Array) -> pa.Array:
+        return list_array(document_statistics(texts).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
+
+    return text_udf(statistics, "ARRAY<DOUBLE>")(text)
+
+
 @dataclass(frozen=True)
 class Gaussian:
     """A class's mean, the inverse of its covariance's Cholesky factor, and its log prior less half the log volume."""
@@ -65,20 +74,26 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Scores texts by the difference between two classes' log densities. Nothing but the text enters a score."""
+    """Scores texts by the difference between two classes' log densities. Nothing but the text enters a score.
+
+    Rows need no ``text`` if the column with its stored ``statistics_of`` is given as ``statistics``.
+    """
 
     poor: Gaussian
     good: Gaussian
 
     @classmethod
-    def fit(cls, examples: DataFrame, pooling: float = 0.75, shrinkage: float = 0.1) -> "QualityClassifier":
+    def fit(
+        cls, examples: DataFrame, pooling: float = 0.75, shrinkage: float = 0.1, statistics: str | None = None
+    ) -> "QualityClassifier":
         """Learn from all rows of ``text`` and ``label``, where 1 means good and 0 poor.
 
         ``pooling`` is the weight of the pooled covariance in each class's, and ``shrinkage`` that of its diagonal.
         Other labels, null included, are ignored; a null text is empty, and repeated rows each count. Unless both
         labels occur, every text scores the smoothed share of good examples, so 0.5 without any.
         """
-        examples = in_small_batches(examples).select("text", F.col("label").cast("int")).where("label IN (0, 1)")
+        examples = in_small_batches(examples).withColumn("label", F.col("label").cast("int")).where("label IN (0, 1)")
+        examples = examples.select("label", _described(statistics).alias("statistics"))
         sums = examples.mapInArrow(_partial_moments, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value"))
         moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
         for cell, value in sums.collect():
@@ -99,15 +114,24 @@ class QualityClassifier:
         covariances = (1 - shrinkage) * covariances + (shrinkage * covariances + _SMALLEST_VARIANCE) * diagonal
         return cls(*map(Gaussian.of, means, covariances, priors))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, statistics: str | None = None) -> DataFrame:
         """Add ``score``, the probability that the whole text is good. Null and empty texts share one score."""
         good, poor = self.good, self.poor
 
-        def quality(texts: pa.Array) -> pa.Array:
-            points = document_statistics(texts)
+        @F.arrow_udf("DOUBLE")
+        def quality(described: pa.Array) -> pa.Array:
+            points = _points(described)
             return pa.array(sigmoid(good.log_density(points) - poor.log_density(points)))
 
-        return in_small_batches(docs).withColumn("score", text_udf(quality, "DOUBLE")("text"))
+        return in_small_batches(docs).withColumn("score", quality(_described(statistics)))
+
+
+def _described(statistics: str | None) -> Column:
+    return F.col(statistics) if statistics else statistics_of("text")
+
+
+def _points(described: pa.Array) -> np.ndarray:
+    return described.flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
 def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -130,9 +154,8 @@ def _repetition(hashes: np.ndarray, texts: np.ndarray, count: int) -> tuple[np.n
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for batch in batches:
-        for rows in slices(byte_lengths(batch["text"])):
-            labels = batch["label"][rows].to_numpy()
-            points = np.column_stack([np.ones(len(labels)), document_statistics(batch["text"][rows])])
-            for label in (0, 1):
-                moments[label] += points[labels == label].T @ points[labels == label]
+        labels = batch["label"].to_numpy()
+        points = np.column_stack([np.ones(len(labels)), _points(batch["statistics"])])
+        for label in (0, 1):
+            moments[label] += points[labels == label].T @ points[labels == label]
     yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tapewatch.llm.arrays import record_batches
 from tapewatch.llm.chat import ChatFormatter, ChatTemplate
-from tapewatch.llm.columns import or_empty
-from tapewatch.llm.discriminant import QualityClassifier
+from tapewatch.llm.columns import in_small_batches, or_empty
+from tapewatch.llm.discriminant import QualityClassifier, statistics_of
 from tapewatch.llm.mixing import Mixture
 from tapewatch.llm.near_duplicates import NearDuplicates
 from tapewatch.llm.quality_rules import DivergenceRules
@@ -71,11 +71,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, learned without the held-out fifth."""
+    """Every document's quality, learned without the held-out fifth. Texts are read once and never shuffled."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(5) == 0
     labels = _labels(spark, data_dir, "quality").where(~held_out)
-    classifier = QualityClassifier.fit(lookup_join(docs, labels, ["doc_id"], salt_by=["doc_id"]))
-    return classifier.score(docs).select(*_predictions(held_out))
+    described = materialize(in_small_batches(docs).select("doc_id", statistics_of("text").alias("statistics")))
+    classifier = QualityClassifier.fit(lookup_join(described, labels, ["doc_id"]), statistics="statistics")
+    return classifier.score(described, "statistics").select(*_predictions(held_out))
 
 
 def audit_chat_format(turns: DataFrame) -> DataFrame:
