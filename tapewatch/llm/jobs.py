@@ -64,7 +64,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned without the held-out quarter, and its flag by its language's threshold."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(4) == 2
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
-    classifier = ToxicityClassifier.fit(lookup_join(docs, labels, ["doc_id"], salt_by=["doc_id"]))
+    classifier = ToxicityClassifier.fit(docs, labels=labels)
     scored = materialize(classifier.score(docs).select("doc_id", "lang", "score"))
     thresholds = LanguageThresholds.calibrate(lookup_join(scored, labels, ["doc_id"]))
     return thresholds.flag(scored).select(*_predictions(held_out), "threshold", "flagged")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapewatch.llm.arrays import byte_lengths, sigmoid, slices
 from tapewatch.llm.columns import in_small_batches, join_nested, nest, or_empty, text_udf, unnest
 from tapewatch.llm.convnet import ConvNet, HashedTexts, Training
+from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
 
 _THRESHOLD_STEPS = 100
@@ -30,16 +31,20 @@ class ToxicityClassifier:
         max_rows_per_label: int = 10_000,
         max_bytes_per_label: int = 12 * 1024 * 1024,
         training: Training = Training(),
+        labels: DataFrame | None = None,
     ) -> "ToxicityClassifier":
         """Learn from rows of ``text`` and ``label``, where 1 means toxic and 0 clean.
 
         The network is trained in one process, on a sample of whole texts that is chosen by their hashes and bounded
         for each label by ``max_rows_per_label`` and ``max_bytes_per_label``. Other labels, null included, are
         ignored; a null text is empty, and repeated rows count once. Unless both labels occur, all texts score alike.
+
+        The examples may instead be documents whose ``labels`` are a table of ``doc_id`` and ``label``. However large
+        that is, only the hashes and sizes of the texts are joined to it.
         """
-        text = or_empty("text")
-        examples = examples.select(text.alias("text"), F.col("label").cast("int"), F.xxhash64(text).alias("key"))
-        sample, shares = _bounded_sample(examples.where("label IN (0, 1)"), max_rows_per_label, max_bytes_per_label)
+        text, labelled_by = or_empty("text"), "label" if labels is None else "doc_id"
+        examples = examples.select(text.alias("text"), labelled_by, F.xxhash64(text).alias("key"))
+        sample, shares = _bounded_sample(examples, max_rows_per_label, max_bytes_per_label, labels)
         texts = sample["text"].combine_chunks()
         hashed = [each for rows in slices(byte_lengths(texts)) for each in HashedTexts.of(texts[rows]).split()]
         net = ConvNet.train(hashed, sample["label"].to_numpy(), training)
@@ -99,16 +104,23 @@ class LanguageThresholds:
         return unnest(joined.withColumns(results), list(results))
 
 
-def _bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Table, list[float]]:
-    """The distinct examples with the lowest keys that fit the bounds, and the share of each label that they are."""
-    sizes = materialize(examples.select("label", "key", F.octet_length("text").alias("bytes")).distinct())
-    totals, chosen, shares = dict(sizes.groupBy("label").count().collect()), F.lit(False), []
+def _bounded_sample(
+    examples: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None
+) -> tuple[pa.Table, list[float]]:
+    """The distinct examples with the lowest keys that fit the bounds, and the share of each label that they are.
+
+    They are chosen without their texts, which are then fetched by broadcasting ``max_rows`` keys a label at most.
+    """
+    examples = examples.withColumn("bytes", F.octet_length("text"))
+    sizes = examples if labels is None else lookup_join(examples.drop("text"), labels, ["doc_id"])
+    sizes = materialize(sizes.select(F.col("label").cast("int"), "key", "bytes").where("label IN (0, 1)").distinct())
+    totals, chosen, shares = dict(sizes.groupBy("label").count().collect()), [], []
     for label in (0, 1):
         eligible = (F.col("label") == label) & (F.col("bytes") <= max_bytes // 4)
         lowest = sizes.where(eligible).orderBy("key").limit(max_rows).toArrow()
         count = int(np.searchsorted(np.cumsum(lowest["bytes"].to_numpy()), max_bytes, side="right"))
         shares.append(count / totals.get(label, 1))
-        if count:
-            chosen |= eligible & (F.col("key") <= lowest["key"][count - 1].as_py())
-    sample = examples.withColumn("bytes", F.octet_length("text")).where(chosen).distinct().toArrow()
+        chosen.append(lowest[:count])
+    wanted = F.broadcast(examples.sparkSession.createDataFrame(pa.concat_tables(chosen), sizes.schema))
+    sample = examples.select("text", "key", "bytes").join(wanted, ["key", "bytes"]).distinct().toArrow()
     return sample.sort_by([("key", "ascending"), ("label", "ascending")]), shares

@@ -12,7 +12,8 @@ from pyspark.serializers import CloudPickleSerializer
 from tapewatch.llm import jobs, jobs_sql
 from tapewatch.llm.tables import TABLES, read_corpus_table
 from tests.llm import plain
-from tests.support import as_pandas, assert_same_rows, records, run_sql
+from tests.llm.plans import shuffled_columns
+from tests.support import TINY_LIMITS, as_pandas, assert_same_rows, configured, records, run_sql
 
 LOAD_ALL = "import pathlib, pickle; [pickle.loads(file.read_bytes()) for file in pathlib.Path().iterdir()]"
 
@@ -127,3 +128,11 @@ def test_scores_ignore_held_out_labels_languages_and_sources(spark, small_dir, t
     flipped.write.parquet(f"{folder}/labels.parquet")
     docs.drop("lang", "source").write.parquet(f"{folder}/documents.parquet")
     assert_same_rows(*(job(spark, each).select("doc_id", "score") for each in (small_dir, str(folder))))
+
+
+@pytest.mark.parametrize("job", [jobs.score_toxicity, jobs.score_quality])
+def test_labels_too_many_to_broadcast_give_the_same_scores_and_move_no_text(spark, small_dir, stored_plans, job):
+    with configured(spark, TINY_LIMITS):
+        shuffled = as_pandas(job(spark, small_dir))
+    assert shuffled_columns(stored_plans()) & {"doc_id", "text"} == {"doc_id"}
+    assert_same_rows(shuffled, job(spark, small_dir))
