@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.arrays import equal_runs, whole_groups
 from tapewatch.llm.components import LINK, connected_components, contracted
+from tapewatch.operators.joins import lookup_join
 from tapewatch.sources.workspace import materialize
 
 # Given a batch of members, a function from two arrays of row numbers to the matrix of which are similar.
@@ -35,7 +36,8 @@ def similar_components(members: DataFrame, payloads: DataFrame, comparer: Compar
     if large.isEmpty():
         return connected_components(_compare(_seats(members, "node", F.lit(0)), payloads, comparer))
 
-    members = members.join(large, "group", "left").withColumn("chunk", _draw(F.coalesce("chunks", F.lit(1))))
+    members = lookup_join(members, large, ["group"], "left", salt_by=["node"])
+    members = members.withColumn("chunk", _draw(F.coalesce("chunks", F.lit(1))))
     shared = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _SHARED_MEMBERS
     visits = members.withColumn("visit", F.explode(F.when(shared, _all("chunks")).otherwise(F.array("chunk"))))
     found = connected_components(_compare(_seats(visits, "node", F.col("visit")), payloads, comparer))
@@ -52,7 +54,7 @@ def _outsider_seats(members: DataFrame) -> DataFrame:
         F.max(F.struct("load", "component"))["component"].alias("main"),
         F.ceil(F.sum("load") - F.max("load")).alias("batches"),
     )
-    members = members.join(materialize(unsettled.where("batches > 0")), "group")
+    members = lookup_join(members, materialize(unsettled.where("batches > 0")), ["group"], salt_by=["node"])
     tile = F.col("batch") * F.col("chunks") + F.col("chunk")
     outsiders = members.where("component != main").withColumn("batch", _draw(F.col("batches")))
     rows = _seats(outsiders.withColumn("chunk", F.explode(_all("chunks"))), "component", tile, right=False)

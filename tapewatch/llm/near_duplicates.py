@@ -197,8 +197,8 @@ def _with_roots(components: DataFrame) -> DataFrame:
 def _verdicts(texts: DataFrame, components: DataFrame) -> DataFrame:
     """For each text its component, that component's smallest id, and whether it is the component's only row."""
     members = components.join(texts.select("node", "first_id"), "node")
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    verdicts = texts.join(components.join(smallest, "component"), "node", "left").select(
+    smallest = materialize(members.groupBy("component").agg(F.min("first_id").alias("smallest_id")))
+    verdicts = texts.join(lookup_join(components, smallest, ["component"]), "node", "left").select(
         "digest",
         "n_shingles",
         F.coalesce("component", "node").alias("component"),

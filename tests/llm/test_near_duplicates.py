@@ -12,6 +12,7 @@ from tapewatch.llm.components import LINK, connected_components
 from tapewatch.llm.linking import similar_components
 from tapewatch.llm.near_duplicates import NearDuplicates
 from tests.llm import plain
+from tests.llm.plans import shuffled_join_keys
 from tests.llm.samples import documents, edited, listed, odd_rows, passed_through, prose
 from tests.support import frame, records
 
@@ -106,6 +107,12 @@ def test_pages_of_one_template_are_not_all_compared_but_their_near_copies_are_fo
     assert {row["doc_id"]: row["component_id"] for row in rows} == expected and largest[0] <= 32
 
 
+def test_no_join_gathers_a_crowd_of_near_copies_in_one_task(spark, stored_plans):
+    docs = documents(spark, [f"{prose(1, 150)} {number}" for number in range(30)])
+    assert {row["component_id"] for row in listed(NearDuplicates(tile_rows=8).label(docs))} == {0}
+    assert shuffled_join_keys(stored_plans()) == {("node",)}
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (22, 19, 1002, 851))]
     rows = records(NearDuplicates(3, 0.85).label(documents(spark, texts)))
